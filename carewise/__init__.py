@@ -14,4 +14,12 @@ Modules:
 - ``plans``: named analyses that read a folder of tables and return DataFrames.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run on Python workers (Arrow batch code of the survival jobs)
+# are shipped by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

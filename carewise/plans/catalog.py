@@ -8,15 +8,23 @@ returns a DataFrame; nothing is computed until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carewise.operators import cohorts, history, prevalence, quality, spells
+from carewise.plans import reentry_model, study
+from carewise.session import materialize, run_dir
+from carewise.sources import ingest, tables
 from carewise.sources.panel import (
+    CARE_RECORDS_SCHEMA,
     read_care_records,
     read_code_book,
+    read_curve_profiles,
     read_panel,
     read_state_codes,
     table_path,
 )
+from carewise.streaming import jobs as streaming_jobs
+from carewise.survival import concordance, curves, design, report
 
 
 def _panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,3 +290,157 @@ def table_summary(spark: SparkSession, folder: str) -> DataFrame:
 def approx_children_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct children per state."""
     return quality.approx_children_by_state(_records(spark, folder))
+
+
+# Return-to-care model
+
+
+def _fit(spark: SparkSession, folder: str):
+    return reentry_model.fit_reentry_model(study_spells(spark, folder))
+
+
+def _profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return read_curve_profiles(spark, table_path(folder, "curve_profiles"))
+
+
+def reentry_cox_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients, hazard ratios and 95% limits of the return-to-care model."""
+    _, fit = _fit(spark, folder)
+    return report.coefficients(spark, fit)
+
+
+def cox_sample_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows used, events and rows dropped by the model."""
+    return report.sample_counts(study_spells(spark, folder), reentry_model.VARIABLES, reentry_model.EVENT)
+
+
+def cox_global_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood-ratio, Wald and score tests of the model."""
+    _, fit = _fit(spark, folder)
+    return report.global_tests(spark, fit)
+
+
+def cox_concordance(spark: SparkSession, folder: str) -> DataFrame:
+    """Concordance of the model's risk scores with observed times."""
+    _, fit = _fit(spark, folder)
+    return concordance.concordance(fit)
+
+
+def cox_forest_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every covariate level with count, hazard ratio, limits, p and the model AIC."""
+    rows, fit = _fit(spark, folder)
+    return report.forest_data(spark, rows, fit)
+
+
+def risk_table(spark: SparkSession, folder: str) -> DataFrame:
+    """At-risk, event and censored counts per duration of the model rows."""
+    rows = reentry_model.complete_rows(study_spells(spark, folder))
+    return report.risk_table(rows, reentry_model.TIME, reentry_model.EVENT)
+
+
+def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric model matrix of the model rows."""
+    rows = reentry_model.complete_rows(study_spells(spark, folder))
+    spec = design.design_spec(rows, reentry_model.NUMERIC, reentry_model.CATEGORICAL)
+    return design.design_matrix(rows, spec, ["StFCID"], reentry_model.TIME, reentry_model.EVENT)
+
+
+def reentry_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model row with its fitted linear predictor and relative risk."""
+    rows, fit = _fit(spark, folder)
+    return report.risk_scores(rows, fit, ["StFCID", reentry_model.TIME, reentry_model.EVENT])
+
+
+def adjusted_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjusted survival and cumulative hazard per profile, default estimator."""
+    _, fit = _fit(spark, folder)
+    return curves.adjusted_curves(fit, _profiles(spark, folder), "default")
+
+
+def adjusted_curves_product_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjusted survival per profile, product-limit estimator."""
+    _, fit = _fit(spark, folder)
+    return curves.adjusted_curves(fit, _profiles(spark, folder), "product_limit")
+
+
+def curves_at_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Each profile's curve read at whole years 0 to 13, by its scenario's estimator."""
+    _, fit = _fit(spark, folder)
+    return curves.curves_at_times(fit, _profiles(spark, folder))
+
+
+def curve_relative_risk(spark: SparkSession, folder: str, scenario: str = "diagnosis") -> DataFrame:
+    """Two profiles of a scenario side by side, with their hazard ratio."""
+    _, fit = _fit(spark, folder)
+    return curves.relative_risk(curves.curves_at_times(fit, _profiles(spark, folder), keep=["profile_id", "scenario", "profile_no"]), scenario)
+
+
+def cumhaz_plot_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled cumulative-hazard steps of each scenario's profiles, years 0 to 8."""
+    _, fit = _fit(spark, folder)
+    return curves.cumhaz_plot_data(fit, _profiles(spark, folder))
+
+
+# Written tables and streams. Each run writes under a fresh folder in the
+# cluster's shared folder (spark.checkpoint.dir) and returns what it wrote.
+
+
+def ingest_care_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the extracts with the declared schema, quarantine rows without FY, and return the written panel."""
+    panel_path, _ = ingest.ingest_extracts(spark, table_path(folder, "care_records"), run_dir(spark, "ingest"))
+    return ingest.read_written_panel(spark, panel_path)
+
+
+def latest_child_year_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the extracts into a table keyed by child and year, latest arrival winning.
+
+    First deliveries are merged before resubmissions, and the resubmissions
+    are merged a second time to show that a repeated merge changes nothing.
+    """
+    panel = _panel(spark, folder)
+    table = run_dir(spark, "latest")
+    resubmitted = F.col("source_file").contains("resubmissions/")
+    first, again = panel.filter(~resubmitted), panel.filter(resubmitted)
+    for batch in (first, again, again):
+        tables.upsert(table, batch, streaming_jobs.KEYS, streaming_jobs.ARRIVAL_ORDER)
+    return tables.read_current(spark, table, CARE_RECORDS_SCHEMA)
+
+
+def spells_export_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the spell table as one folder per id state (twice: a rerun replaces) and read it back."""
+    spell_table = materialize(study_spells(spark, folder))
+    target = f"{run_dir(spark, 'spells_export')}/spells"
+    for _ in range(2):
+        ingest.export_by_state(spell_table, target)
+    return ingest.read_export(spark, target, spell_table.schema)
+
+
+def streaming_latest_child_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the records into the latest-row table and return it after all input."""
+    root = run_dir(spark, "stream_latest")
+    stream = streaming_jobs.record_stream(spark, folder, "care_records.parquet")
+    streaming_jobs.await_all(
+        streaming_jobs.latest_child_year(stream, f"{root}/table", f"{root}/quarantine", f"{root}/_checkpoint")
+    )
+    return streaming_jobs.read_latest_table(spark, f"{root}/table")
+
+
+def streaming_arrivals_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Running rows and distinct children per state and month of arrival, after all input."""
+    root = run_dir(spark, "stream_arrivals")
+    stream = streaming_jobs.record_stream(spark, folder, "care_records.parquet")
+    streaming_jobs.await_all(streaming_jobs.arrivals_by_month(stream, f"{root}/totals", f"{root}/_checkpoint"))
+    return streaming_jobs.read_arrivals(spark, f"{root}/totals")
+
+
+def streaming_verified_exits(spark: SparkSession, folder: str) -> DataFrame:
+    """Verified adoption exits appended exactly once as their records stream in."""
+    root = run_dir(spark, "stream_exits")
+    stream = streaming_jobs.record_stream(spark, folder, "care_records.parquet")
+    streaming_jobs.await_all(streaming_jobs.verified_exits(stream, f"{root}/exits", f"{root}/_checkpoint"))
+    return spark.read.parquet(f"{root}/exits")
+
+
+def reentry_study_entry_point(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole study once and list the tables it wrote."""
+    return study.run_study(spark, folder, run_dir(spark, "study"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; every one can be overridden by the cluster.
 RECOMMENDED_CONF = {
@@ -48,3 +48,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/carewise/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, write it as a reliable checkpoint under the shared folder, and keep it cached.
+
+    The checkpoint cuts the lineage, so a lost executor re-reads the saved
+    partitions instead of recomputing the whole plan.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    df.persist()
+    saved = df.checkpoint(eager=True).persist()
+    saved.count()
+    df.unpersist()
+    return saved
