@@ -147,7 +147,7 @@ def time_sums(collapsed: DataFrame, beta: np.ndarray, means: np.ndarray) -> Time
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.stack(pdf["x"].to_numpy()).astype(np.float64) - m if p else np.zeros((len(pdf), 0))
+            x = np.stack(pdf["_x"].to_numpy()).astype(np.float64) - m if p else np.zeros((len(pdf), 0))
             w = pdf["w"].to_numpy(dtype=np.float64)
             ev = pdf["event"].to_numpy() == 1
             eta = x @ b
@@ -172,7 +172,7 @@ def time_sums(collapsed: DataFrame, beta: np.ndarray, means: np.ndarray) -> Time
                     out[g, lay["deta"]] = float(eta[es] @ we)
             yield pd.DataFrame({"time": times, "sums": list(out)})
 
-    partials = collapsed.select("time", "event", "w", "x").mapInPandas(
+    partials = collapsed.select("time", "event", "w", "_x").mapInPandas(
         partial_sums, "time double, sums array<double>"
     ).collect()
     totals: dict[float, np.ndarray] = {}
@@ -250,7 +250,7 @@ def fit_patterns(patterns: DataFrame, spec: DesignSpec, ties: str = "efron",
     """Fit the model to a pattern table from ``collapse`` (ideally materialized)."""
     if ties not in ("efron", "breslow"):
         raise ValueError("ties must be 'efron' or 'breslow'")
-    collapsed = patterns.withColumn("x", F.array(*spec.columns())).persist()
+    collapsed = patterns.withColumn("_x", F.array(*spec.columns())).persist()
     n_patterns = collapsed.count()
     wanted = max(1, math.ceil(n_patterns / PATTERNS_PER_TASK))
     if collapsed.rdd.getNumPartitions() > wanted:
@@ -259,7 +259,7 @@ def fit_patterns(patterns: DataFrame, spec: DesignSpec, ties: str = "efron",
     totals = collapsed.agg(
         F.sum("w").alias("n"),
         F.sum(F.when(F.col("event") == 1, F.col("w")).otherwise(0)).alias("n_event"),
-        *[F.sum(F.col("x")[j] * F.col("w")).alias(f"m{j}") for j in range(p)],
+        *[F.sum(F.col("_x")[j] * F.col("w")).alias(f"m{j}") for j in range(p)],
     ).first()
     n = int(totals["n"] or 0)
     if n == 0:
