@@ -27,6 +27,13 @@ from carewise.streaming import jobs as streaming_jobs
 from carewise.survival import concordance, curves, design, report
 
 
+def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table in a fresh folder of the shared folder and return the table."""
+    path = f"{run_dir(spark, job)}/{job}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _panel(spark: SparkSession, folder: str) -> DataFrame:
     return read_panel(spark, table_path(folder, "care_records"))
 
@@ -90,8 +97,8 @@ def seen_after_exit_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prior_outcome_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    """The previously adopted cohort: no prior care, or seen again after an adoption exit."""
-    return cohorts.cohort(_summary(spark, folder)[1], "prior_outcome")
+    """The previously adopted cohort: no prior care, or seen again after an adoption exit; written as a table."""
+    return _written(spark, cohorts.cohort(_summary(spark, folder)[1], "prior_outcome"), "prior_outcome_cohort")
 
 
 def cohort_membership_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,8 +170,8 @@ def first_seen_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reentry_spells(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per adoption spell of the study."""
-    return study_spells(spark, folder)
+    """One row per adoption spell of the study, written as a table."""
+    return _written(spark, study_spells(spark, folder), "reentry_spells")
 
 
 def reentry_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,11 +207,15 @@ def approx_age_at_adopt_quantiles(spark: SparkSession, folder: str) -> DataFrame
 # Prevalence
 
 
-def population_prevalence(spark: SparkSession, folder: str) -> DataFrame:
-    """Prevalence of every code of the 24 profiled columns, cohort against everyone else."""
+def _population_prevalence(spark: SparkSession, folder: str) -> DataFrame:
     return prevalence.compare_populations(_baseline(spark, folder))
 
 
+def population_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Prevalence of every code of the 24 profiled columns, cohort against everyone else; written as a table."""
+    return _written(spark, _population_prevalence(spark, folder), "population_prevalence")
+
+
 def prevalence_profile(spark: SparkSession, folder: str, variables: list[str] | None = None) -> DataFrame:
     """Prevalence of every code over all panel records."""
     return prevalence.prevalence(_panel(spark, folder), variables)
@@ -212,17 +223,17 @@ def prevalence_profile(spark: SparkSession, folder: str, variables: list[str] |
 
 def prevalence_dot_data(spark: SparkSession, folder: str) -> DataFrame:
     """Share of code 1 per condition and population, ordered for a dot chart."""
-    return prevalence.dot_chart_data(population_prevalence(spark, folder))
+    return prevalence.dot_chart_data(_population_prevalence(spark, folder))
 
 
 def prevalence_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort-to-comparison ratio of code-1 shares for six conditions."""
-    return prevalence.prevalence_ratio(population_prevalence(spark, folder))
+    return prevalence.prevalence_ratio(_population_prevalence(spark, folder))
 
 
 def prevalence_labelled(spark: SparkSession, folder: str) -> DataFrame:
     """Population prevalence with code-book labels."""
-    profile = population_prevalence(spark, folder)
+    profile = _population_prevalence(spark, folder)
     labelled = prevalence.label_codes(profile, read_code_book(spark, table_path(folder, "code_book")))
     return labelled.select("population", "variable", "number", "label", "n", "prop")
 
@@ -304,9 +315,17 @@ def _profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reentry_cox_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Coefficients, hazard ratios and 95% limits of the return-to-care model."""
+    """Coefficients, hazard ratios and 95% limits of the return-to-care model, written as a table.
+
+    Non-convergence, a singular information matrix and levels without events
+    are raised as warnings and written beside the coefficients as the fit's
+    status table.
+    """
     _, fit = _fit(spark, folder)
-    return report.coefficients(spark, fit)
+    root = run_dir(spark, "reentry_cox_model")
+    report.fit_status(spark, fit).write.mode("errorifexists").parquet(f"{root}/fit_status")
+    report.coefficients(spark, fit).write.mode("errorifexists").parquet(f"{root}/coefficients")
+    return spark.read.parquet(f"{root}/coefficients")
 
 
 def cox_sample_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,28 +435,35 @@ def spells_export_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_latest_child_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the records into the latest-row table and return it after all input."""
+    """Stream the records into the latest-row table and return it after all input.
+
+    The stream is started a second time on the same checkpoint, as after a
+    stop; it finds nothing new and changes nothing.
+    """
     root = run_dir(spark, "stream_latest")
     stream = streaming_jobs.record_stream(spark, folder, "care_records.parquet")
-    streaming_jobs.await_all(
-        streaming_jobs.latest_child_year(stream, f"{root}/table", f"{root}/quarantine", f"{root}/_checkpoint")
-    )
+    for _ in range(2):
+        streaming_jobs.await_all(
+            streaming_jobs.latest_child_year(stream, f"{root}/table", f"{root}/quarantine", f"{root}/_checkpoint")
+        )
     return streaming_jobs.read_latest_table(spark, f"{root}/table")
 
 
 def streaming_arrivals_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Running rows and distinct children per state and month of arrival, after all input."""
+    """Running rows and distinct children per state and month of arrival, after all input and a restart."""
     root = run_dir(spark, "stream_arrivals")
     stream = streaming_jobs.record_stream(spark, folder, "care_records.parquet")
-    streaming_jobs.await_all(streaming_jobs.arrivals_by_month(stream, f"{root}/totals", f"{root}/_checkpoint"))
+    for _ in range(2):
+        streaming_jobs.await_all(streaming_jobs.arrivals_by_month(stream, f"{root}/totals", f"{root}/_checkpoint"))
     return streaming_jobs.read_arrivals(spark, f"{root}/totals")
 
 
 def streaming_verified_exits(spark: SparkSession, folder: str) -> DataFrame:
-    """Verified adoption exits appended exactly once as their records stream in."""
+    """Verified adoption exits appended exactly once as their records stream in, across a restart."""
     root = run_dir(spark, "stream_exits")
     stream = streaming_jobs.record_stream(spark, folder, "care_records.parquet")
-    streaming_jobs.await_all(streaming_jobs.verified_exits(stream, f"{root}/exits", f"{root}/_checkpoint"))
+    for _ in range(2):
+        streaming_jobs.await_all(streaming_jobs.verified_exits(stream, f"{root}/exits", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/exits")
 
 

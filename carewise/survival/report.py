@@ -48,6 +48,14 @@ def coefficients(spark: SparkSession, fit: CoxFit) -> DataFrame:
     return spark.createDataFrame(coefficient_rows(fit), COEFFICIENT_SCHEMA)
 
 
+def fit_status(spark: SparkSession, fit: CoxFit) -> DataFrame:
+    """One row: whether the fit converged, its Newton steps, a singular information flag and the warnings."""
+    return spark.createDataFrame(
+        [(bool(fit.converged), int(fit.iterations), bool(fit.singular), list(fit.notes), int(fit.n), int(fit.n_event))],
+        "converged boolean, iterations int, singular boolean, notes array<string>, n long, n_event long",
+    )
+
+
 def global_tests(spark: SparkSession, fit: CoxFit) -> DataFrame:
     """Likelihood-ratio, Wald and score tests, each chi-squared with one df per coefficient."""
     df = len(fit.beta)
