@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns, one file per query.
+"""SQL statements (DuckDB dialect) of what each query returns, one file per query.
 
 Each file is named for the query whose result it computes and reads the
 tables as views under their own names (``care_records``, ``code_book``,
@@ -12,8 +12,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_queries() -> dict[str, str]:
-    """Query name to SQL text, for every query that has a reference statement."""
+def statements() -> dict[str, str]:
+    """Query name to SQL text, for every query that has a statement."""
     out = {}
     for entry in resources.files(__name__).iterdir():
         if entry.name.endswith(".sql"):

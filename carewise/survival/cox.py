@@ -17,7 +17,6 @@ the log partial likelihood, and stop when its relative change is at most
 
 from __future__ import annotations
 
-import logging
 import math
 import warnings
 from dataclasses import dataclass, field
@@ -30,8 +29,6 @@ from pyspark.sql import functions as F
 from carewise.session import materialize
 from carewise.survival.design import DesignSpec
 
-log = logging.getLogger(__name__)
-
 # Upper bound on distinct observation times held on the driver (times x terms^2 numbers).
 MAX_TIMES = 100_000
 # Covariate patterns per task in a Newton step; each task returns one partial sum per time.

@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference results as multisets of rows."""
+"""Comparing Spark results with DuckDB results as multisets of rows."""
 
 from __future__ import annotations
 
@@ -53,4 +53,4 @@ def diff(left: list[tuple], right: list[tuple], limit: int = 5) -> str:
     a, b = Counter(left), Counter(right)
     only_left = list((a - b).elements())[:limit]
     only_right = list((b - a).elements())[:limit]
-    return f"only in Spark: {only_left}\nonly in reference: {only_right}"
+    return f"only in Spark: {only_left}\nonly in DuckDB: {only_right}"

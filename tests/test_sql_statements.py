@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB, on the smallest tables and on the odd copy."""
+"""Each query against its SQL statement run by DuckDB, on the smallest tables and on the odd copy."""
 
 import duckdb
 import pytest
@@ -6,10 +6,10 @@ import pytest
 from carewise.plans import catalog, sql
 from frames import diff, duckdb_rows, normalized_rows, spark_rows
 
-REFERENCE = sql.reference_queries()
+STATEMENTS = sql.statements()
 # Queries that write tables or run streams are covered in test_tables_and_streams.
 SKIP = {"incremental_ingest_restart"}
-NAMES = sorted(n for n in REFERENCE if n not in SKIP)
+NAMES = sorted(n for n in STATEMENTS if n not in SKIP)
 TABLES = ["care_records", "code_book", "state_codes", "curve_profiles"]
 
 
@@ -29,8 +29,8 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, folder, con, name):
-    columns, expected = duckdb_rows(con, REFERENCE[name])
+def test_query_matches_its_sql_statement(spark, folder, con, name):
+    columns, expected = duckdb_rows(con, STATEMENTS[name])
     df = getattr(catalog, name)(spark, folder)
     assert df.columns == columns
     got, want = normalized_rows(spark_rows(df)), normalized_rows(expected)
