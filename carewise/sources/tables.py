@@ -1,9 +1,10 @@
 """Keyed tables kept as numbered versions, for upserts without a table format.
 
-A table is a folder of version folders ``v000000000001``, ``v000000000002``...
-Each version is a complete Parquet copy written by Spark; a version counts only
-once Spark's ``_SUCCESS`` marker is in it, so a write that died half-way is
-never read. Merging reads the newest committed version, combines it with the
+A table is a folder of version folders ``v000000000001-<attempt>``,
+``v000000000002-<attempt>``... Each is a complete Parquet copy written by
+Spark. A version counts only once Spark's ``_SUCCESS`` marker is in it, so a
+write that died half-way is never read; its retry writes a new attempt folder
+beside it. Merging reads the newest committed version, combines it with the
 new rows, and writes the next version. Nothing is ever deleted; old versions
 stay until their owner removes them.
 
@@ -15,12 +16,13 @@ harmless.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v(\d{12})$")
+_VERSION = re.compile(r"^v(\d{12})-[0-9a-f]+$")
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -29,34 +31,37 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers of ``table`` whose write completed, ascending."""
+def _committed(spark: SparkSession, table: str) -> dict[int, str]:
+    """Committed version number -> its folder (the first committed attempt by name)."""
     fs, hpath = _hadoop_path(spark, table)
     if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        match = _VERSION.match(status.getPath().getName())
+        return {}
+    found: dict[int, str] = {}
+    for status in sorted(fs.listStatus(hpath), key=lambda st: st.getPath().getName()):
+        name = status.getPath().getName()
+        match = _VERSION.match(name)
         if match and status.isDirectory() and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(match.group(1)))
-    return sorted(found)
+            found.setdefault(int(match.group(1)), f"{table.rstrip('/')}/{name}")
+    return found
 
 
-def version_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/v{version:012d}"
+def committed_paths(spark: SparkSession, table: str) -> list[str]:
+    """Folders of every committed version, in version order."""
+    found = _committed(spark, table)
+    return [found[v] for v in sorted(found)]
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Version numbers of ``table`` whose write completed, ascending."""
+    return sorted(_committed(spark, table))
 
 
 def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame | None:
     """The newest committed version, or None for a table never written."""
-    versions = committed_versions(spark, table)
-    if not versions:
+    found = _committed(spark, table)
+    if not found:
         return None
-    return spark.read.schema(schema).parquet(version_path(table, versions[-1]))
+    return spark.read.schema(schema).parquet(found[max(found)])
 
 
 def latest_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -77,9 +82,7 @@ def write_version(table: str, rows: DataFrame, version: int, partition_by: list[
     spark = rows.sparkSession
     if version in committed_versions(spark, table):
         return False
-    target = version_path(table, version)
-    if path_exists(spark, target):
-        raise RuntimeError(f"{target} holds an unfinished write; it must be cleared by its owner before a retry")
+    target = f"{table.rstrip('/')}/v{version:012d}-{uuid.uuid4().hex[:12]}"
     writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -25,7 +25,7 @@ from carewise.functions.columns import utc_month_start
 from carewise.operators.rules import DEFAULT_RULES, StudyRules
 from carewise.sources.ingest import QUARANTINE_SCHEMA, split_by_period
 from carewise.sources.panel import CARE_RECORDS_SCHEMA
-from carewise.sources.tables import read_current, upsert, write_version
+from carewise.sources.tables import committed_paths, read_current, upsert, write_version
 
 KEYS = ["StFCID", "FY"]
 ARRIVAL_ORDER = ["received_at", "source_file"]
@@ -61,8 +61,11 @@ def read_latest_table(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def read_quarantine_versions(spark: SparkSession, quarantine: str) -> DataFrame:
-    """All quarantined rows; each batch wrote its own version folder once."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{quarantine}/v*")
+    """All quarantined rows; each batch committed its own version folder once."""
+    paths = committed_paths(spark, quarantine)
+    if not paths:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(*paths)
 
 
 def arrivals_by_month(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True,

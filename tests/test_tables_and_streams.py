@@ -147,3 +147,16 @@ def test_export_by_state_replaces_on_rerun(spark, tmp_path):
     back = ingest.read_export(spark, target, df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     assert back.columns == df.columns
+
+
+def test_unfinished_write_is_ignored_and_retried(spark, tmp_path):
+    panel = panel_of(arrivals(spark))
+    table = str(tmp_path / "t")
+    tables.upsert(table, panel.limit(3), jobs.KEYS, jobs.ARRIVAL_ORDER, version=1)
+    # A folder as left by a write that died before committing: data but no _SUCCESS marker.
+    panel.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/v000000000002-dead")
+    assert tables.committed_versions(spark, table) == [1]
+    tables.upsert(table, panel, jobs.KEYS, jobs.ARRIVAL_ORDER, version=2)
+    assert tables.committed_versions(spark, table) == [1, 2]
+    got = tables.read_current(spark, table, CARE_RECORDS_SCHEMA).collect()
+    assert normalized_rows(got) == normalized_rows(tables.latest_rows(panel, jobs.KEYS, jobs.ARRIVAL_ORDER).collect())
