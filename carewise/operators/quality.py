@@ -50,20 +50,29 @@ def duplicate_child_years(panel: DataFrame, rules: StudyRules = DEFAULT_RULES) -
 def resubmission_changes(panel: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """Per child-year with differing records, each changed column, its number of values and latest value.
 
-    Only child-years with more than one record are unpivoted. The latest value
-    is the one on the records with the greatest ``received_at``; if those
-    records disagree it is NULL.
+    Records are first collapsed to distinct versions (all columns but the
+    arrival ones) with their latest arrival; partial aggregation does this
+    before the shuffle, so a child-year with a huge number of copies or
+    resubmissions shrinks to its few versions. The latest value of a column is
+    the one on the versions that arrived last; if those disagree it is NULL.
     """
     key = [rules.entity, rules.period]
-    latest = panel.groupBy(*key).agg(
-        F.count("*").alias("_n"), F.max("received_at").alias("_latest")
-    ).filter(F.col("_n") >= 2).drop("_n")
-    rows = panel.join(latest, key, "inner")
     columns = _value_columns(panel, rules)
+    versions = panel.groupBy(*key, *columns).agg(
+        F.max("received_at").alias("_arrived"), F.count("*").alias("_copies")
+    )
+    keyed = (
+        versions.groupBy(*key)
+        .agg(F.sum("_copies").alias("_n"), F.count("*").alias("_versions"), F.max("_arrived").alias("_latest"))
+        .filter((F.col("_n") >= 2) & (F.col("_versions") >= 2))
+        .drop("_n", "_versions")
+    )
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("_value")) for c in columns]
     )
-    longed = rows.select(*key, (F.col("received_at") == F.col("_latest")).alias("_is_latest"), F.inline(pairs))
+    longed = versions.join(keyed, key, "inner").select(
+        *key, (F.col("_arrived") == F.col("_latest")).alias("_is_latest"), F.inline(pairs)
+    )
     values = longed.groupBy(*key, "column_name", "_value").agg(F.bool_or("_is_latest").alias("_in_latest"))
     per_column = values.groupBy(*key, "column_name").agg(
         F.count("*").alias("n_values"),
