@@ -422,7 +422,7 @@ def latest_child_year_upsert(spark: SparkSession, folder: str) -> DataFrame:
     first, again = panel.filter(~resubmitted), panel.filter(resubmitted)
     for batch in (first, again, again):
         tables.upsert(table, batch, streaming_jobs.KEYS, streaming_jobs.ARRIVAL_ORDER)
-    return tables.read_current(spark, table, CARE_RECORDS_SCHEMA)
+    return tables.read_current(spark, table, CARE_RECORDS_SCHEMA, streaming_jobs.KEYS, streaming_jobs.ARRIVAL_ORDER)
 
 
 def spells_export_by_state(spark: SparkSession, folder: str) -> DataFrame:

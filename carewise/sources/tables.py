@@ -1,16 +1,20 @@
-"""Keyed tables kept as numbered versions, for upserts without a table format.
+"""Keyed tables where the latest row per key wins, kept as Parquet versions.
 
-A table is a folder of version folders ``v000000000001-<attempt>``,
-``v000000000002-<attempt>``... Each is a complete Parquet copy written by
-Spark. A version counts only once Spark's ``_SUCCESS`` marker is in it, so a
-write that died half-way is never read; its retry writes a new attempt folder
-beside it. Merging reads the newest committed version, combines it with the
-new rows, and writes the next version. Nothing is ever deleted; old versions
-stay until their owner removes them.
+A table is a folder of version folders named ``v<number>-<kind>-<attempt>``:
 
-Writing a version with a given number (for example a stream's batch id) is a
+- a ``delta`` holds the rows of one merge, already reduced to one row per key;
+- a ``base`` holds the whole table as of its version number (deltas up to it included).
+
+Reading takes the newest base and every later delta and keeps the latest row
+per key, so a merge costs only the size of its rows; ``compact`` writes a new
+base when the deltas pile up. Every folder is written by Spark and counts only
+once its ``_SUCCESS`` marker is in it, so a write that died half-way is never
+read and its retry writes a new attempt folder beside it. Nothing is deleted.
+
+Merging with a given version number (for example a stream's batch id) is a
 no-op when that version is already committed, which makes a replayed batch
-harmless.
+harmless. The result never depends on how rows were split into merges or in
+which order the merges ran.
 """
 
 from __future__ import annotations
@@ -22,7 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v(\d{12})-[0-9a-f]+$")
+_FOLDER = re.compile(r"^v(\d{12})-(base|delta)-[0-9a-f]+$")
+
+# Deltas after the newest base that trigger a compaction in ``upsert``.
+COMPACT_AFTER = 16
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -31,37 +38,39 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _committed(spark: SparkSession, table: str) -> dict[int, str]:
-    """Committed version number -> its folder (the first committed attempt by name)."""
+def _committed(spark: SparkSession, table: str) -> dict[tuple[int, str], str]:
+    """(version, kind) -> folder, for folders whose write completed (first attempt by name)."""
     fs, hpath = _hadoop_path(spark, table)
     if not fs.exists(hpath):
         return {}
-    found: dict[int, str] = {}
+    found: dict[tuple[int, str], str] = {}
     for status in sorted(fs.listStatus(hpath), key=lambda st: st.getPath().getName()):
         name = status.getPath().getName()
-        match = _VERSION.match(name)
+        match = _FOLDER.match(name)
         if match and status.isDirectory() and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.setdefault(int(match.group(1)), f"{table.rstrip('/')}/{name}")
+            found.setdefault((int(match.group(1)), match.group(2)), f"{table.rstrip('/')}/{name}")
     return found
 
 
-def committed_paths(spark: SparkSession, table: str) -> list[str]:
-    """Folders of every committed version, in version order."""
-    found = _committed(spark, table)
-    return [found[v] for v in sorted(found)]
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Version numbers with a committed base or delta, ascending."""
+    return sorted({v for v, _ in _committed(spark, table)})
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers of ``table`` whose write completed, ascending."""
-    return sorted(_committed(spark, table))
+def current_folders(spark: SparkSession, table: str) -> list[str]:
+    """The newest base (if any) and every delta after it, in version order."""
+    found = _committed(spark, table)
+    bases = [v for v, kind in found if kind == "base"]
+    start = max(bases) if bases else 0
+    folders = [found[(start, "base")]] if bases else []
+    folders += [found[(v, "delta")] for v, kind in sorted(found) if kind == "delta" and v > start]
+    return folders
 
 
-def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame | None:
-    """The newest committed version, or None for a table never written."""
+def committed_paths(spark: SparkSession, table: str) -> list[str]:
+    """Folders of every committed version, in version order (for append-only tables of deltas)."""
     found = _committed(spark, table)
-    if not found:
-        return None
-    return spark.read.schema(schema).parquet(found[max(found)])
+    return [found[k] for k in sorted(found)]
 
 
 def latest_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -77,33 +86,58 @@ def latest_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return picked.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*rows.columns)
 
 
-def write_version(table: str, rows: DataFrame, version: int, partition_by: list[str] | None = None) -> bool:
+def read_current(spark: SparkSession, table: str, schema: T.StructType, keys: list[str] | None = None,
+                 order: list[str] | None = None) -> DataFrame | None:
+    """The table as of its newest version, or None for a table never written.
+
+    With ``keys`` and ``order``, later deltas are merged on read; without them
+    the folders are simply read together (for append-only tables).
+    """
+    folders = current_folders(spark, table)
+    if not folders:
+        return None
+    rows = spark.read.schema(schema).parquet(*folders)
+    if keys is None or len(folders) == 1:
+        return rows
+    return latest_rows(rows, keys, order or [])
+
+
+def write_version(table: str, rows: DataFrame, version: int, kind: str = "delta") -> bool:
     """Write ``rows`` as ``version`` unless that version is already committed; True if written."""
     spark = rows.sparkSession
     if version in committed_versions(spark, table):
         return False
-    target = f"{table.rstrip('/')}/v{version:012d}-{uuid.uuid4().hex[:12]}"
-    writer = rows.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    _write(table, rows, version, kind)
     return True
 
 
+def _write(table: str, rows: DataFrame, version: int, kind: str) -> None:
+    target = f"{table.rstrip('/')}/v{version:012d}-{kind}-{uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").parquet(target)
+
+
+def compact(table: str, schema: T.StructType, keys: list[str], order: list[str], spark: SparkSession) -> None:
+    """Write the merged table as a new base at the newest version number."""
+    versions = committed_versions(spark, table)
+    if not versions:
+        return
+    merged = read_current(spark, table, schema, keys, order)
+    _write(table, merged, versions[-1], "base")
+
+
 def upsert(table: str, updates: DataFrame, keys: list[str], order: list[str], version: int | None = None,
-           partition_by: list[str] | None = None) -> int:
-    """Merge ``updates`` into the keyed ``table`` so that the latest row per key wins.
+           compact_after: int = COMPACT_AFTER) -> int:
+    """Merge ``updates`` into the keyed ``table``: the latest row per key wins. Returns the current version.
 
-    Returns the version now current. The result does not depend on how the
-    input was split into merges or in which order they ran, and merging the
-    same rows again changes nothing.
+    Only the updates are written (reduced to one row per key); the table is
+    compacted once ``compact_after`` deltas follow the newest base.
     """
     spark = updates.sparkSession
     versions = committed_versions(spark, table)
     if version is not None and version in versions:
         return versions[-1]
-    current = read_current(spark, table, updates.schema)
-    combined = updates if current is None else current.select(*updates.columns).unionByName(updates)
     target = version if version is not None else (versions[-1] + 1 if versions else 1)
-    write_version(table, latest_rows(combined, keys, order), target, partition_by)
+    _write(table, latest_rows(updates, keys, order), target, "delta")
+    if len(current_folders(spark, table)) > compact_after:
+        compact(table, updates.schema, keys, order, spark)
     return max(target, versions[-1] if versions else 0)

@@ -3,8 +3,9 @@
 Every job keeps its progress in a checkpoint folder, so it can be stopped at
 any time and restarted without losing or repeating rows:
 
-- ``latest_child_year``: each micro-batch is upserted into a keyed table whose
-  next version number is the batch id, so a replayed batch is a no-op.
+- ``latest_child_year``: each micro-batch is reduced to the latest row per key
+  and merged into a keyed table as a delta whose version number is the batch
+  id, so a replayed batch is a no-op and a batch costs only its own size.
 - ``arrivals_by_month``: running counts in Spark's state store (rows per state
   and month, and distinct children via streaming de-duplication), each batch's
   changed totals upserted into a small keyed table.
@@ -57,7 +58,7 @@ def latest_child_year(stream: DataFrame, table: str, quarantine: str, checkpoint
 
 
 def read_latest_table(spark: SparkSession, table: str) -> DataFrame | None:
-    return read_current(spark, table, CARE_RECORDS_SCHEMA)
+    return read_current(spark, table, CARE_RECORDS_SCHEMA, KEYS, ARRIVAL_ORDER)
 
 
 def read_quarantine_versions(spark: SparkSession, quarantine: str) -> DataFrame:
@@ -102,8 +103,8 @@ def read_arrivals(spark: SparkSession, target: str, rules: StudyRules = DEFAULT_
          T.StructField("n", T.LongType())]
     )
     keys = [rules.state, "month_start"]
-    rows = read_current(spark, f"{target}/rows", schema)
-    children = read_current(spark, f"{target}/children", schema)
+    rows = read_current(spark, f"{target}/rows", schema, keys, ["n"])
+    children = read_current(spark, f"{target}/children", schema, keys, ["n"])
     if rows is None or children is None:
         return spark.createDataFrame([], f"{rules.state} string, month_start date, n_rows long, n_children long")
     joined = rows.withColumnRenamed("n", "n_rows").join(children.withColumnRenamed("n", "n_children"), keys, "inner")

@@ -47,13 +47,26 @@ def test_upsert_ignores_order_and_repeats(spark, tmp_path):
         tables.upsert(a, batch, jobs.KEYS, jobs.ARRIVAL_ORDER)
     for batch in (second, first, second, first):
         tables.upsert(b, batch, jobs.KEYS, jobs.ARRIVAL_ORDER)
-    ra = tables.read_current(spark, a, CARE_RECORDS_SCHEMA).collect()
-    rb = tables.read_current(spark, b, CARE_RECORDS_SCHEMA).collect()
+    ra = tables.read_current(spark, a, CARE_RECORDS_SCHEMA, jobs.KEYS, jobs.ARRIVAL_ORDER).collect()
+    rb = tables.read_current(spark, b, CARE_RECORDS_SCHEMA, jobs.KEYS, jobs.ARRIVAL_ORDER).collect()
     whole = tables.latest_rows(panel, jobs.KEYS, jobs.ARRIVAL_ORDER).collect()
     assert normalized_rows(ra) == normalized_rows(rb) == normalized_rows(whole)
     assert tables.committed_versions(spark, b) == [1, 2, 3, 4]
 
 
+def test_compaction_keeps_the_merged_table(spark, tmp_path):
+    panel = panel_of(arrivals(spark))
+    table = str(tmp_path / "c")
+    parts = [panel.filter(F.col("StFCID") < "KS"), panel.filter(F.col("StFCID").startswith("KS")),
+             panel.filter(F.col("StFCID") > "L"), panel.filter(F.col("source_file").contains("resub"))]
+    for part in parts:
+        tables.upsert(table, part, jobs.KEYS, jobs.ARRIVAL_ORDER, compact_after=2)
+    want = tables.latest_rows(panel, jobs.KEYS, jobs.ARRIVAL_ORDER).collect()
+    got = tables.read_current(spark, table, CARE_RECORDS_SCHEMA, jobs.KEYS, jobs.ARRIVAL_ORDER).collect()
+    assert normalized_rows(got) == normalized_rows(want)
+    assert any("-base-" in f for f in tables.current_folders(spark, table))
+
+
 def test_replayed_version_is_a_no_op(spark, tmp_path):
     panel = panel_of(arrivals(spark))
     table = str(tmp_path / "t")
@@ -154,9 +167,11 @@ def test_unfinished_write_is_ignored_and_retried(spark, tmp_path):
     table = str(tmp_path / "t")
     tables.upsert(table, panel.limit(3), jobs.KEYS, jobs.ARRIVAL_ORDER, version=1)
     # A folder as left by a write that died before committing: data but no _SUCCESS marker.
-    panel.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/v000000000002-dead")
+    panel.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{table}/v000000000002-delta-dead"
+    )
     assert tables.committed_versions(spark, table) == [1]
     tables.upsert(table, panel, jobs.KEYS, jobs.ARRIVAL_ORDER, version=2)
     assert tables.committed_versions(spark, table) == [1, 2]
-    got = tables.read_current(spark, table, CARE_RECORDS_SCHEMA).collect()
+    got = tables.read_current(spark, table, CARE_RECORDS_SCHEMA, jobs.KEYS, jobs.ARRIVAL_ORDER).collect()
     assert normalized_rows(got) == normalized_rows(tables.latest_rows(panel, jobs.KEYS, jobs.ARRIVAL_ORDER).collect())
