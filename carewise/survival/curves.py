@@ -215,7 +215,7 @@ def relative_risk(at_times: DataFrame, scenario: str = "diagnosis") -> DataFrame
     )
 
     def minus_log(c: str) -> Column:
-        return F.when(F.col(c) > 0, -F.log(F.col(c)))
+        return F.when(F.col(c) > 0, F.lit(0.0) - F.log(F.col(c)))
 
     return wide.select(
         F.col("time").cast("double").alias("time"), "n_risk", "n_event",
@@ -243,5 +243,5 @@ def cumhaz_plot_data(fit: CoxFit, profiles: DataFrame, first_time: int = 1, last
     label = F.concat(F.col("scenario"), F.lit(" "), F.col("profile_no").cast("string"))
     return curves.select(
         "scenario", "profile_id", label.alias("label"), "time",
-        F.when(F.col("surv") > 0, -F.log("surv")).alias("cumhaz"),
+        F.when(F.col("surv") > 0, F.lit(0.0) - F.log("surv")).alias("cumhaz"),
     )
