@@ -325,6 +325,7 @@ def reentry_cox_model(spark: SparkSession, folder: str) -> DataFrame:
     root = run_dir(spark, "reentry_cox_model")
     report.fit_status(spark, fit).write.mode("errorifexists").parquet(f"{root}/fit_status")
     report.coefficients(spark, fit).write.mode("errorifexists").parquet(f"{root}/coefficients")
+    fit.release()
     return spark.read.parquet(f"{root}/coefficients")
 
 
@@ -336,13 +337,17 @@ def cox_sample_counts(spark: SparkSession, folder: str) -> DataFrame:
 def cox_global_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Likelihood-ratio, Wald and score tests of the model."""
     _, fit = _fit(spark, folder)
-    return report.global_tests(spark, fit)
+    out = report.global_tests(spark, fit)
+    fit.release()
+    return out
 
 
 def cox_concordance(spark: SparkSession, folder: str) -> DataFrame:
     """Concordance of the model's risk scores with observed times."""
     _, fit = _fit(spark, folder)
-    return concordance.concordance(fit)
+    out = concordance.concordance(fit)
+    fit.release()
+    return out
 
 
 def cox_forest_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,11 @@ from carewise.sources.panel import read_code_book, read_curve_profiles, read_pan
 from carewise.survival import concordance, curves, report
 
 
-def study_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Every output of the study, keyed by table name, sharing one summary, one spell table and one fit."""
+def study_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], list]:
+    """Every output of the study, keyed by table name, sharing one summary, one spell table and one fit.
+
+    Also returns the cached intermediates, to be released once the outputs are written.
+    """
     panel = read_panel(spark, table_path(folder, "care_records"))
     summary = materialize(cohorts.child_summary(panel))
     baseline = history.baseline_snapshot(panel, summary)
@@ -51,14 +54,19 @@ def study_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
     for scenario in sorted(scenarios):
         out[f"curve_relative_risk_{scenario}"] = curves.relative_risk(at_times, scenario)
-    return out
+    return out, [summary, profile, spell_table, fit]
 
 
 def run_study(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Write every study table under ``target`` and return (table, path, n_rows) per table."""
     written = []
-    for name, df in study_tables(spark, folder).items():
+    outputs, cached = study_tables(spark, folder)
+    for name, df in outputs.items():
         path = f"{target.rstrip('/')}/{name}"
         df.write.mode("errorifexists").parquet(path)
         written.append((name, path, spark.read.parquet(path).count()))
+    summary, profile, spell_table, fit = cached
+    fit.release()
+    for df in (summary, profile, spell_table):
+        df.unpersist()
     return spark.createDataFrame(written, "table string, path string, n_rows long")

@@ -86,6 +86,10 @@ class CoxFit:
     notes: list[str] = field(default_factory=list)
     cache: dict = field(default_factory=dict)
 
+    def release(self) -> None:
+        """Drop the cached pattern table; the fit's numbers stay usable, its Spark-backed helpers do not."""
+        self.collapsed.unpersist()
+
     @property
     def se(self) -> np.ndarray:
         return np.sqrt(np.diag(self.cov))
