@@ -48,9 +48,11 @@ def latest_child_year(stream: DataFrame, table: str, quarantine: str, checkpoint
     """Keep ``table`` holding the latest row per (StFCID, FY); rows without FY go to ``quarantine``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         panel, bad = split_by_period(batch)
         write_version(quarantine, bad, batch_id + 1)
         upsert(table, panel, KEYS, ARRIVAL_ORDER, version=batch_id + 1)
+        batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
