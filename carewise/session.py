@@ -60,6 +60,5 @@ def materialize(df: DataFrame) -> DataFrame:
     shared_dir(spark)
     df.persist()
     saved = df.checkpoint(eager=True).persist()
-    saved.count()
     df.unpersist()
     return saved

@@ -87,8 +87,9 @@ class CoxFit:
     cache: dict = field(default_factory=dict)
 
     def release(self) -> None:
-        """Drop the cached pattern table; the fit's numbers stay usable, its Spark-backed helpers do not."""
-        self.collapsed.unpersist()
+        """Drop the cached pattern tables; the fit's numbers stay usable, its Spark-backed helpers re-read them."""
+        for df in self.cache.get("persisted", []):
+            df.unpersist()
 
     @property
     def se(self) -> np.ndarray:
@@ -252,16 +253,17 @@ def fit_patterns(patterns: DataFrame, spec: DesignSpec, ties: str = "efron",
     if ties not in ("efron", "breslow"):
         raise ValueError("ties must be 'efron' or 'breslow'")
     collapsed = patterns.withColumn("_x", F.array(*spec.columns())).persist()
-    n_patterns = collapsed.count()
-    wanted = max(1, math.ceil(n_patterns / PATTERNS_PER_TASK))
-    if collapsed.rdd.getNumPartitions() > wanted:
-        collapsed = collapsed.coalesce(wanted)
     p = len(spec.terms)
     totals = collapsed.agg(
+        F.count("*").alias("patterns"),
         F.sum("w").alias("n"),
         F.sum(F.when(F.col("event") == 1, F.col("w")).otherwise(0)).alias("n_event"),
         *[F.sum(F.col("_x")[j] * F.col("w")).alias(f"m{j}") for j in range(p)],
     ).first()
+    cached = [patterns, collapsed]
+    wanted = max(1, math.ceil(totals["patterns"] / PATTERNS_PER_TASK))
+    if collapsed.rdd.getNumPartitions() > wanted:
+        collapsed = collapsed.coalesce(wanted)
     n = int(totals["n"] or 0)
     if n == 0:
         raise ValueError("no complete model rows")
@@ -310,4 +312,5 @@ def fit_patterns(patterns: DataFrame, spec: DesignSpec, ties: str = "efron",
         spec=spec, ties=ties, beta=beta, info=info, cov=cov, means=means, loglik_null=loglik_null, loglik=loglik,
         score_test=score_test, iterations=iterations, converged=converged, singular=singular, n=n,
         n_event=int(totals["n_event"] or 0), sums=sums, collapsed=collapsed, notes=notes,
+        cache={"persisted": cached},
     )
