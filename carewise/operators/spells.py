@@ -95,6 +95,19 @@ def reentry_rate_by_group(spells: DataFrame, by: str = "age_group", event: str =
     return counts.withColumn("reentry_rate", safe_ratio("reentered", "adopted", 100.0))
 
 
+def reentry_rate_by_age_group_and_race(spells: DataFrame, event: str = "reentered") -> DataFrame:
+    """Spells, returns and return percentage per race within each age group.
+
+    Only combinations that have spells appear; a combination without returns
+    shows 0 returns and a 0 rate. A spell without a birth date has a NULL age
+    group, which is kept as a group of its own.
+    """
+    counts = spells.groupBy("age_group", "race").agg(
+        F.count("*").alias("adopted"), F.count_if(F.col(event) == 1).alias("reentered")
+    )
+    return counts.withColumn("reentry_rate", safe_ratio("reentered", "adopted", 100.0))
+
+
 def reentry_rate_by_state_and_year(spells: DataFrame, event: str = "reentered") -> DataFrame:
     """Spells, returns and return percentage per id state and adoption year."""
     counts = spells.groupBy("St", "FY_adopt").agg(

@@ -24,7 +24,7 @@ from carewise.sources.panel import (
     table_path,
 )
 from carewise.streaming import jobs as streaming_jobs
-from carewise.survival import concordance, curves, design, report
+from carewise.survival import concordance, curves, design, diagnostics, report
 
 
 def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
@@ -184,6 +184,11 @@ def reentry_rate_by_group(spark: SparkSession, folder: str, by: str = "age_group
     return spells.reentry_rate_by_group(study_spells(spark, folder), by)
 
 
+def reentry_rate_by_race_and_age_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells, returns and return percentage per race within each age group."""
+    return spells.reentry_rate_by_age_group_and_race(study_spells(spark, folder))
+
+
 def reentry_rate_by_state_and_year(spark: SparkSession, folder: str) -> DataFrame:
     """Spells, returns and return percentage per id state and adoption year."""
     return spells.reentry_rate_by_state_and_year(study_spells(spark, folder))
@@ -350,6 +355,27 @@ def cox_concordance(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def cox_ph_assumption_test(spark: SparkSession, folder: str, transform: str = "km") -> DataFrame:
+    """Whether each covariate's hazard ratio drifts with time: per-covariate and global score tests."""
+    _, fit = _fit(spark, folder)
+    out = diagnostics.proportional_hazards_test(spark, fit, transform)
+    fit.release()
+    return out
+
+
+def cox_model_breslow_ties(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's coefficients with Efron's and with Breslow's handling of tied times, side by side.
+
+    Durations are whole years, so many returns share a time; the two methods
+    differ by how much those ties move the estimates.
+    """
+    fits = reentry_model.fit_reentry_model_both_ties(study_spells(spark, folder))
+    out = report.coefficients_by_ties(spark, fits)
+    for fit in fits.values():
+        fit.release()
+    return out
+
+
 def cox_forest_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every covariate level with count, hazard ratio, limits, p and the model AIC."""
     rows, fit = _fit(spark, folder)

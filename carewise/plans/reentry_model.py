@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from carewise.operators.spells import model_rows
 from carewise.session import materialize
 from carewise.survival.cox import CoxFit, collapse, fit_patterns
-from carewise.survival.design import design_spec
+from carewise.survival.design import DesignSpec, design_spec
 
 NUMERIC = ["age_at_adopt", "EmotDist"]
 CATEGORICAL = ["SEX", "race", "St"]
@@ -21,13 +21,24 @@ def complete_rows(spells: DataFrame) -> DataFrame:
     return model_rows(spells, VARIABLES)
 
 
-def fit_reentry_model(spells: DataFrame, ties: str = "efron") -> tuple[DataFrame, CoxFit]:
-    """Model rows and the Cox fit of time to return on age, diagnosis, sex, race and id state.
+def reentry_patterns(spells: DataFrame) -> tuple[DataFrame, DataFrame, DesignSpec]:
+    """Model rows, their saved table of distinct covariate patterns, and the model's terms.
 
     The rows are collapsed to distinct covariate patterns once and saved; the
     levels of the text covariates and every Newton step read that small table.
     """
     rows = complete_rows(spells)
     patterns = materialize(collapse(rows, [*NUMERIC, *CATEGORICAL], TIME, EVENT))
-    spec = design_spec(patterns, NUMERIC, CATEGORICAL)
+    return rows, patterns, design_spec(patterns, NUMERIC, CATEGORICAL)
+
+
+def fit_reentry_model(spells: DataFrame, ties: str = "efron") -> tuple[DataFrame, CoxFit]:
+    """Model rows and the Cox fit of time to return on age, diagnosis, sex, race and id state."""
+    rows, patterns, spec = reentry_patterns(spells)
     return rows, fit_patterns(patterns, spec, ties=ties)
+
+
+def fit_reentry_model_both_ties(spells: DataFrame) -> dict[str, CoxFit]:
+    """The same model fitted with Efron's and with Breslow's handling of tied times, on one pattern table."""
+    _, patterns, spec = reentry_patterns(spells)
+    return {ties: fit_patterns(patterns, spec, ties=ties) for ties in ("efron", "breslow")}

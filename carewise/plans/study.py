@@ -13,7 +13,7 @@ from carewise.operators import cohorts, history, prevalence, spells
 from carewise.plans import reentry_model
 from carewise.session import materialize
 from carewise.sources.panel import read_code_book, read_curve_profiles, read_panel, table_path
-from carewise.survival import concordance, curves, report
+from carewise.survival import concordance, curves, diagnostics, report
 
 
 def study_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], list]:
@@ -44,6 +44,7 @@ def study_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame]
         "cox_sample_counts": report.sample_counts(spell_table, reentry_model.VARIABLES, reentry_model.EVENT),
         "reentry_cox_model": report.coefficients(spark, fit),
         "cox_global_tests": report.global_tests(spark, fit),
+        "cox_ph_assumption_test": diagnostics.proportional_hazards_test(spark, fit),
         "cox_concordance": concordance.concordance(fit),
         "cox_forest_data": report.forest_data(spark, rows, fit),
         "risk_table": report.risk_table(rows, reentry_model.TIME, reentry_model.EVENT),

@@ -205,11 +205,14 @@ def time_sums(collapsed: DataFrame, beta: np.ndarray, means: np.ndarray) -> Time
     )
 
 
-def likelihood(sums: TimeSums, ties: str = "efron") -> tuple[float, np.ndarray, np.ndarray]:
-    """Log partial likelihood, score vector and information matrix from per-time sums."""
+def event_time_terms(sums: TimeSums, ties: str = "efron"):
+    """Per event time (index into ``sums.time``): its log-likelihood, score and information terms.
+
+    The model's totals are the sums of these terms; tests that weight event
+    times differently (such as the proportional-hazards check) use them one by one.
+    """
     p = sums.s1.shape[1]
     s0, s1, s2 = sums.risk_sets()
-    loglik, score, info = 0.0, np.zeros(p), np.zeros((p, p))
     for k in np.nonzero(sums.d > 0)[0]:
         d = int(round(sums.d[k]))
         ln_a = inv = f_inv = inv2 = f_inv2 = ff_inv2 = 0.0
@@ -222,14 +225,25 @@ def likelihood(sums: TimeSums, ties: str = "efron") -> tuple[float, np.ndarray,
             f_inv2 += float(np.sum(f / a**2))
             ff_inv2 += float(np.sum(f * f / a**2))
         S1, D1 = s1[k], sums.d1[k]
-        loglik += sums.deta[k] - ln_a
-        score += sums.dx[k] - (S1 * inv - D1 * f_inv)
-        info += s2[k] * inv - sums.d2[k] * f_inv
-        info -= np.outer(S1, S1) * inv2 - (np.outer(S1, D1) + np.outer(D1, S1)) * f_inv2 + np.outer(D1, D1) * ff_inv2
+        score = sums.dx[k] - (S1 * inv - D1 * f_inv)
+        info = s2[k] * inv - sums.d2[k] * f_inv
+        info = info - (np.outer(S1, S1) * inv2 - (np.outer(S1, D1) + np.outer(D1, S1)) * f_inv2
+                       + np.outer(D1, D1) * ff_inv2)
+        yield k, sums.deta[k] - ln_a, score.reshape(p), info.reshape(p, p)
+
+
+def likelihood(sums: TimeSums, ties: str = "efron") -> tuple[float, np.ndarray, np.ndarray]:
+    """Log partial likelihood, score vector and information matrix from per-time sums."""
+    p = sums.s1.shape[1]
+    loglik, score, info = 0.0, np.zeros(p), np.zeros((p, p))
+    for _, ll_k, score_k, info_k in event_time_terms(sums, ties):
+        loglik += ll_k
+        score += score_k
+        info += info_k
     return loglik, score, info
 
 
-def _solve(info: np.ndarray, rhs: np.ndarray) -> tuple[np.ndarray, bool]:
+def solve_information(info: np.ndarray, rhs: np.ndarray) -> tuple[np.ndarray, bool]:
     """Solve ``info @ x = rhs``; flag the information as singular if it is not positive definite."""
     if info.size == 0:
         return np.zeros(0), False
@@ -273,12 +287,12 @@ def fit_patterns(patterns: DataFrame, spec: DesignSpec, ties: str = "efron",
     sums = time_sums(collapsed, beta, means)
     loglik, score, info = likelihood(sums, ties)
     loglik_null = loglik
-    step0, singular = _solve(info, score)
+    step0, singular = solve_information(info, score)
     score_test = float(score @ step0)
     converged, iterations = False, 0
     notes: list[str] = []
     for iterations in range(1, max_iter + 1):
-        step, sing = _solve(info, score)
+        step, sing = solve_information(info, score)
         singular = singular or sing
         candidate = beta + step
         c_sums = time_sums(collapsed, candidate, means)

@@ -48,6 +48,32 @@ def coefficients(spark: SparkSession, fit: CoxFit) -> DataFrame:
     return spark.createDataFrame(coefficient_rows(fit), COEFFICIENT_SCHEMA)
 
 
+def coefficients_by_ties(spark: SparkSession, fits: dict[str, CoxFit]) -> DataFrame:
+    """One row per term with coefficient, standard error, hazard ratio and p of each fit, side by side.
+
+    ``fits`` maps a label (such as ``efron`` or ``breslow``) to a fit of the
+    same terms; each label becomes a column suffix, in the order given.
+    """
+    labels = list(fits)
+    terms = fits[labels[0]].spec.terms
+    for label in labels[1:]:
+        if fits[label].spec.terms != terms:
+            raise ValueError("the fits do not share their terms")
+    per_fit = {label: coefficient_rows(fit) for label, fit in fits.items()}
+    rows = []
+    for i, term in enumerate(terms):
+        row = [term]
+        for label in labels:
+            r = per_fit[label][i]
+            row += [r[1], r[3], r[2], r[5]]
+        rows.append(tuple(row))
+    schema = ", ".join(
+        ["term string"]
+        + [f"{name}_{label} double" for label in labels for name in ("coef", "se", "hazard_ratio", "p")]
+    )
+    return spark.createDataFrame(rows, schema)
+
+
 def fit_status(spark: SparkSession, fit: CoxFit) -> DataFrame:
     """One row: whether the fit converged, its Newton steps, a singular information flag and the warnings."""
     return spark.createDataFrame(
