@@ -58,14 +58,14 @@ def resubmission_changes(panel: DataFrame, rules: StudyRules = DEFAULT_RULES) ->
     """
     key = [rules.entity, rules.period]
     columns = _value_columns(panel, rules)
-    versions = panel.groupBy(*key, *columns).agg(
-        F.max("received_at").alias("_arrived"), F.count("*").alias("_copies")
-    )
+    # Two or more distinct versions imply two or more records, so no copy count is kept. Both uses of
+    # ``versions`` below then share one plan, and the scan and its shuffle run once.
+    versions = panel.groupBy(*key, *columns).agg(F.max("received_at").alias("_arrived"))
     keyed = (
         versions.groupBy(*key)
-        .agg(F.sum("_copies").alias("_n"), F.count("*").alias("_versions"), F.max("_arrived").alias("_latest"))
-        .filter((F.col("_n") >= 2) & (F.col("_versions") >= 2))
-        .drop("_n", "_versions")
+        .agg(F.count("*").alias("_versions"), F.max("_arrived").alias("_latest"))
+        .filter(F.col("_versions") >= 2)
+        .drop("_versions")
     )
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("_value")) for c in columns]
