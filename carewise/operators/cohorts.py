@@ -116,16 +116,22 @@ def _stack(one_row: DataFrame, steps: list[str]) -> DataFrame:
     )
 
 
-def funnel_counts(panel: DataFrame, summary: DataFrame, spells: DataFrame, model_rows: DataFrame,
+def funnel_counts(panel: DataFrame, summary: DataFrame, spells: DataFrame, model_variables: list[str],
                   event: str = "reentered") -> DataFrame:
     """Children (or rows) left at each step of the cohort and spell selection.
 
     Each input is reduced by one global aggregate to a single row; the rows are
-    stacked with a union, so nothing large is joined or collected.
+    stacked with a union, so nothing large is joined or collected. Model rows
+    are the spells with every one of ``model_variables`` present, counted in the
+    same pass as the spells.
     """
     def n_true(flag):
         return F.count_if(F.col(flag))
 
+    complete = F.lit(True)
+    for v in model_variables:
+        complete = complete & F.col(v).isNotNull()
+
     child_steps = summary.agg(
         F.count("*").alias("children"),
         n_true("ever_undetermined").alias("ever_undetermined"),
@@ -143,10 +149,13 @@ def funnel_counts(panel: DataFrame, summary: DataFrame, spells: DataFrame, model
     parts = [
         _stack(panel.agg(F.count("*").alias("panel_rows")), ["panel_rows"]),
         _stack(child_steps, child_steps.columns),
-        _stack(spells.agg(F.count("*").alias("spells")), ["spells"]),
         _stack(
-            model_rows.agg(F.count("*").alias("model_rows"), F.count_if(F.col(event) == 1).alias("model_events")),
-            ["model_rows", "model_events"],
+            spells.agg(
+                F.count("*").alias("spells"),
+                F.count_if(complete).alias("model_rows"),
+                F.count_if(complete & (F.col(event) == 1)).alias("model_events"),
+            ),
+            ["spells", "model_rows", "model_events"],
         ),
     ]
     out = parts[0]

@@ -59,16 +59,25 @@ def compare_populations(baseline: DataFrame, variables: list[str] | None = None,
 
 
 def dot_chart_data(profile: DataFrame, code: int = 1, excluded: list[str] | None = None) -> DataFrame:
-    """Share of ``code`` per variable and population, ordered by the mean share, with segment ends."""
+    """Share of ``code`` per variable and population, ordered by the mean share, with segment ends.
+
+    The mean, range and rank are windows over the selected rows (one per
+    variable and population), so the profile is computed once.
+    """
     excluded = DOT_EXCLUDED if excluded is None else excluded
     rows = profile.filter((F.col("number") == code) & ~F.col("variable").isin(excluded))
-    per_variable = rows.groupBy("variable").agg(
-        F.avg("prop").alias("_mean"), F.min("prop").alias("prop_min"), F.max("prop").alias("prop_max")
+    per_variable = Window.partitionBy("variable")
+    summarised = rows.withColumns(
+        {
+            "_mean": F.avg("prop").over(per_variable),
+            "prop_min": F.min("prop").over(per_variable),
+            "prop_max": F.max("prop").over(per_variable),
+        }
     )
-    ranked = per_variable.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.asc("_mean"), F.asc("variable"))).cast("int")
+    ranked = summarised.withColumn(
+        "rank", F.dense_rank().over(Window.orderBy(F.asc("_mean"), F.asc("variable"))).cast("int")
     )
-    return rows.join(ranked, "variable", "inner").select(
+    return ranked.select(
         "variable", "population", "prop", "rank", "prop_min", "prop_max", percent_label("prop").alias("label")
     ).orderBy("rank", "population")
 

@@ -7,7 +7,7 @@ intermediate is materialised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,13 +152,13 @@ def panel_counts_by_state_year(panel: DataFrame, state_codes: DataFrame,
 def exit_reason_by_year(panel: DataFrame, code_book: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """Discharge reasons per fiscal year, NULL being a reason, with code-book labels and shares."""
     counts = panel.groupBy(rules.period, rules.reason).agg(F.count("*").alias("n"))
-    totals = panel.groupBy(rules.period).agg(F.count("*").alias("_total"))
+    counts = counts.withColumn("_total", F.sum("n").over(Window.partitionBy(rules.period)))
     labels = (
         code_book.filter(F.col("variable") == rules.reason)
         .select(F.col("code").alias("_code"), "label")
         .dropDuplicates(["_code"])
     )
-    out = counts.join(totals, rules.period, "inner").join(labels, F.col(rules.reason) == F.col("_code"), "left")
+    out = counts.join(labels, F.col(rules.reason) == F.col("_code"), "left")
     return out.select(rules.period, rules.reason, "label", "n", safe_ratio("n", "_total").alias("share"))
 
 

@@ -7,7 +7,7 @@ latest re-entry for returners, else years until the censoring age.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carewise.functions.columns import age_group, id_prefix, parse_ymd, race_group, safe_ratio, sex_label
@@ -117,13 +117,14 @@ def reentry_rate_by_state_and_year(spells: DataFrame, event: str = "reentered")
 
 
 def time_to_return_distribution(spells: DataFrame) -> DataFrame:
-    """Durations among returners and censoring times among the rest, with shares within each group."""
+    """Durations among returners and censoring times among the rest, with shares within each group.
+
+    The group totals are a window over the counted table (one row per status
+    and duration), so the spells are read once.
+    """
     counts = spells.groupBy("reentered", "year_since_adopt").agg(F.count("*").alias("n"))
-    totals = spells.groupBy("reentered").agg(F.count("*").alias("_total"))
-    joined = counts.join(totals, counts["reentered"].eqNullSafe(totals["reentered"]), "inner")
-    return joined.select(
-        counts["reentered"], "year_since_adopt", "n", safe_ratio("n", "_total").alias("share")
-    )
+    total = F.sum("n").over(Window.partitionBy("reentered"))
+    return counts.select("reentered", "year_since_adopt", "n", safe_ratio("n", total).alias("share"))
 
 
 def model_covariate_completeness(spells: DataFrame, variables: list[str] | None = None) -> DataFrame:

@@ -110,7 +110,7 @@ def cohort_funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Children (or rows) left at each selection step."""
     panel, summary = _summary(spark, folder)
     spell_table = spells.reentry_spells(panel, summary)
-    return cohorts.funnel_counts(panel, summary, spell_table, spells.model_rows(spell_table))
+    return cohorts.funnel_counts(panel, summary, spell_table, spells.MODEL_VARIABLES)
 
 
 # Histories

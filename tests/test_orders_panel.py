@@ -71,7 +71,7 @@ def derived(spark, data_dir):
 def test_cohort_sizes(derived):
     panel, summary, spell_table = derived
     counts = {r["step"]: r["n"] for r in cohorts.funnel_counts(
-        panel, summary, spell_table, reentry_model.complete_rows(spell_table)).collect()}
+        panel, summary, spell_table, reentry_model.VARIABLES).collect()}
     assert counts["panel_rows"] == 13618
     assert counts["children"] == 5482
     assert counts["ever_undetermined"] == 270
