@@ -24,7 +24,7 @@ from carewise.sources.panel import (
     table_path,
 )
 from carewise.streaming import jobs as streaming_jobs
-from carewise.survival import concordance, curves, design, diagnostics, report
+from carewise.survival import concordance, curves, design, diagnostics, product_limit, report
 
 
 def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
@@ -189,6 +189,15 @@ def reentry_rate_by_race_and_age_group(spark: SparkSession, folder: str) -> Data
     return spells.reentry_rate_by_age_group_and_race(study_spells(spark, folder))
 
 
+def reentry_km_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Unadjusted product-limit curve of staying out of care after adoption, per id state.
+
+    Every spell with a duration counts, whether or not its other model
+    covariates are present; the event is a return to care.
+    """
+    return product_limit.kaplan_meier(study_spells(spark, folder), reentry_model.TIME, reentry_model.EVENT, ["St"])
+
+
 def reentry_rate_by_state_and_year(spark: SparkSession, folder: str) -> DataFrame:
     """Spells, returns and return percentage per id state and adoption year."""
     return spells.reentry_rate_by_state_and_year(study_spells(spark, folder))

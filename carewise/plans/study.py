@@ -13,7 +13,7 @@ from carewise.operators import cohorts, history, prevalence, spells
 from carewise.plans import reentry_model
 from carewise.session import materialize
 from carewise.sources.panel import read_code_book, read_curve_profiles, read_panel, table_path
-from carewise.survival import concordance, curves, diagnostics, report
+from carewise.survival import concordance, curves, diagnostics, product_limit, report
 
 
 def study_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], list]:
@@ -41,6 +41,9 @@ def study_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame]
         "reentry_spells": spell_table,
         "reentry_rate_by_state": spells.reentry_rate_by_state(spell_table),
         "reentry_rate_by_age_group": spells.reentry_rate_by_group(spell_table, "age_group"),
+        "reentry_km_by_state": product_limit.kaplan_meier(
+            spell_table, reentry_model.TIME, reentry_model.EVENT, ["St"]
+        ),
         "cox_sample_counts": report.sample_counts(spell_table, reentry_model.VARIABLES, reentry_model.EVENT),
         "reentry_cox_model": report.coefficients(spark, fit),
         "cox_global_tests": report.global_tests(spark, fit),
