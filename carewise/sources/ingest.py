@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carewise.sources import tables
 from carewise.sources.panel import CARE_RECORDS_SCHEMA
 
 MISSING_FY = "missing FY"
@@ -99,11 +100,25 @@ def ingest_incremental(spark: SparkSession, landing: str, target: str, max_files
         query.awaitTermination()
 
 
-def export_by_state(spells: DataFrame, target: str, state: str = "St") -> None:
-    """Write the spell table as one folder per state, replacing what an earlier run wrote there."""
-    spells.write.mode("overwrite").partitionBy(state).parquet(target)
+def export_by_state(spells: DataFrame, target: str, state: str = "St") -> int:
+    """Write the spell table under ``target`` as a new version with one folder per state; return the version.
+
+    Nothing already under ``target`` is removed or rewritten. Each export is a
+    new version folder, and ``read_export`` takes the newest one whose write
+    completed, so a rerun replaces the earlier export for readers and an
+    export that died half-way is never read. The rows are not shuffled by
+    state first, so a state holding most of the spells is still written by
+    every task in parallel.
+    """
+    versions = tables.committed_versions(spells.sparkSession, target)
+    version = versions[-1] + 1 if versions else 1
+    tables.write_version(target, spells, version, "base", partition_by=[state])
+    return version
 
 
 def read_export(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with its original column order and types."""
-    return spark.read.schema(schema).parquet(target).select(*schema.names)
+    """Read the newest complete export back with its original column order and types."""
+    folders = tables.current_folders(spark, target)
+    if not folders:
+        raise FileNotFoundError(f"no complete export under {target}")
+    return spark.read.schema(schema).parquet(folders[0]).select(*schema.names)

@@ -102,18 +102,25 @@ def read_current(spark: SparkSession, table: str, schema: T.StructType, keys: li
     return latest_rows(rows, keys, order or [])
 
 
-def write_version(table: str, rows: DataFrame, version: int, kind: str = "delta") -> bool:
-    """Write ``rows`` as ``version`` unless that version is already committed; True if written."""
+def write_version(table: str, rows: DataFrame, version: int, kind: str = "delta",
+                  partition_by: list[str] | None = None) -> bool:
+    """Write ``rows`` as ``version`` unless that version is already committed; True if written.
+
+    With ``partition_by``, the version folder holds one sub-folder per value of those columns.
+    """
     spark = rows.sparkSession
     if version in committed_versions(spark, table):
         return False
-    _write(table, rows, version, kind)
+    _write(table, rows, version, kind, partition_by)
     return True
 
 
-def _write(table: str, rows: DataFrame, version: int, kind: str) -> None:
+def _write(table: str, rows: DataFrame, version: int, kind: str, partition_by: list[str] | None = None) -> None:
     target = f"{table.rstrip('/')}/v{version:012d}-{kind}-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").parquet(target)
+    writer = rows.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
 
 
 def compact(table: str, schema: T.StructType, keys: list[str], order: list[str], spark: SparkSession) -> None:

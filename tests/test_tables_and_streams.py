@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,11 +156,13 @@ def test_incremental_ingest_resumes_without_repeats(spark, tmp_path):
 def test_export_by_state_replaces_on_rerun(spark, tmp_path):
     df = spark.createDataFrame([("TX1", "TX", 1), ("KS1", "KS", 0), ("tx2", "tx", 1)], "StFCID string, St string, reentered int")
     target = str(tmp_path / "export")
-    ingest.export_by_state(df, target)
-    ingest.export_by_state(df, target)
+    assert ingest.export_by_state(df.filter("St = 'KS'"), target) == 1
+    assert ingest.export_by_state(df, target) == 2
     back = ingest.read_export(spark, target, df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     assert back.columns == df.columns
+    first = [p for p in os.listdir(target) if p.startswith("v000000000001-")]
+    assert len(first) == 1 and os.path.isdir(os.path.join(target, first[0], "St=KS"))
 
 
 def test_unfinished_write_is_ignored_and_retried(spark, tmp_path):
