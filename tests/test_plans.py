@@ -2,8 +2,11 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from carewise.operators import cohorts, history, prevalence, quality, spells
 from carewise.sources.panel import read_panel, table_path
+from carewise.survival import product_limit
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -27,6 +30,9 @@ def relational_jobs(panel):
         "rates": spells.reentry_rate_by_state(spell_table),
         "stays": history.care_stays(panel),
         "changes": quality.resubmission_changes(panel),
+        "rates_by_age_and_race": spells.reentry_rate_by_age_group_and_race(spell_table),
+        "return_times": spells.time_to_return_distribution(spell_table),
+        "curves_by_state": product_limit.kaplan_meier(spell_table, "year_since_adopt", "reentered", ["St"]),
     }
 
 
@@ -56,3 +62,20 @@ def test_cohorts_need_one_shuffle(panel):
     plan = executed_plan(cohorts.membership_flags(cohorts.child_summary(panel)))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_min" in plan
+
+
+def test_resubmission_report_reuses_its_version_shuffle(panel):
+    df = quality.resubmission_changes(panel)
+    df.collect()
+    plan = executed_plan(df)
+    assert "isFinalPlan=true" in plan
+    assert "ReusedExchange" in plan
+
+
+def test_prevalence_shares_sum_to_one(spark, data_dir):
+    odd = read_panel(spark, table_path(f"{data_dir}/odd", "care_records"))
+    profile = prevalence.compare_populations(history.baseline_snapshot(odd, cohorts.child_summary(odd)))
+    sums = profile.groupBy("population", "variable").agg(F.sum("prop").alias("s"), F.sum("n").alias("n"), F.max("total").alias("t"))
+    for row in sums.collect():
+        assert abs(row["s"] - 1.0) < 1e-9, row
+        assert row["n"] == row["t"], row
