@@ -466,7 +466,11 @@ def latest_child_year_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spells_export_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the spell table as one folder per id state (twice: a rerun replaces) and read it back."""
+    """Write the spell table as one folder per id state, twice, and read back the newest export.
+
+    Each export is a new version under the target, so the second run
+    replaces the first for readers without removing anything.
+    """
     spell_table = materialize(study_spells(spark, folder))
     target = f"{run_dir(spark, 'spells_export')}/spells"
     for _ in range(2):
