@@ -198,6 +198,17 @@ def reentry_km_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return product_limit.kaplan_meier(study_spells(spark, folder), reentry_model.TIME, reentry_model.EVENT, ["St"])
 
 
+def reentry_km_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Unadjusted product-limit curve of staying out of care after adoption, per age group at adoption.
+
+    Spells without a birth date have neither an age group nor a duration, so
+    they drop out with their missing time.
+    """
+    return product_limit.kaplan_meier(
+        study_spells(spark, folder), reentry_model.TIME, reentry_model.EVENT, ["age_group"]
+    )
+
+
 def reentry_rate_by_state_and_year(spark: SparkSession, folder: str) -> DataFrame:
     """Spells, returns and return percentage per id state and adoption year."""
     return spells.reentry_rate_by_state_and_year(study_spells(spark, folder))
