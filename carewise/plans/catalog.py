@@ -383,6 +383,12 @@ def cox_ph_assumption_test(spark: SparkSession, folder: str, transform: str = "k
     return out
 
 
+def cox_schoenfeld_residuals(spark: SparkSession, folder: str, transform: str = "km") -> DataFrame:
+    """Scaled Schoenfeld residuals of the model per failing pattern and term, for plotting each effect over time."""
+    _, fit = _fit(spark, folder)
+    return diagnostics.schoenfeld_residuals(spark, fit, transform)
+
+
 def cox_model_breslow_ties(spark: SparkSession, folder: str) -> DataFrame:
     """The model's coefficients with Efron's and with Breslow's handling of tied times, side by side.
 

@@ -102,13 +102,13 @@ class CoxFit:
         steps = []
         for a0, dd, e0 in zip(s0[keep], self.sums.d[keep], self.sums.d0[keep]):
             total = 0.0
-            for f in _tie_fractions(int(round(dd)), self.ties):
+            for f in tie_fractions(int(round(dd)), self.ties):
                 total += float(np.sum(1.0 / (a0 - f * e0)))
             steps.append(total)
         return self.sums.time[keep], np.array(steps)
 
 
-def _tie_fractions(d: int, ties: str):
+def tie_fractions(d: int, ties: str):
     """Chunks of l/d for l = 0..d-1 (Efron), or zeros (Breslow)."""
     for start in range(0, d, TIE_CHUNK):
         idx = np.arange(start, min(d, start + TIE_CHUNK), dtype=np.float64)
@@ -216,7 +216,7 @@ def event_time_terms(sums: TimeSums, ties: str = "efron"):
     for k in np.nonzero(sums.d > 0)[0]:
         d = int(round(sums.d[k]))
         ln_a = inv = f_inv = inv2 = f_inv2 = ff_inv2 = 0.0
-        for f in _tie_fractions(d, ties):
+        for f in tie_fractions(d, ties):
             a = s0[k] - f * sums.d0[k]
             ln_a += float(np.sum(np.log(a)))
             inv += float(np.sum(1.0 / a))

@@ -23,8 +23,9 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carewise.survival.cox import CoxFit, event_time_terms, solve_information
+from carewise.survival.cox import CoxFit, event_time_terms, solve_information, tie_fractions
 from carewise.survival.stats import chi2_upper_tail
 
 TRANSFORMS = ("km", "rank", "identity", "log")
@@ -104,3 +105,66 @@ def proportional_hazards_test(spark: SparkSession, fit: CoxFit, transform: str =
     """
     rows = [(name, float(stat), int(df), float(p)) for name, stat, df, p in ph_test_statistics(fit, transform)]
     return spark.createDataFrame(rows, "variable string, chisq double, df int, p double")
+
+
+def event_time_means(fit: CoxFit) -> list[tuple[float, np.ndarray]]:
+    """(event time, expected covariates of a failing row) per event time, in the covariates' own units.
+
+    The expectation is the risk-weighted mean of the risk set; with Efron's
+    ties it is averaged over the tie fractions, so the residuals of all
+    events sum to the score (zero at the fitted coefficients).
+    """
+    sums = fit.sums
+    s0, s1, _ = sums.risk_sets()
+    out = []
+    for k in np.nonzero(sums.d > 0)[0]:
+        d = int(round(sums.d[k]))
+        total = np.zeros(len(fit.beta))
+        for f in tie_fractions(d, fit.ties):
+            a = s0[k] - f * sums.d0[k]
+            total += ((s1[k][None, :] - f[:, None] * sums.d1[k][None, :]) / a[:, None]).sum(axis=0)
+        out.append((float(sums.time[k]), total / d + fit.means))
+    return out
+
+
+def schoenfeld_residuals(spark: SparkSession, fit: CoxFit, transform: str = "km") -> DataFrame:
+    """Scaled Schoenfeld residuals: the data behind a plot of each coefficient over time.
+
+    One row per failing covariate pattern and model term: ``time``,
+    ``transformed_time`` (``g(t)`` as in the test), ``term``, ``residual``
+    (covariate minus its expected value at that time), ``scaled``
+    (``beta + d V r``, an estimate of the coefficient at that time, with
+    ``d`` all events and ``V`` the coefficients' covariance) and ``n`` (events
+    sharing the pattern and time). The per-time expectations are one row per
+    event time; the residuals are computed on the executors over the fit's
+    saved pattern table, never per input row.
+    """
+    p = len(fit.beta)
+    if p == 0:
+        raise ValueError("the model has no covariates")
+    g = dict(zip((float(t) for t in fit.sums.time), time_transform(fit, transform)))
+    means = spark.createDataFrame(
+        [(t, float(g[t]), [float(v) for v in xbar]) for t, xbar in event_time_means(fit)],
+        "time double, transformed_time double, _xbar array<double>",
+    )
+    events = fit.collapsed.filter(F.col("event") == 1).select("time", "w", "_x")
+    joined = events.join(means, "time", "inner")
+    residual = F.zip_with("_x", "_xbar", lambda x, m: x - m)
+    scale = float(fit.n_event)
+    scaled = F.array(
+        *[
+            F.lit(float(fit.beta[j])) + F.lit(scale) * F.aggregate(
+                F.zip_with(F.col("_r"), F.array(*[F.lit(float(v)) for v in fit.cov[j]]), lambda a, b: a * b),
+                F.lit(0.0),
+                lambda acc, v: acc + v,
+            )
+            for j in range(p)
+        ]
+    )
+    with_r = joined.select("time", "transformed_time", F.col("w").alias("n"), residual.alias("_r"))
+    terms = F.array(*[F.lit(t) for t in fit.spec.terms])
+    long = with_r.select(
+        "time", "transformed_time", "n",
+        F.inline(F.arrays_zip(terms.alias("term"), F.col("_r").alias("residual"), scaled.alias("scaled"))),
+    )
+    return long.select("time", "transformed_time", "term", "residual", "scaled", F.col("n").cast("long").alias("n"))

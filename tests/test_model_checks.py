@@ -114,3 +114,38 @@ def test_rate_by_age_group_and_race_matches_plain_counts(spark):
         assert got[key][:2] == (n, returns[key])
         assert got[key][2] == pytest.approx(100.0 * returns[key] / n, rel=1e-12)
     assert got[("0-2", "latino")] == (2, 0, 0.0)
+
+
+@pytest.mark.parametrize("ties", ["efron", "breslow"])
+def test_schoenfeld_residuals_match_brute_force(spark, ties):
+    time, event, age, group = random_spells(13, 90)
+    df = spark.createDataFrame(
+        [(float(t), int(e), float(a), str(g)) for t, e, a, g in zip(time, event, age, group)],
+        "time double, event int, age double, g string",
+    )
+    fit = cox.fit_cox(df, design_spec(df, ["age"], ["g"]), "time", "event", ties=ties)
+    X = np.column_stack([age, group == "b", group == "c"]).astype(float)
+    r = np.exp(X @ fit.beta)
+    g = brute_g(time, event, "km")
+    want = Counter()
+    for t in np.unique(time[event == 1]):
+        at_risk, dead = time >= t, (time == t) & (event == 1)
+        d = dead.sum()
+        expected = np.zeros(3)
+        for l in range(d):
+            f = l / d if ties == "efron" else 0.0
+            w = r * at_risk - f * r * dead
+            expected += (w[:, None] * X).sum(axis=0) / w.sum() / d
+        for i in np.nonzero(dead)[0]:
+            res = X[i] - expected
+            scaled = fit.beta + event.sum() * fit.cov @ res
+            for j, term in enumerate(["age", "gb", "gc"]):
+                want[(t, round(g[t], 9), term, round(res[j], 7), round(scaled[j], 6))] += 1
+    got = Counter()
+    rows = diagnostics.schoenfeld_residuals(spark, fit).collect()
+    for row in rows:
+        key = (row["time"], round(row["transformed_time"], 9), row["term"], round(row["residual"], 7), round(row["scaled"], 6))
+        got[key] += row["n"]
+    assert got == want
+    for term in ["age", "gb", "gc"]:
+        assert abs(sum(row["residual"] * row["n"] for row in rows if row["term"] == term)) < 1e-6
