@@ -1,4 +1,4 @@
-"""The proportional-hazards test, fits side by side by tie method, and rates by age group and race."""
+"""Model checks (proportional-hazards test, Schoenfeld residuals, tie methods) and rates by age group and race."""
 
 from collections import Counter
 
