@@ -4,11 +4,14 @@ The model rows are first collapsed to one row per distinct (time, event,
 covariates) with a count, and that table is checkpointed to the shared folder.
 A Newton step then runs one ``mapInPandas`` pass that turns each Arrow batch
 into per-time partial sums (of ``r``, ``r x`` and ``r x x'`` over all rows and
-over events, with ``r = exp((x - mean) . b)``). The pattern table is small by
-construction and is coalesced to one task per ``PATTERNS_PER_TASK`` patterns,
-so the driver receives at most tasks x times partial vectors and adds them. The driver forms the
-risk sets by a reverse running sum over the few distinct times and applies
-Efron's (or Breslow's) handling of tied events.
+over events, with ``r = exp((x - mean) . b)``), each sum one weighted
+``bincount`` over the batch, so the cost is linear in the patterns whatever
+the number of distinct times. A task merges its batches per time before
+sending. The pattern table is small by construction and is coalesced to one
+task per ``PATTERNS_PER_TASK`` patterns, so the driver receives at most
+tasks x times partial vectors and adds them. The driver forms the risk sets
+by a reverse running sum over the distinct times and applies Efron's (or
+Breslow's) handling of tied events.
 
 Convergence follows the usual rule: start at zero, halve a step that lowers
 the log partial likelihood, and stop when its relative change is at most
@@ -145,34 +148,62 @@ def time_sums(collapsed: DataFrame, beta: np.ndarray, means: np.ndarray) -> Time
     b = np.asarray(beta, dtype=np.float64)
     m = np.asarray(means, dtype=np.float64)
 
+    pairs = [(j, k) for j in range(p) for k in range(j, p)]
+    at = {name: lay[name].start for name in lay}
+
+    def batch_sums(pdf):
+        """Sorted distinct times of one Arrow batch and their sums, each a weighted count per time.
+
+        Every sum is one ``bincount`` over the batch (per term, and per pair of
+        terms for the squares), so the work is linear in the rows however many
+        distinct times the batch holds.
+        """
+        x = np.stack(pdf["_x"].to_numpy()).astype(np.float64) - m if p else np.zeros((len(pdf), 0))
+        w = pdf["w"].to_numpy(dtype=np.float64)
+        ev = pdf["event"].to_numpy() == 1
+        eta = x @ b
+        wr = w * np.exp(eta)
+        times, inverse = np.unique(pdf["time"].to_numpy(dtype=np.float64), return_inverse=True)
+        n = len(times)
+
+        def per_time(values):
+            return np.bincount(inverse, weights=values, minlength=n)
+
+        ev_w, ev_wr = np.where(ev, w, 0.0), np.where(ev, wr, 0.0)
+        out = np.zeros((n, size))
+        out[:, at["s0"]] = per_time(wr)
+        out[:, at["n_all"]] = per_time(w)
+        out[:, at["d"]] = per_time(ev_w)
+        out[:, at["d0"]] = per_time(ev_wr)
+        out[:, at["deta"]] = per_time(eta * ev_w)
+        for j in range(p):
+            out[:, at["s1"] + j] = per_time(x[:, j] * wr)
+            out[:, at["d1"] + j] = per_time(x[:, j] * ev_wr)
+            out[:, at["dx"] + j] = per_time(x[:, j] * ev_w)
+        for j, k in pairs:
+            xx = x[:, j] * x[:, k]
+            risk, dead = per_time(xx * wr), per_time(xx * ev_wr)
+            out[:, at["s2"] + j * p + k] = risk
+            out[:, at["s2"] + k * p + j] = risk
+            out[:, at["d2"] + j * p + k] = dead
+            out[:, at["d2"] + k * p + j] = dead
+        return times, out
+
     def partial_sums(batches):
+        # Batches of one task are merged per time before anything is sent, so each
+        # task returns one row per distinct time it saw.
+        acc_times, acc = np.zeros(0), np.zeros((0, size))
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.stack(pdf["_x"].to_numpy()).astype(np.float64) - m if p else np.zeros((len(pdf), 0))
-            w = pdf["w"].to_numpy(dtype=np.float64)
-            ev = pdf["event"].to_numpy() == 1
-            eta = x @ b
-            wr = w * np.exp(eta)
-            times, inverse = np.unique(pdf["time"].to_numpy(dtype=np.float64), return_inverse=True)
-            out = np.zeros((len(times), size))
-            for g in range(len(times)):
-                sel = inverse == g
-                xs, wrs = x[sel], wr[sel]
-                out[g, lay["s0"]] = wrs.sum()
-                out[g, lay["s1"]] = xs.T @ wrs
-                out[g, lay["s2"]] = ((xs * wrs[:, None]).T @ xs).ravel()
-                out[g, lay["n_all"]] = w[sel].sum()
-                es = sel & ev
-                if es.any():
-                    xe, wre, we = x[es], wr[es], w[es]
-                    out[g, lay["d"]] = we.sum()
-                    out[g, lay["d0"]] = wre.sum()
-                    out[g, lay["d1"]] = xe.T @ wre
-                    out[g, lay["d2"]] = ((xe * wre[:, None]).T @ xe).ravel()
-                    out[g, lay["dx"]] = xe.T @ we
-                    out[g, lay["deta"]] = float(eta[es] @ we)
-            yield pd.DataFrame({"time": times, "sums": list(out)})
+            times, out = batch_sums(pdf)
+            merged_times, inverse = np.unique(np.concatenate([acc_times, times]), return_inverse=True)
+            merged = np.zeros((len(merged_times), size))
+            merged[inverse[: len(acc_times)]] += acc
+            merged[inverse[len(acc_times):]] += out
+            acc_times, acc = merged_times, merged
+        if len(acc_times):
+            yield pd.DataFrame({"time": acc_times, "sums": list(acc)})
 
     partials = collapsed.select("time", "event", "w", "_x").mapInPandas(
         partial_sums, "time double, sums array<double>"
