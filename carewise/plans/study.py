@@ -44,10 +44,14 @@ def study_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame]
         "reentry_km_by_state": product_limit.kaplan_meier(
             spell_table, reentry_model.TIME, reentry_model.EVENT, ["St"]
         ),
+        "reentry_km_by_age_group": product_limit.kaplan_meier(
+            spell_table, reentry_model.TIME, reentry_model.EVENT, ["age_group"]
+        ),
         "cox_sample_counts": report.sample_counts(spell_table, reentry_model.VARIABLES, reentry_model.EVENT),
         "reentry_cox_model": report.coefficients(spark, fit),
         "cox_global_tests": report.global_tests(spark, fit),
         "cox_ph_assumption_test": diagnostics.proportional_hazards_test(spark, fit),
+        "cox_schoenfeld_residuals": diagnostics.schoenfeld_residuals(spark, fit),
         "cox_concordance": concordance.concordance(fit),
         "cox_forest_data": report.forest_data(spark, rows, fit),
         "risk_table": report.risk_table(rows, reentry_model.TIME, reentry_model.EVENT),
