@@ -4,12 +4,17 @@ A pair is comparable when one row has an event and the other a longer time,
 or the same time without an event; it scores 1 when the event row has the
 higher predictor, 1/2 when they are equal, else 0.
 
-Rows are counted by (time, event, score). Each group is then listed once per
-event time it is a comparison partner for (the distinct event times are few
-and model-sized), and running sums over the scores within each event time
-give every count. The standard error uses per-row influence: for each row the
-sum over its pairs of (s - c), divided by the number of pairs, squared and
-summed over rows.
+Rows are counted by (time, event, score). Each group then gets one row per
+comparison key it belongs to, and running sums over the scores within each
+key give every count. The keys split the comparable pairs so that each pair
+meets under exactly one key: pairs at one time (an event against a row
+without one) meet under that time's key, and pairs at different times meet at
+the highest bit where the ranks of their distinct times differ, the earlier
+event on the 0 side and the later row on the 1 side of that node. A group
+therefore has at most one row per bit of the time ranks plus one, so the work
+grows with groups times log2(distinct times), never with pairs. The standard
+error uses per-row influence: for each row the sum over its pairs of (s - c),
+divided by the number of pairs, squared and summed over rows.
 """
 
 from __future__ import annotations
@@ -22,9 +27,9 @@ from pyspark.sql import functions as F
 from carewise.survival.cox import CoxFit
 
 
-def _partner_times(event_times: list[float]):
-    grid = F.array(*[F.lit(float(t)) for t in event_times])
-    return F.filter(grid, lambda t: (t < F.col("time")) | ((t == F.col("time")) & (F.col("event") == 0)))
+def _levels(n_times: int) -> int:
+    """Bits needed for the ranks of ``n_times`` distinct times."""
+    return max(1, math.ceil(math.log2(max(n_times, 2))))
 
 
 def concordance(fit: CoxFit) -> DataFrame:
@@ -41,10 +46,26 @@ def concordance(fit: CoxFit) -> DataFrame:
         return spark.createDataFrame(
             [(0, 0, 0, None, None)], "concordant long, discordant long, tied_risk long, c double, se double"
         )
-    partners = groups.select(
-        F.explode(_partner_times(event_times)).alias("T"), "time", "event", "score", "n"
+    times = [float(t) for t in fit.sums.time]
+    levels = _levels(len(times))
+    ranks = spark.createDataFrame(list(zip(times, range(len(times)))), "time double, _rank long")
+    ranked = groups.join(ranks, "time", "inner")
+    rank = F.col("_rank")
+    same_time = F.struct(F.lit(-1).alias("level"), rank.cast("long").alias("node"))
+    level = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("_level")
+    by_level = ranked.select("time", "event", "score", "n", rank, level)
+    # rank >> level and rank >> (level + 1); ranks are small non-negative integers, so dividing by a power
+    # of two and truncating is exact.
+    shifted = (rank / F.pow(F.lit(2.0), F.col("_level"))).cast("long")
+    side = shifted % 2
+    node = F.struct(F.col("_level").cast("int").alias("level"), (shifted / 2).cast("long").alias("node"))
+    keep = ["time", "event", "score", "n"]
+    events = ranked.filter(F.col("event") == 1).select(same_time.alias("T"), *keep).unionByName(
+        by_level.filter((F.col("event") == 1) & (side == 0)).select(node.alias("T"), *keep)
+    )
+    partners = ranked.filter(F.col("event") == 0).select(same_time.alias("T"), *keep).unionByName(
+        by_level.filter(side == 1).select(node.alias("T"), *keep)
     )
-    events = groups.filter(F.col("event") == 1).select(F.col("time").alias("T"), "time", "event", "score", "n")
     by_time = (
         events.select("T", "score", F.col("n").alias("ev_n"), F.lit(0.0).alias("pa_n"))
         .unionByName(partners.select("T", "score", F.lit(0.0).alias("ev_n"), F.col("n").alias("pa_n")))

@@ -118,8 +118,11 @@ def test_likelihood_score_and_information_match_brute_force(spark, seed):
     assert np.abs(score).max() < 1e-6
 
 
-def test_concordance_matches_all_pairs(spark):
+@pytest.mark.parametrize("spread", [1, 7])
+def test_concordance_matches_all_pairs(spark, spread):
     time, event, age, group = random_spells(5, 60)
+    # spread 7 turns the few whole times into about fifty distinct ones, some still shared.
+    time = time * spread + (np.arange(len(time)) % spread)
     df = spark.createDataFrame(
         [(float(t), int(e), float(a), str(g)) for t, e, a, g in zip(time, event, age, group)],
         "time double, event int, age double, g string",
