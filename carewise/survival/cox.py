@@ -208,21 +208,19 @@ def time_sums(collapsed: DataFrame, beta: np.ndarray, means: np.ndarray) -> Time
     partials = collapsed.select("time", "event", "w", "_x").mapInPandas(
         partial_sums, "time double, sums array<double>"
     ).collect()
-    totals: dict[float, np.ndarray] = {}
-    for r in partials:
-        vec = np.asarray(r["sums"], dtype=np.float64)
-        totals[r["time"]] = totals[r["time"]] + vec if r["time"] in totals else vec
-    rows = [{"time": t, "sums": v} for t, v in totals.items()]
-    if len(rows) > MAX_TIMES:
-        raise ValueError(f"{len(rows)} distinct times exceed the limit of {MAX_TIMES}; coarsen the time scale")
-    rows.sort(key=lambda r: r["time"])
-    mat = np.array([r["sums"] for r in rows], dtype=np.float64).reshape(len(rows), size)
+    sent_times = np.array([r["time"] for r in partials], dtype=np.float64)
+    sent = np.array([r["sums"] for r in partials], dtype=np.float64).reshape(len(partials), size)
+    times, inverse = np.unique(sent_times, return_inverse=True)
+    if len(times) > MAX_TIMES:
+        raise ValueError(f"{len(times)} distinct times exceed the limit of {MAX_TIMES}; coarsen the time scale")
+    mat = np.zeros((len(times), size))
+    np.add.at(mat, inverse, sent)
 
     def col(name):
         return mat[:, lay[name]]
 
     return TimeSums(
-        time=np.array([r["time"] for r in rows]),
+        time=times,
         n_all=col("n_all")[:, 0],
         d=col("d")[:, 0],
         s0=col("s0")[:, 0],
@@ -301,6 +299,7 @@ def fit_patterns(patterns: DataFrame, spec: DesignSpec, ties: str = "efron",
     p = len(spec.terms)
     totals = collapsed.agg(
         F.count("*").alias("patterns"),
+        F.count_distinct("time").alias("times"),
         F.sum("w").alias("n"),
         F.sum(F.when(F.col("event") == 1, F.col("w")).otherwise(0)).alias("n_event"),
         *[F.sum(F.col("_x")[j] * F.col("w")).alias(f"m{j}") for j in range(p)],
@@ -312,6 +311,10 @@ def fit_patterns(patterns: DataFrame, spec: DesignSpec, ties: str = "efron",
     n = int(totals["n"] or 0)
     if n == 0:
         raise ValueError("no complete model rows")
+    if totals["times"] > MAX_TIMES:
+        raise ValueError(
+            f"{totals['times']} distinct times exceed the limit of {MAX_TIMES}; coarsen the time scale"
+        )
     means = np.array([totals[f"m{j}"] / n for j in range(p)], dtype=np.float64)
 
     beta = np.zeros(p)

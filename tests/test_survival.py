@@ -189,3 +189,12 @@ def test_unseen_profile_level_fails(spark):
     bad = spark.createDataFrame([(1, "z")], "profile_id int, g string")
     with pytest.raises(ValueError):
         curves.adjusted_curves(fit, bad)
+
+
+def test_too_many_distinct_times_fail_before_any_step(spark, monkeypatch):
+    monkeypatch.setattr(cox, "MAX_TIMES", 3)
+    steps = []
+    monkeypatch.setattr(cox, "time_sums", lambda *a, **k: steps.append(1))
+    with pytest.raises(ValueError, match="distinct times"):
+        cox.fit_cox(six(spark), ONE_X, "time", "event")
+    assert steps == []
