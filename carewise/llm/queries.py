@@ -6,10 +6,13 @@ Each function takes a session and a folder with ``documents.parquet`` (and
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewise.llm import decontamination, mixing
+from carewise.llm import decontamination, mixing, secret_scan, simhash, token_counts
 from carewise.sources.panel import table_path
 
 
@@ -34,3 +37,25 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document and the smallest id among its near duplicates."""
+    grouped = simhash.near_duplicate_groups(_table(spark, folder, "documents"))
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_counts_32k(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a context of 4,096 tokens.
+
+    ``tokenizer_dir`` holds ``piece_bpe_32k.model``; by default the folder that
+    the environment variable ``TOKENIZER_DIR`` names.
+    """
+    path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), path.read_bytes())
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials and keys in each document, by position."""
+    return secret_scan.scan_secrets(_table(spark, folder, "documents"))
