@@ -12,7 +12,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewise.llm import decontamination, mixing, secret_scan, simhash, token_counts
+from carewise.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    mixing,
+    pii,
+    quality,
+    secret_scan,
+    simhash,
+    token_counts,
+    toxicity,
+)
+from carewise.llm.common import remainder
 from carewise.sources.panel import table_path
 
 
@@ -59,3 +71,47 @@ def token_counts_32k(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials and keys in each document, by position."""
     return secret_scan.scan_secrets(_table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of each document's text, and whether it is kept."""
+    judged = quality.judge_quality(_table(spark, folder, "documents"))
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "good",
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels of four fifths of the ids."""
+    docs, held_out = _table(spark, folder, "documents"), F.coalesce(remainder("doc_id", 5) == 0, F.lit(False))
+    model = toxicity.learn_toxicity(docs, _table(spark, folder, "labels").filter(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences"
+    )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that an earlier document already holds."""
+    return line_dedup.repeated_passages(_table(spark, folder, "documents"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from three quarters of the ids."""
+    docs, held_out = _table(spark, folder, "documents"), F.coalesce(remainder("doc_id", 4) == 2, F.lit(False))
+    tagger = language_id.learn_languages(docs.filter(~held_out))
+    return language_id.tag_languages(docs, tagger).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "parts"
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document, by position."""
+    return pii.find_personal_data(_table(spark, folder, "documents"))
