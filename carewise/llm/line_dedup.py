@@ -97,8 +97,8 @@ def repeated_passages(
 ) -> DataFrame:
     """One row per passage that repeats an earlier one: ``start``, ``end`` (characters) and ``first_doc_id``.
 
-    ``first_doc_id`` is the smallest id among the documents that keep a part of
-    it; it is the document's own id if the passage repeats within the document.
+    ``first_doc_id`` is the document that keeps it; it is the document's own id
+    if the passage repeats within the document.
     Passages under ``min_chars`` characters stay. Documents without an id, or
     with a null or wordless text, have no rows; rows with the same id count as
     one document. Other columns are not read.
@@ -117,9 +117,11 @@ def repeated_passages(
     columns = ("id", "start", "end", "first_id")
     repeats = later.select(*columns).unionByName(within.select(*columns))
     repeats = repeats.groupBy("id", "start", "end").agg(F.min("first_id").alias("first_id"))
-    # Units of one document, in order; a gap of more than a line break starts a new passage.
+    # Units of one document, in order. Text between them, or another document to take them from, starts a new passage:
+    # common lines that happen to follow each other are not one.
     order = Window.partitionBy("id").orderBy(span)
-    runs = repeats.withColumn("gap", F.coalesce(F.col("start") - F.lag("end").over(order) > 2, F.lit(True)))
+    follows = (F.col("start") - F.lag("end").over(order) <= 2) & (F.col("first_id") == F.lag("first_id").over(order))
+    runs = repeats.withColumn("gap", ~F.coalesce(follows, F.lit(False)))
     runs = runs.withColumn("run", F.sum(F.col("gap").cast("int")).over(order))
     passages = runs.groupBy("id", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_doc_id")
