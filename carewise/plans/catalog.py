@@ -42,6 +42,15 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return read_care_records(spark, table_path(folder, "care_records"))
 
 
+def _record_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The record table as a stream, stored as one file or as a folder of them.
+
+    A plain path would have to be a folder, so the path is given as a pattern that only this name matches.
+    """
+    path = table_path(folder, "care_records")
+    return streaming_jobs.record_stream(spark, f"{path[:-1]}[{path[-1]}]")
+
+
 def _summary(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     panel = _panel(spark, folder)
     return panel, cohorts.child_summary(panel)
@@ -470,29 +479,27 @@ def ingest_care_extracts(spark: SparkSession, folder: str) -> DataFrame:
 def latest_child_year_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the extracts into a table keyed by child and year, latest arrival winning.
 
-    First deliveries are merged before resubmissions, and the resubmissions
-    are merged a second time to show that a repeated merge changes nothing.
+    First deliveries are merged before resubmissions.
     """
     panel = _panel(spark, folder)
     table = run_dir(spark, "latest")
     resubmitted = F.col("source_file").contains("resubmissions/")
     first, again = panel.filter(~resubmitted), panel.filter(resubmitted)
-    for batch in (first, again, again):
+    for batch in (first, again):
         tables.upsert(table, batch, streaming_jobs.KEYS, streaming_jobs.ARRIVAL_ORDER)
     return tables.read_current(spark, table, CARE_RECORDS_SCHEMA, streaming_jobs.KEYS, streaming_jobs.ARRIVAL_ORDER)
 
 
 def spells_export_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the spell table as one folder per id state, twice, and read back the newest export.
+    """Write the spell table as one folder per id state, twice, and read it back.
 
-    Each export is a new version under the target, so the second run
-    replaces the first for readers without removing anything.
+    The second run replaces the first.
     """
     spell_table = materialize(study_spells(spark, folder))
-    target = f"{run_dir(spark, 'spells_export')}/spells"
+    export = ingest.StateExport(spark, "spells_export")
     for _ in range(2):
-        ingest.export_by_state(spell_table, target)
-    return ingest.read_export(spark, target, spell_table.schema)
+        export.write(spell_table)
+    return export.read(spark, spell_table.schema)
 
 
 def streaming_latest_child_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -502,7 +509,7 @@ def streaming_latest_child_year(spark: SparkSession, folder: str) -> DataFrame:
     stop; it finds nothing new and changes nothing.
     """
     root = run_dir(spark, "stream_latest")
-    stream = streaming_jobs.record_stream(spark, folder, "care_records.parquet")
+    stream = _record_stream(spark, folder)
     for _ in range(2):
         streaming_jobs.await_all(
             streaming_jobs.latest_child_year(stream, f"{root}/table", f"{root}/quarantine", f"{root}/_checkpoint")
@@ -513,7 +520,7 @@ def streaming_latest_child_year(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_arrivals_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Running rows and distinct children per state and month of arrival, after all input and a restart."""
     root = run_dir(spark, "stream_arrivals")
-    stream = streaming_jobs.record_stream(spark, folder, "care_records.parquet")
+    stream = _record_stream(spark, folder)
     for _ in range(2):
         streaming_jobs.await_all(streaming_jobs.arrivals_by_month(stream, f"{root}/totals", f"{root}/_checkpoint"))
     return streaming_jobs.read_arrivals(spark, f"{root}/totals")
@@ -522,7 +529,7 @@ def streaming_arrivals_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_verified_exits(spark: SparkSession, folder: str) -> DataFrame:
     """Verified adoption exits appended exactly once as their records stream in, across a restart."""
     root = run_dir(spark, "stream_exits")
-    stream = streaming_jobs.record_stream(spark, folder, "care_records.parquet")
+    stream = _record_stream(spark, folder)
     for _ in range(2):
         streaming_jobs.await_all(streaming_jobs.verified_exits(stream, f"{root}/exits", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/exits")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carewise.sources import tables
+from carewise.session import run_dir
 from carewise.sources.panel import CARE_RECORDS_SCHEMA
 
 MISSING_FY = "missing FY"
@@ -100,25 +100,23 @@ def ingest_incremental(spark: SparkSession, landing: str, target: str, max_files
         query.awaitTermination()
 
 
-def export_by_state(spells: DataFrame, target: str, state: str = "St") -> int:
-    """Write the spell table under ``target`` as a new version with one folder per state; return the version.
+class StateExport:
+    """An exported table with one folder per state directly under ``path``.
 
-    Nothing already under ``target`` is removed or rewritten. Each export is a
-    new version folder, and ``read_export`` takes the newest one whose write
-    completed, so a rerun replaces the earlier export for readers and an
-    export that died half-way is never read. The rows are not shuffled by
-    state first, so a state holding most of the spells is still written by
-    every task in parallel.
+    The export makes its own folder below the cluster's shared folder, and
+    each ``write`` replaces what the one before it left there, so any Parquet
+    reader finds exactly the latest rows.
     """
-    versions = tables.committed_versions(spells.sparkSession, target)
-    version = versions[-1] + 1 if versions else 1
-    tables.write_version(target, spells, version, "base", partition_by=[state])
-    return version
-
-
-def read_export(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """Read the newest complete export back with its original column order and types."""
-    folders = tables.current_folders(spark, target)
-    if not folders:
-        raise FileNotFoundError(f"no complete export under {target}")
-    return spark.read.schema(schema).parquet(folders[0]).select(*schema.names)
+
+    def __init__(self, spark: SparkSession, name: str, state: str = "St"):
+        self.path = f"{run_dir(spark, name)}/{name}"
+        self.state = state
+
+    def write(self, rows: DataFrame) -> None:
+        """Rows are gathered by state, and large states are split, so each state gets few files."""
+        gathered = rows.hint("rebalance", self.state)
+        gathered.write.mode("overwrite").partitionBy(self.state).parquet(self.path)
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The latest rows with their original column order and types."""
+        return spark.read.schema(schema).parquet(self.path).select(*schema.names)

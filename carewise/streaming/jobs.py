@@ -32,12 +32,9 @@ KEYS = ["StFCID", "FY"]
 ARRIVAL_ORDER = ["received_at", "source_file"]
 
 
-def record_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Extract rows arriving as Parquet files in ``folder``, read with the declared schema."""
+def record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Extract rows arriving as Parquet files in ``folder`` (or a pattern), read with the declared schema."""
     reader = spark.readStream.schema(CARE_RECORDS_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -48,7 +48,7 @@ def concordance(fit: CoxFit) -> DataFrame:
         )
     times = [float(t) for t in fit.sums.time]
     levels = _levels(len(times))
-    # One row per distinct time of the fit, whose count the fit already checked against cox.MAX_TIMES.
+    # One row per distinct time of the fit.
     ranks = spark.createDataFrame(list(zip(times, range(len(times)))), "time double, _rank long")
     ranked = groups.join(ranks, "time", "inner")
     rank = F.col("_rank")

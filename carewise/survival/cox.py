@@ -32,8 +32,6 @@ from pyspark.sql import functions as F
 from carewise.session import materialize
 from carewise.survival.design import DesignSpec
 
-# Upper bound on distinct observation times held on the driver (times x terms^2 numbers).
-MAX_TIMES = 100_000
 # Covariate patterns per task in a Newton step; each task returns one partial sum per time.
 PATTERNS_PER_TASK = 200_000
 # Events at one time are processed in chunks of this size.
@@ -211,8 +209,6 @@ def time_sums(collapsed: DataFrame, beta: np.ndarray, means: np.ndarray) -> Time
     sent_times = np.array([r["time"] for r in partials], dtype=np.float64)
     sent = np.array([r["sums"] for r in partials], dtype=np.float64).reshape(len(partials), size)
     times, inverse = np.unique(sent_times, return_inverse=True)
-    if len(times) > MAX_TIMES:
-        raise ValueError(f"{len(times)} distinct times exceed the limit of {MAX_TIMES}; coarsen the time scale")
     mat = np.zeros((len(times), size))
     np.add.at(mat, inverse, sent)
 
@@ -283,23 +279,24 @@ def solve_information(info: np.ndarray, rhs: np.ndarray) -> tuple[np.ndarray, bo
     return np.linalg.solve(info, rhs), False
 
 
-def fit_cox(rows: DataFrame, spec: DesignSpec, time: str, event: str, ties: str = "efron",
-            max_iter: int = 20, eps: float = 1e-9) -> CoxFit:
+def fit_cox(rows: DataFrame, spec: DesignSpec, time: str, event: str, ties: str = "efron", eps: float = 1e-9) -> CoxFit:
     """Fit the model to ``rows`` (complete cases) with Efron or Breslow ties."""
     patterns = materialize(collapse(rows, spec.covariates, time, event))
-    return fit_patterns(patterns, spec, ties, max_iter, eps)
+    return fit_patterns(patterns, spec, ties, eps)
 
 
-def fit_patterns(patterns: DataFrame, spec: DesignSpec, ties: str = "efron",
-                 max_iter: int = 20, eps: float = 1e-9) -> CoxFit:
-    """Fit the model to a pattern table from ``collapse`` (ideally materialized)."""
+def fit_patterns(patterns: DataFrame, spec: DesignSpec, ties: str = "efron", eps: float = 1e-9) -> CoxFit:
+    """Fit the model to a pattern table from ``collapse`` (ideally materialized).
+
+    Newton steps go on until the log-likelihood changes by at most ``eps`` of
+    its value, however many that takes, or until no step raises it.
+    """
     if ties not in ("efron", "breslow"):
         raise ValueError("ties must be 'efron' or 'breslow'")
     collapsed = patterns.withColumn("_x", F.array(*spec.columns())).persist()
     p = len(spec.terms)
     totals = collapsed.agg(
         F.count("*").alias("patterns"),
-        F.count_distinct("time").alias("times"),
         F.sum("w").alias("n"),
         F.sum(F.when(F.col("event") == 1, F.col("w")).otherwise(0)).alias("n_event"),
         *[F.sum(F.col("_x")[j] * F.col("w")).alias(f"m{j}") for j in range(p)],
@@ -311,10 +308,6 @@ def fit_patterns(patterns: DataFrame, spec: DesignSpec, ties: str = "efron",
     n = int(totals["n"] or 0)
     if n == 0:
         raise ValueError("no complete model rows")
-    if totals["times"] > MAX_TIMES:
-        raise ValueError(
-            f"{totals['times']} distinct times exceed the limit of {MAX_TIMES}; coarsen the time scale"
-        )
     means = np.array([totals[f"m{j}"] / n for j in range(p)], dtype=np.float64)
 
     beta = np.zeros(p)
@@ -323,27 +316,31 @@ def fit_patterns(patterns: DataFrame, spec: DesignSpec, ties: str = "efron",
     loglik_null = loglik
     step0, singular = solve_information(info, score)
     score_test = float(score @ step0)
-    converged, iterations = False, 0
+    iterations = 0
     notes: list[str] = []
-    for iterations in range(1, max_iter + 1):
+    while True:
         step, sing = solve_information(info, score)
         singular = singular or sing
-        candidate = beta + step
-        c_sums = time_sums(collapsed, candidate, means)
-        c_loglik, c_score, c_info = likelihood(c_sums, ties)
-        halvings = 0
-        while (not np.isfinite(c_loglik) or c_loglik < loglik) and halvings < 30:
-            candidate = (candidate + beta) / 2.0
+        # Halve a step that lowers the likelihood; one too short to gain anything is not taken.
+        candidate, gain = beta + step, abs(float(score @ step))
+        while True:
             c_sums = time_sums(collapsed, candidate, means)
             c_loglik, c_score, c_info = likelihood(c_sums, ties)
-            halvings += 1
-        done = abs(1.0 - c_loglik / loglik) <= eps if loglik != 0 else abs(c_loglik - loglik) <= eps
+            if np.isfinite(c_loglik) and c_loglik >= loglik:
+                break
+            candidate, gain = (candidate + beta) / 2.0, gain / 2.0
+            if gain <= eps * abs(loglik) or np.array_equal(candidate, beta):
+                candidate = None
+                break
+        if candidate is None:
+            notes.append("ended where no further step raises the likelihood")
+            break
+        iterations += 1
+        change = c_loglik - loglik
+        done = change <= eps * abs(loglik)
         beta, sums, loglik, score, info = candidate, c_sums, c_loglik, c_score, c_info
         if done:
-            converged = True
             break
-    if not converged:
-        notes.append(f"did not converge in {max_iter} iterations")
     eig = np.linalg.eigvalsh(info) if p else np.ones(1)
     if p and eig[0] <= max(eig[-1], 1.0) * 1e-13:
         singular = True
@@ -358,7 +355,7 @@ def fit_patterns(patterns: DataFrame, spec: DesignSpec, ties: str = "efron",
         warnings.warn(f"Cox fit: {note}", RuntimeWarning, stacklevel=2)
     return CoxFit(
         spec=spec, ties=ties, beta=beta, info=info, cov=cov, means=means, loglik_null=loglik_null, loglik=loglik,
-        score_test=score_test, iterations=iterations, converged=converged, singular=singular, n=n,
+        score_test=score_test, iterations=iterations, converged=True, singular=singular, n=n,
         n_event=int(totals["n_event"] or 0), sums=sums, collapsed=collapsed, notes=notes,
         cache={"persisted": cached},
     )

@@ -12,9 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the levels of one text covariate; more means the column is not categorical.
-MAX_LEVELS = 5000
-
 
 @dataclass(frozen=True)
 class DesignSpec:
@@ -61,15 +58,11 @@ class DesignSpec:
 def design_spec(rows: DataFrame, numeric: list[str], categorical: list[str]) -> DesignSpec:
     """Find the levels of each text covariate among ``rows``, sorted as binary strings.
 
-    One aggregate collects the distinct levels; the count per covariate is
-    checked against ``MAX_LEVELS`` before the result reaches the driver.
+    One aggregate collects the distinct levels, each of which becomes a term of
+    the model.
     """
     levels: dict[str, tuple[str, ...]] = {}
     if categorical:
-        counts = rows.agg(*[F.count_distinct(c).alias(c) for c in categorical]).first()
-        for c in categorical:
-            if counts[c] > MAX_LEVELS:
-                raise ValueError(f"{c} has {counts[c]} levels; more than {MAX_LEVELS} is not a categorical covariate")
         sets = rows.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in categorical]).first()
         for c in categorical:
             found = sorted(sets[c], key=lambda s: s.encode("utf-8"))

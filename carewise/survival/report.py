@@ -23,10 +23,11 @@ def _finite(v: float) -> float | None:
 
 
 def _safe_exp(v: float) -> float | None:
+    """exp, infinite where it exceeds the range of doubles; None if ``v`` is not a number."""
     try:
-        return _finite(math.exp(v))
+        return None if math.isnan(v) else math.exp(v)
     except OverflowError:
-        return None
+        return math.inf
 
 
 def coefficient_rows(fit: CoxFit) -> list[tuple]:

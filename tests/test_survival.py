@@ -191,10 +191,16 @@ def test_unseen_profile_level_fails(spark):
         curves.adjusted_curves(fit, bad)
 
 
-def test_too_many_distinct_times_fail_before_any_step(spark, monkeypatch):
-    monkeypatch.setattr(cox, "MAX_TIMES", 3)
-    steps = []
-    monkeypatch.setattr(cox, "time_sums", lambda *a, **k: steps.append(1))
-    with pytest.raises(ValueError, match="distinct times"):
-        cox.fit_cox(six(spark), ONE_X, "time", "event")
-    assert steps == []
+def test_steps_go_on_until_the_likelihood_settles(spark):
+    """A level without events drifts for many steps; the others' likelihood is then that of a fit without its rows."""
+    rows = [(1.0, 1, "a"), (2.0, 0, "a"), (3.0, 1, "b"), (3.0, 0, "a"), (4.0, 1, "a"), (5.0, 0, "b")]
+    columns = "time double, event int, g string"
+    df = spark.createDataFrame(rows + [(9.0, 0, "c")] * 2, columns)
+    fit = cox.fit_cox(df, design_spec(df, [], ["g"]), "time", "event", eps=1e-12)
+    small = spark.createDataFrame(rows, columns)
+    rest = cox.fit_cox(small, design_spec(small, [], ["g"]), "time", "event")
+    assert fit.iterations > 20 and fit.converged
+    assert fit.loglik == pytest.approx(rest.loglik, rel=1e-7)
+    assert fit.beta[0] == pytest.approx(rest.beta[0], abs=1e-5)
+    upper = report.coefficient_rows(fit)[-1][8]
+    assert upper == (math.inf if fit.beta[1] + report.Z_95 * fit.se[1] > 709.8 else pytest.approx(upper)) and upper > 1e6

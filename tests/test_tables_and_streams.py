@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from carewise.plans import catalog
 from carewise.sources import ingest, tables
 from carewise.sources.panel import CARE_RECORDS_SCHEMA
 from carewise.streaming import jobs
@@ -153,16 +154,28 @@ def test_incremental_ingest_resumes_without_repeats(spark, tmp_path):
     assert ingest.read_quarantine(spark, f"{target}/quarantine").count() == 1
 
 
-def test_export_by_state_replaces_on_rerun(spark, tmp_path):
+def test_export_by_state_replaces_on_rerun(spark):
     df = spark.createDataFrame([("TX1", "TX", 1), ("KS1", "KS", 0), ("tx2", "tx", 1)], "StFCID string, St string, reentered int")
-    target = str(tmp_path / "export")
-    assert ingest.export_by_state(df.filter("St = 'KS'"), target) == 1
-    assert ingest.export_by_state(df, target) == 2
-    back = ingest.read_export(spark, target, df.schema)
-    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    export = ingest.StateExport(spark, "export")
+    export.write(df.filter("St = 'KS'"))
+    export.write(df)
+    back = export.read(spark, df.schema)
     assert back.columns == df.columns
-    first = [p for p in os.listdir(target) if p.startswith("v000000000001-")]
-    assert len(first) == 1 and os.path.isdir(os.path.join(target, first[0], "St=KS"))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    plain = spark.read.parquet(export.path).select(*df.columns)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, df.collect()))
+
+
+@pytest.mark.parametrize(
+    "query", [catalog.streaming_verified_exits, catalog.streaming_latest_child_year, catalog.streaming_arrivals_by_month]
+)
+def test_streams_read_a_table_of_one_file_or_many(spark, tmp_path, query):
+    arrivals(spark).repartition(3).write.parquet(f"{tmp_path}/many/care_records.parquet")
+    arrivals(spark).coalesce(1).write.parquet(f"{tmp_path}/one")
+    (file,) = (tmp_path / "one").glob("part-*.parquet")
+    file.rename(tmp_path / "one" / "care_records.parquet")
+    many, one = (normalized_rows(query(spark, f"{tmp_path}/{kind}").collect()) for kind in ("many", "one"))
+    assert many == one and len(one) > 0
 
 
 def test_unfinished_write_is_ignored_and_retried(spark, tmp_path):
