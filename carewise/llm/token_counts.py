@@ -63,10 +63,10 @@ class _Known(dict):
 
     def __init__(self, counter: TokenCounter):
         super().__init__(counter.whole)
-        self.merge = counter._merge
+        self.encode = counter.processor.encode
 
     def __missing__(self, word: str) -> int:
-        (count,) = self.merge([word])
+        count = len(self.encode("\n" + word)) - 2  # one by one: encoding a list starts threads each time
         if len(word) <= _LONG_WORD:
             self[word] = count
         return count
