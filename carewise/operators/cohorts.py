@@ -32,10 +32,13 @@ def child_summary(panel: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFr
     Columns: the id, ``min_fy``, ``max_fy``, ``first_not_adopted_fy``,
     ``first_exit_fy`` (first verified adoption exit), ``anchor_fy`` (first
     index adoption), ``first_adopt_fy`` (first adoption of any kind),
-    ``last_entry_fy``, ``reentry_fy`` (latest entry, returners only) and the
-    boolean flags of ``FLAG_COLUMNS``, never null.
+    ``last_entry_fy``, ``reentry_fy`` (latest entry, returners only, or the
+    first one after ``anchor_fy`` if the rules say so) and the boolean flags of
+    ``FLAG_COLUMNS``, never null.
     """
     fy = F.col(rules.period)
+    # The set holds at most one value per fiscal year.
+    entries = [F.collect_set(F.when(rules.entry(), fy)).alias("_entries")] if rules.first_return else []
     agg = panel.groupBy(rules.entity).agg(
         F.min(fy).alias("min_fy"),
         F.max(fy).alias("max_fy"),
@@ -46,7 +49,11 @@ def child_summary(panel: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFr
         F.min(F.when(rules.index_adoption(), fy)).alias("anchor_fy"),
         F.min(F.when(rules.adoption_exit(), fy)).alias("first_adopt_fy"),
         F.max(F.when(rules.entry(), fy)).alias("last_entry_fy"),
+        *entries,
     )
+    reentry = F.col("last_entry_fy")
+    if rules.first_return:
+        reentry = F.array_min(F.filter("_entries", lambda year: year > F.col("anchor_fy")))
     false = F.lit(False)
     first_period_not_adopted = F.coalesce(F.col("first_not_adopted_fy") == F.col("min_fy"), false)
     seen_after_exit = F.coalesce(F.col("max_fy") > F.col("first_exit_fy"), false)
@@ -65,9 +72,10 @@ def child_summary(panel: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFr
             {
                 "no_prior_care": no_prior,
                 "prior_outcome": no_prior | F.col("seen_after_exit"),
-                "reentry_fy": F.when(F.col("returned"), F.col("last_entry_fy")),
+                "reentry_fy": F.when(F.col("returned"), reentry),
             }
         )
+        .drop("_entries")
     )
 
 

@@ -33,15 +33,30 @@ def _value_columns(df: DataFrame, rules: StudyRules) -> list[str]:
     return [c for c in df.columns if c not in (rules.entity, rules.period, *ARRIVAL_COLUMNS)]
 
 
+def _resubmitted(panel: DataFrame, rules: StudyRules) -> DataFrame:
+    """The records of child-years that have two or more.
+
+    Few child-years do, so they are found by their keys alone, and the other
+    columns are read and compared for these records only.
+    """
+    repeated = (
+        panel.groupBy(F.col(rules.entity).alias("_entity"), F.col(rules.period).alias("_period"))
+        .agg(F.count("*").alias("_n"))
+        .filter("_n > 1")
+    )
+    same = F.col(rules.entity).eqNullSafe(F.col("_entity")) & F.col(rules.period).eqNullSafe(F.col("_period"))
+    return panel.join(repeated, same, "left_semi")
+
+
 def duplicate_child_years(panel: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """Child-years with two or more records, how many distinct versions, and the latest arrival."""
     version = F.struct(*[F.col(c) for c in _value_columns(panel, rules)])
-    keyed = panel.groupBy(rules.entity, rules.period).agg(
+    keyed = _resubmitted(panel, rules).groupBy(rules.entity, rules.period).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(version).alias("n_versions"),
         F.max("received_at").alias("latest_received"),
     )
-    return keyed.filter(F.col("n_rows") >= 2).select(
+    return keyed.select(
         rules.entity, rules.period, "n_rows", "n_versions",
         (F.col("n_versions") > 1).alias("conflicting"), "latest_received",
     )
@@ -58,9 +73,8 @@ def resubmission_changes(panel: DataFrame, rules: StudyRules = DEFAULT_RULES) ->
     """
     key = [rules.entity, rules.period]
     columns = _value_columns(panel, rules)
-    # Two or more distinct versions imply two or more records, so no copy count is kept. Both uses of
-    # ``versions`` below then share one plan, and the scan and its shuffle run once.
-    versions = panel.groupBy(*key, *columns).agg(F.max("received_at").alias("_arrived"))
+    # Both uses of ``versions`` below share one plan, so its shuffle runs once.
+    versions = _resubmitted(panel, rules).groupBy(*key, *columns).agg(F.max("received_at").alias("_arrived"))
     keyed = (
         versions.groupBy(*key)
         .agg(F.count("*").alias("_versions"), F.max("_arrived").alias("_latest"))

@@ -24,7 +24,12 @@ ADOPTED_BEFORE_CODE = 1  # EVERADPT value for "previously adopted"
 
 @dataclass(frozen=True)
 class StudyRules:
-    """Column names and codes of the cohort and spell rules."""
+    """Column names and codes of the cohort and spell rules.
+
+    Children who do not return are followed until ``censor_age``, or only until
+    the year ``study_end`` if that is set and comes first. The return that ends
+    a spell is the latest entry after adoption, or the first with ``first_return``.
+    """
 
     entity: str = "StFCID"
     period: str = "FY"
@@ -39,6 +44,8 @@ class StudyRules:
     study_states: list[str] = field(default_factory=lambda: list(STUDY_STATES))
     last_index_period: int = 2010
     censor_age: int = 18
+    study_end: int | None = None
+    first_return: bool = False
 
     def undetermined(self) -> Column:
         return F.col(self.ever_adopted) == UNDETERMINED_CODE

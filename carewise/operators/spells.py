@@ -33,9 +33,10 @@ def spells_from_snapshot(snapshot: DataFrame, carried: list[str] | None = None,
 
     Ages are fiscal year minus birth year. The duration is age at re-entry
     minus age at adoption, or the censoring age minus age at adoption when the
-    child did not return; it is NULL without a birth date, and may be zero or
-    negative. ``carried`` decides which codes are kept, and so which rows the
-    final ``distinct`` merges.
+    child did not return (or the years from adoption to the end of the study,
+    if the rules set one and it comes first); it is NULL without a birth date,
+    and may be zero or negative. ``carried`` decides which codes are kept, and
+    so which rows the final ``distinct`` merges.
     """
     carried = CARRIED_CODES if carried is None else carried
     dob = parse_ymd("DOB")
@@ -46,11 +47,15 @@ def spells_from_snapshot(snapshot: DataFrame, carried: list[str] | None = None,
             "age_at_reentry": F.col("FY_reentry") - F.col("YOB"),
         }
     )
+    followed = F.lit(rules.censor_age) - F.col("age_at_adopt")
+    if rules.study_end is not None:
+        until_end = F.lit(rules.study_end) - F.col("FY_adopt")
+        followed = F.when(until_end < followed, until_end).otherwise(followed)
     step3 = step2.withColumns(
         {
-            "year_since_adopt": F.when(
-                F.col("age_at_reentry").isNull(), F.lit(rules.censor_age) - F.col("age_at_adopt")
-            ).otherwise(F.col("age_at_reentry") - F.col("age_at_adopt")),
+            "year_since_adopt": F.when(F.col("age_at_reentry").isNull(), followed).otherwise(
+                F.col("age_at_reentry") - F.col("age_at_adopt")
+            ),
             "SEX": sex_label("SEX"),
             "race": race_group("RaceEthn"),
             "age_group": age_group("age_at_adopt"),

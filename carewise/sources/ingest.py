@@ -20,24 +20,51 @@ MISSING_FY = "missing FY"
 QUARANTINE_SCHEMA = T.StructType([*CARE_RECORDS_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
+# What a column reads as in the rows of a file that lacks it, as SQL text; no record holds these values.
+_ABSENT = {
+    T.IntegerType(): "-2147483648",
+    T.StringType(): "'<column absent from its file>'",
+    T.TimestampType(): "TIMESTAMP '0001-01-01 00:00:00Z'",
+}
+
+
 def check_schema(spark: SparkSession, path: str, schema: T.StructType = CARE_RECORDS_SCHEMA) -> None:
-    """Fail unless the stored files have exactly the declared column names and types.
+    """Fail if any stored file has a column that is not declared, or one of another type.
 
-    Only the Parquet footers are read. Without this check a missing column
-    would silently read as NULL.
+    Spark reads the footers of all files in parallel and merges them. Columns
+    that only some files lack do not show in the merged schema;
+    ``present_columns`` finds those while the rows are read.
     """
-    stored = spark.read.parquet(path).schema
-    want = [(f.name, f.dataType) for f in schema.fields]
-    have = [(f.name, f.dataType) for f in stored.fields]
-    if want != have:
-        missing = [n for n, _ in want if n not in dict(have)]
-        extra = [n for n, _ in have if n not in dict(want)]
-        changed = [n for n, t in want if n in dict(have) and dict(have)[n] != t]
+    stored = {f.name: f.dataType for f in spark.read.option("mergeSchema", "true").parquet(path).schema.fields}
+    want = {f.name: f.dataType for f in schema.fields}
+    if want != stored:
+        missing = [n for n in want if n not in stored]
+        extra = [n for n in stored if n not in want]
+        changed = [n for n, t in want.items() if n in stored and stored[n] != t]
         raise ValueError(
             f"{path} does not match the record schema: missing {missing}, unexpected {extra}, retyped {changed}"
         )
 
 
+def _marked(schema: T.StructType) -> T.StructType:
+    """``schema`` with a default for files that lack a column, so that it does not read as NULL."""
+    return T.StructType(
+        [T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": _ABSENT[f.dataType]}) for f in schema.fields]
+    )
+
+
+def present_columns(records: DataFrame) -> DataFrame:
+    """``records``, read with marked columns, failing at the first row whose file lacks one of them."""
+    return records.select(
+        *[
+            F.when(F.col(f.name) == F.expr(_ABSENT[f.dataType]), F.raise_error(F.lit(f"a file lacks column {f.name}")))
+            .otherwise(F.col(f.name))
+            .alias(f.name)
+            for f in records.schema.fields
+        ]
+    )
+
+
 def split_by_period(records: DataFrame, period: str = "FY") -> tuple[DataFrame, DataFrame]:
     """(panel rows, quarantined rows with a reason)."""
     panel = records.filter(F.col(period).isNotNull())
@@ -49,10 +76,11 @@ def ingest_extracts(spark: SparkSession, source: str, target: str) -> tuple[str,
     """Read extracts with the declared schema and write ``<target>/panel`` (by FY) and ``<target>/quarantine``.
 
     Returns the two paths. Both writes fail if the folder already exists, so a
-    run never mixes with an earlier one.
+    run never mixes with an earlier one. A file that lacks a declared column,
+    or has another one, fails the job.
     """
     check_schema(spark, source)
-    records = spark.read.schema(CARE_RECORDS_SCHEMA).parquet(source)
+    records = present_columns(spark.read.schema(_marked(CARE_RECORDS_SCHEMA)).parquet(source))
     panel, quarantine = split_by_period(records)
     panel_path, quarantine_path = f"{target}/panel", f"{target}/quarantine"
     panel.write.mode("errorifexists").partitionBy("FY").parquet(panel_path)
@@ -77,14 +105,15 @@ def ingest_incremental(spark: SparkSession, landing: str, target: str, max_files
     log in each checkpoint records which files were taken in which batch, and
     the sink's metadata log records which output files each batch committed,
     so a run stopped at any point resumes without losing or repeating a row,
-    and a file already processed is skipped.
+    and a file already processed is skipped. A file that lacks a declared column
+    or has one of another type stops the run; undeclared columns are not read.
     """
     stream = (
-        spark.readStream.schema(CARE_RECORDS_SCHEMA)
+        spark.readStream.schema(_marked(CARE_RECORDS_SCHEMA))
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing)
     )
-    panel, quarantine = split_by_period(stream)
+    panel, quarantine = split_by_period(present_columns(stream))
     queries = [
         panel.writeStream.format("parquet")
         .option("checkpointLocation", f"{target}/_checkpoints/panel")

@@ -1,8 +1,8 @@
 """The care-record schema and readers.
 
 Records arrive as one row per child (``StFCID``) and fiscal year (``FY``).
-Reading always uses the declared schema, so a file whose columns or types do
-not fit fails the job instead of being coerced.
+Reading always uses the declared schema. A column of another type fails the
+job; one that a file lacks reads as NULL here, so the ingest jobs check for it.
 """
 
 from __future__ import annotations

@@ -11,11 +11,12 @@ sending. The pattern table is small by construction and is coalesced to one
 task per ``PATTERNS_PER_TASK`` patterns, so the driver receives at most
 tasks x times partial vectors and adds them. The driver forms the risk sets
 by a reverse running sum over the distinct times and applies Efron's (or
-Breslow's) handling of tied events.
+Breslow's) handling of tied events in closed form, so its work depends on the
+number of distinct times and not on the number of events.
 
 Convergence follows the usual rule: start at zero, halve a step that lowers
 the log partial likelihood, and stop when its relative change is at most
-1e-9 or after 20 steps.
+1e-9, or when no step raises it.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ from carewise.survival.design import DesignSpec
 
 # Covariate patterns per task in a Newton step; each task returns one partial sum per time.
 PATTERNS_PER_TASK = 200_000
-# Events at one time are processed in chunks of this size.
-TIE_CHUNK = 1_000_000
+# Terms of a sum over tied events that are added one by one; a series gives the rest to about 12 digits.
+TIE_HEAD = 16
 
 
 @dataclass
@@ -98,22 +99,67 @@ class CoxFit:
 
     def baseline_hazard_steps(self) -> tuple[np.ndarray, np.ndarray]:
         """(event times, hazard increments) of the baseline at centred covariates, by the fit's tie method."""
-        s0, _, _ = self.sums.risk_sets()
         keep = self.sums.d > 0
-        steps = []
-        for a0, dd, e0 in zip(s0[keep], self.sums.d[keep], self.sums.d0[keep]):
-            total = 0.0
-            for f in tie_fractions(int(round(dd)), self.ties):
-                total += float(np.sum(1.0 / (a0 - f * e0)))
-            steps.append(total)
-        return self.sums.time[keep], np.array(steps)
+        return self.sums.time[keep], tie_sums(self.sums, self.ties).inv
 
 
-def tie_fractions(d: int, ties: str):
-    """Chunks of l/d for l = 0..d-1 (Efron), or zeros (Breslow)."""
-    for start in range(0, d, TIE_CHUNK):
-        idx = np.arange(start, min(d, start + TIE_CHUNK), dtype=np.float64)
-        yield idx / d if ties == "efron" else np.zeros_like(idx)
+@dataclass
+class TieSums:
+    """Sums over the tied events of each event time, with ``a`` the risk that remains and ``f`` the tie fraction."""
+
+    ln_a: np.ndarray
+    inv: np.ndarray  # 1 / a
+    f_inv: np.ndarray  # f / a
+    inv2: np.ndarray  # 1 / a^2
+    f_inv2: np.ndarray  # f / a^2
+    ff_inv2: np.ndarray  # f^2 / a^2
+
+
+def tie_sums(sums: TimeSums, ties: str) -> TieSums:
+    """Efron: ``a = s0 - f d0`` for ``f = 0, 1/d, ..., (d-1)/d``. Breslow: ``a = s0`` for all ``d`` events.
+
+    In units of ``d0 / d``, Efron's ``a`` run from ``z = s0 d / d0`` down in
+    steps of one, so the sums of their logarithms and inverse powers follow from
+    the Euler-Maclaurin formula, once the smallest ones are added singly.
+    """
+    keep = sums.d > 0
+    s0, d = sums.risk_sets()[0][keep], np.round(sums.d[keep])
+    if ties != "efron":
+        none = np.zeros(len(d))
+        return TieSums(d * np.log(s0), d / s0, none, d / s0**2, none, none)
+    unit = np.clip(sums.d0[keep], s0 * 1e-100, s0) / d
+    z = s0 / unit
+    lowest = np.maximum(z - d + 1.0, 1.0)
+    logs, inverse, squares = np.zeros(len(d)), np.zeros(len(d)), np.zeros(len(d))
+    for i in range(TIE_HEAD):
+        x, here = lowest + i, i < d
+        logs += np.where(here, np.log(x), 0.0)
+        inverse += np.where(here, 1.0 / x, 0.0)
+        squares += np.where(here, 1.0 / x**2, 0.0)
+    more = d > TIE_HEAD
+    a, length = lowest[more] + TIE_HEAD, d[more] - TIE_HEAD - 1.0
+    b = a + length
+    grown = np.log1p(length / a)
+
+    def ends(power, first, third, fifth):
+        """Correction from the odd derivatives, each its factor over a power of x."""
+        return (
+            first * (b**-power - a**-power) / 12.0
+            - third * (b ** -(power + 2) - a ** -(power + 2)) / 720.0
+            + fifth * (b ** -(power + 4) - a ** -(power + 4)) / 30240.0
+        )
+
+    logs[more] += length * (np.log(a) - 1.0) + b * grown + (np.log(a) + np.log(b)) / 2.0 + ends(1.0, 1.0, 2.0, 24.0)
+    inverse[more] += grown + (1.0 / a + 1.0 / b) / 2.0 + ends(2.0, -1.0, -6.0, -120.0)
+    squares[more] += length / (a * b) + (a**-2.0 + b**-2.0) / 2.0 + ends(3.0, -2.0, -24.0, -720.0)
+    return TieSums(
+        ln_a=logs + d * np.log(unit),
+        inv=inverse / unit,
+        f_inv=(z * inverse - d) / (d * unit),
+        inv2=squares / unit**2,
+        f_inv2=(z * squares - inverse) / (d * unit**2),
+        ff_inv2=(z * z * squares - 2.0 * z * inverse + d) / (d * unit) ** 2,
+    )
 
 
 def collapse(rows: DataFrame, covariates: list[str], time: str, event: str) -> DataFrame:
@@ -236,25 +282,15 @@ def event_time_terms(sums: TimeSums, ties: str = "efron"):
     The model's totals are the sums of these terms; tests that weight event
     times differently (such as the proportional-hazards check) use them one by one.
     """
-    p = sums.s1.shape[1]
-    s0, s1, s2 = sums.risk_sets()
-    for k in np.nonzero(sums.d > 0)[0]:
-        d = int(round(sums.d[k]))
-        ln_a = inv = f_inv = inv2 = f_inv2 = ff_inv2 = 0.0
-        for f in tie_fractions(d, ties):
-            a = s0[k] - f * sums.d0[k]
-            ln_a += float(np.sum(np.log(a)))
-            inv += float(np.sum(1.0 / a))
-            f_inv += float(np.sum(f / a))
-            inv2 += float(np.sum(1.0 / a**2))
-            f_inv2 += float(np.sum(f / a**2))
-            ff_inv2 += float(np.sum(f * f / a**2))
+    _, s1, s2 = sums.risk_sets()
+    tied = tie_sums(sums, ties)
+    for i, k in enumerate(np.nonzero(sums.d > 0)[0]):
         S1, D1 = s1[k], sums.d1[k]
-        score = sums.dx[k] - (S1 * inv - D1 * f_inv)
-        info = s2[k] * inv - sums.d2[k] * f_inv
-        info = info - (np.outer(S1, S1) * inv2 - (np.outer(S1, D1) + np.outer(D1, S1)) * f_inv2
-                       + np.outer(D1, D1) * ff_inv2)
-        yield k, sums.deta[k] - ln_a, score.reshape(p), info.reshape(p, p)
+        score = sums.dx[k] - (S1 * tied.inv[i] - D1 * tied.f_inv[i])
+        info = s2[k] * tied.inv[i] - sums.d2[k] * tied.f_inv[i]
+        info = info - (np.outer(S1, S1) * tied.inv2[i] - (np.outer(S1, D1) + np.outer(D1, S1)) * tied.f_inv2[i]
+                       + np.outer(D1, D1) * tied.ff_inv2[i])
+        yield k, sums.deta[k] - tied.ln_a[i], score, info
 
 
 def likelihood(sums: TimeSums, ties: str = "efron") -> tuple[float, np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewise.survival.cox import CoxFit, event_time_terms, solve_information, tie_fractions
+from carewise.survival.cox import CoxFit, event_time_terms, solve_information, tie_sums
 from carewise.survival.stats import chi2_upper_tail
 
 TRANSFORMS = ("km", "rank", "identity", "log")
@@ -115,16 +115,11 @@ def event_time_means(fit: CoxFit) -> list[tuple[float, np.ndarray]]:
     events sum to the score (zero at the fitted coefficients).
     """
     sums = fit.sums
-    s0, s1, _ = sums.risk_sets()
-    out = []
-    for k in np.nonzero(sums.d > 0)[0]:
-        d = int(round(sums.d[k]))
-        total = np.zeros(len(fit.beta))
-        for f in tie_fractions(d, fit.ties):
-            a = s0[k] - f * sums.d0[k]
-            total += ((s1[k][None, :] - f[:, None] * sums.d1[k][None, :]) / a[:, None]).sum(axis=0)
-        out.append((float(sums.time[k]), total / d + fit.means))
-    return out
+    keep = sums.d > 0
+    s1, d = sums.risk_sets()[1][keep], np.round(sums.d[keep])
+    tied = tie_sums(sums, fit.ties)
+    means = (s1 * tied.inv[:, None] - sums.d1[keep] * tied.f_inv[:, None]) / d[:, None] + fit.means
+    return list(zip(sums.time[keep].tolist(), means, strict=True))
 
 
 def schoenfeld_residuals(spark: SparkSession, fit: CoxFit, transform: str = "km") -> DataFrame:

@@ -1,7 +1,9 @@
 from pyspark.sql import functions as F
 
 from carewise.operators import cohorts, history, prevalence, spells
-from panels import edge_panel
+from carewise.operators.rules import StudyRules
+from carewise.sources.panel import CARE_RECORDS_SCHEMA
+from panels import EDGE_ROWS, edge_panel, record
 
 
 def ids(df):
@@ -98,3 +100,24 @@ def test_care_stays_split_on_gaps(spark):
     assert stays[("KS07", 1)]["n_years"] == 3
     assert stays[("KS07", 1)]["adopted_exit"] == 1
     assert stays[("TX06", 1)]["gap_before"] is None
+
+
+def durations(panel, rules):
+    table = spells.reentry_spells(panel, cohorts.child_summary(panel, rules), rules)
+    return {r["StFCID"]: (r["FY_reentry"], r["year_since_adopt"]) for r in table.collect()}
+
+
+def test_study_end_stops_following_children_who_stay(spark):
+    got = durations(edge_panel(spark), StudyRules(study_end=2020))
+    assert got["TX05"] == (None, 11)  # adopted in 2009, 18 only in 2025
+    assert got["KS08"] == (None, 7)  # 18 before the study ends
+    assert got["AZ11"] == (None, None)  # no birth date
+    assert got["TX06"] == (2015, 7)
+
+
+def test_first_return_ends_the_spell_if_chosen(spark):
+    earlier = ("TX06", 2012, 1, 0, 1, "open", "2003-06-15", 1, 2, 1)
+    panel = spark.createDataFrame([record(*r) for r in [*EDGE_ROWS, earlier]], CARE_RECORDS_SCHEMA)
+    latest, first = durations(panel, StudyRules()), durations(panel, StudyRules(first_return=True))
+    assert latest["TX06"] == (2015, 7) and first["TX06"] == (2011, 3)
+    assert {k: v for k, v in latest.items() if k != "TX06"} == {k: v for k, v in first.items() if k != "TX06"}

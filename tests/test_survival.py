@@ -204,3 +204,26 @@ def test_steps_go_on_until_the_likelihood_settles(spark):
     assert fit.beta[0] == pytest.approx(rest.beta[0], abs=1e-5)
     upper = report.coefficient_rows(fit)[-1][8]
     assert upper == (math.inf if fit.beta[1] + report.Z_95 * fit.se[1] > 709.8 else pytest.approx(upper)) and upper > 1e6
+
+
+@pytest.mark.parametrize("share", [1.0, 0.3, 1e-9])
+@pytest.mark.parametrize("d", [1, 2, 16, 17, 18, 40, 5000])
+def test_tie_sums_equal_the_sums_over_each_event(share, d):
+    """``share`` of the risk set's sum belongs to the ``d`` rows that fail."""
+    s0, d0 = 7.5, 7.5 * share
+    zero = np.zeros((1, 0))
+    sums = cox.TimeSums(
+        time=np.array([1.0]), n_all=np.array([d + 1.0]), d=np.array([float(d)]), s0=np.array([s0]), s1=zero,
+        s2=zero[:, :, None], d0=np.array([d0]), d1=zero, d2=zero[:, :, None], dx=zero, deta=np.zeros(1),
+    )
+    tied = cox.tie_sums(sums, "efron")
+    f = np.arange(d) / d
+    a = s0 - f * d0
+    assert tied.ln_a[0] == pytest.approx(np.log(a).sum(), rel=1e-10)
+    assert tied.inv[0] == pytest.approx((1 / a).sum(), rel=1e-10)
+    assert tied.inv2[0] == pytest.approx((1 / a**2).sum(), rel=1e-10)
+    # The others are subtracted from multiples of the sums above, so their errors count relative to those.
+    inv, inv2 = (s0 / a).sum(), (s0**2 / a**2).sum()
+    assert tied.f_inv[0] * d0 == pytest.approx((f / a).sum() * d0, abs=1e-10 * inv)
+    assert tied.f_inv2[0] * d0 * s0 == pytest.approx((f / a**2).sum() * d0 * s0, abs=1e-10 * inv2)
+    assert tied.ff_inv2[0] * d0**2 == pytest.approx((f**2 / a**2).sum() * d0**2, abs=1e-10 * inv2)

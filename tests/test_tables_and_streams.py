@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from carewise.operators import quality
 from carewise.plans import catalog
 from carewise.sources import ingest, tables
 from carewise.sources.panel import CARE_RECORDS_SCHEMA
@@ -141,6 +142,35 @@ def test_ingest_rejects_a_file_that_does_not_fit(spark, tmp_path):
         ingest.ingest_extracts(spark, source, str(tmp_path / "out"))
 
 
+@pytest.mark.parametrize("column", ["FY", "TPRDate", "received_at"])
+@pytest.mark.parametrize("complete_first", [True, False])
+def test_ingest_fails_if_one_file_lacks_a_column(spark, tmp_path, column, complete_first):
+    data, source = arrivals(spark).coalesce(1), str(tmp_path / "src")
+    files = [data, data.drop(column)]
+    for rows in files if complete_first else reversed(files):
+        rows.write.mode("append").parquet(source)
+    with pytest.raises(Exception, match=f"lacks column {column}"):
+        ingest.ingest_extracts(spark, source, str(tmp_path / "out"))
+    with pytest.raises(Exception, match=f"lacks column {column}"):
+        ingest.ingest_incremental(spark, source, str(tmp_path / "panel"))
+
+
+def test_ingest_rejects_a_column_that_one_file_adds(spark, tmp_path):
+    data, source = arrivals(spark).coalesce(1), str(tmp_path / "src")
+    data.write.parquet(source)
+    data.withColumn("more", F.lit(1)).write.mode("append").parquet(source)
+    with pytest.raises(ValueError, match="more"):
+        ingest.ingest_extracts(spark, source, str(tmp_path / "out"))
+
+
+def test_table_summary_counts_nulls_and_empty_texts(spark):
+    df = spark.createDataFrame([(1, ""), (None, "a"), (3, None), (None, "")], "n int, s string")
+    assert [tuple(r) for r in quality.table_summary(df).orderBy("position").collect()] == [
+        (1, "n", "int", 4, 2, 0),
+        (2, "s", "string", 4, 1, 2),
+    ]
+
+
 def test_incremental_ingest_resumes_without_repeats(spark, tmp_path):
     data = arrivals(spark)
     landing, target = tmp_path / "landing", str(tmp_path / "panel")
