@@ -413,8 +413,8 @@ def cox_model_breslow_ties(spark: SparkSession, folder: str) -> DataFrame:
 
 def cox_forest_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every covariate level with count, hazard ratio, limits, p and the model AIC."""
-    rows, fit = _fit(spark, folder)
-    return report.forest_data(spark, rows, fit)
+    _, fit = _fit(spark, folder)
+    return report.forest_data(spark, fit)
 
 
 def risk_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,8 +424,9 @@ def risk_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Numeric model matrix of the model rows."""
+    """Numeric model matrix of the model rows, which are saved once for both their levels and the matrix."""
     rows = reentry_model.complete_rows(study_spells(spark, folder))
+    rows = materialize(rows.select("StFCID", *reentry_model.VARIABLES))
     spec = design.design_spec(rows, reentry_model.NUMERIC, reentry_model.CATEGORICAL)
     return design.design_matrix(rows, spec, ["StFCID"], reentry_model.TIME, reentry_model.EVENT)
 
@@ -439,13 +440,13 @@ def reentry_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 def adjusted_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Adjusted survival and cumulative hazard per profile, default estimator."""
     _, fit = _fit(spark, folder)
-    return curves.adjusted_curves(fit, _profiles(spark, folder), "default")
+    return reentry_model.in_whole_years(curves.adjusted_curves(fit, _profiles(spark, folder), "default"))
 
 
 def adjusted_curves_product_limit(spark: SparkSession, folder: str) -> DataFrame:
     """Adjusted survival per profile, product-limit estimator."""
     _, fit = _fit(spark, folder)
-    return curves.adjusted_curves(fit, _profiles(spark, folder), "product_limit")
+    return reentry_model.in_whole_years(curves.adjusted_curves(fit, _profiles(spark, folder), "product_limit"))
 
 
 def curves_at_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -463,7 +464,7 @@ def curve_relative_risk(spark: SparkSession, folder: str, scenario: str = "diagn
 def cumhaz_plot_data(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled cumulative-hazard steps of each scenario's profiles, years 0 to 8."""
     _, fit = _fit(spark, folder)
-    return curves.cumhaz_plot_data(fit, _profiles(spark, folder))
+    return reentry_model.in_whole_years(curves.cumhaz_plot_data(fit, _profiles(spark, folder)))
 
 
 # Written tables and streams. Each run writes under a fresh folder in the

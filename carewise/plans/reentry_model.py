@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carewise.operators.spells import model_rows
 from carewise.session import materialize
@@ -21,6 +22,11 @@ def complete_rows(spells: DataFrame) -> DataFrame:
     return model_rows(spells, VARIABLES)
 
 
+def in_whole_years(curve: DataFrame) -> DataFrame:
+    """``curve`` with ``time`` as an integer: the model's durations are differences of years."""
+    return curve.withColumn("time", F.col("time").cast("int"))
+
+
 def reentry_patterns(spells: DataFrame) -> tuple[DataFrame, DataFrame, DesignSpec]:
     """Model rows, their saved table of distinct covariate patterns, and the model's terms.
 

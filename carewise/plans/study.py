@@ -53,12 +53,12 @@ def study_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame]
         "cox_ph_assumption_test": diagnostics.proportional_hazards_test(spark, fit),
         "cox_schoenfeld_residuals": diagnostics.schoenfeld_residuals(spark, fit),
         "cox_concordance": concordance.concordance(fit),
-        "cox_forest_data": report.forest_data(spark, rows, fit),
+        "cox_forest_data": report.forest_data(spark, fit),
         "risk_table": report.risk_table(rows, reentry_model.TIME, reentry_model.EVENT),
-        "adjusted_curves": curves.adjusted_curves(fit, profiles, "default"),
-        "adjusted_curves_product_limit": curves.adjusted_curves(fit, profiles, "product_limit"),
+        "adjusted_curves": reentry_model.in_whole_years(curves.adjusted_curves(fit, profiles, "default")),
+        "adjusted_curves_product_limit": reentry_model.in_whole_years(curves.adjusted_curves(fit, profiles, "product_limit")),
         "curves_at_times": at_times.drop("scenario", "profile_no"),
-        "cumhaz_plot_data": curves.cumhaz_plot_data(fit, profiles),
+        "cumhaz_plot_data": reentry_model.in_whole_years(curves.cumhaz_plot_data(fit, profiles)),
     }
     for scenario in sorted(scenarios):
         out[f"curve_relative_risk_{scenario}"] = curves.relative_risk(at_times, scenario)

@@ -122,35 +122,13 @@ def profile_scores(fit: CoxFit, profiles: DataFrame, keep: list[str]) -> DataFra
     return profiles.select(*keep, rho.alias("rho"))
 
 
-def _literal_steps(steps: pd.DataFrame) -> Column:
-    def num(v):
-        return F.lit(None).cast("double") if v is None or not np.isfinite(v) else F.lit(float(v))
-
-    return F.array(
-        *[
-            F.struct(
-                F.lit(int(round(r.time))).alias("time"),
-                F.lit(int(r.n_risk)).cast("long").alias("n_risk"),
-                F.lit(int(r.n_event)).cast("long").alias("n_event"),
-                num(r.base_cumhaz).alias("base_cumhaz"),
-                num(r.base_log_surv).alias("base_log_surv"),
-            )
-            for r in steps.itertuples()
-        ]
-    )
-
-
 def _apply_profiles(scored: DataFrame, steps: pd.DataFrame, keep: list[str]) -> DataFrame:
-    if steps.empty:
-        schema = scored.select(*keep).schema
-        return scored.sparkSession.createDataFrame([], schema.add("time", "int").add("n_risk", "long")
-                                                    .add("n_event", "long").add("cumhaz", "double")
-                                                    .add("surv", "double"))
-    exploded = scored.select(*keep, "rho", F.inline(_literal_steps(steps)))
-    surv = F.when(F.col("base_log_surv").isNull(), F.lit(0.0)).otherwise(
-        F.exp(F.col("rho") * F.col("base_log_surv"))
-    )
-    return exploded.select(
+    """Every profile with every step; the steps travel as one array per column, whatever their number."""
+    table = F.arrays_zip(*[F.lit(steps[c].to_numpy()).alias(c) for c in steps.columns])
+    rows = scored.select(*keep, "rho", F.inline(table))
+    gone = F.col("base_log_surv") == F.lit(-math.inf)
+    surv = F.when(gone, F.lit(0.0)).otherwise(F.exp(F.col("rho") * F.col("base_log_surv")))
+    return rows.select(
         *keep, "time", "n_risk", "n_event", (F.col("rho") * F.col("base_cumhaz")).alias("cumhaz"), surv.alias("surv")
     )
 
@@ -187,7 +165,8 @@ def steps_at_times(fit: CoxFit, estimator: str, grid: list[int]) -> pd.DataFrame
             cumhaz, log_surv = float(upto["base_cumhaz"].iloc[-1]), float(upto["base_log_surv"].iloc[-1])
         rows.append((t, n_risk, n_event, cumhaz, log_surv))
         prev = t
-    return pd.DataFrame(rows, columns=["time", "n_risk", "n_event", "base_cumhaz", "base_log_surv"])
+    table = pd.DataFrame(rows, columns=["time", "n_risk", "n_event", "base_cumhaz", "base_log_surv"])
+    return table.astype({"time": int, "n_risk": int, "n_event": int, "base_cumhaz": float, "base_log_surv": float})
 
 
 def curves_at_times(fit: CoxFit, profiles: DataFrame, grid: list[int] | None = None,
@@ -201,7 +180,7 @@ def curves_at_times(fit: CoxFit, profiles: DataFrame, grid: list[int] | None = N
         chosen = scored.filter(F.col(estimator_column) == estimator)
         parts.append(_apply_profiles(chosen, steps_at_times(fit, estimator, grid), keep))
     out = parts[0].unionByName(parts[1])
-    return out.select(*keep, "time", "n_risk", "n_event", "surv", "cumhaz")
+    return out.select(*keep, F.col("time").cast("int").alias("time"), "n_risk", "n_event", "surv", "cumhaz")
 
 
 def relative_risk(at_times: DataFrame, scenario: str = "diagnosis") -> DataFrame:

@@ -130,20 +130,22 @@ def risk_scores(rows: DataFrame, fit: CoxFit, keep: list[str]) -> DataFrame:
     return rows.select(*keep, lp.alias("lp")).withColumn("relative_risk", F.exp("lp"))
 
 
-def forest_data(spark: SparkSession, rows: DataFrame, fit: CoxFit) -> DataFrame:
-    """Every covariate level (baselines included) with its row count, hazard ratio, limits and p, plus AIC."""
+def forest_data(spark: SparkSession, fit: CoxFit) -> DataFrame:
+    """Every covariate level (baselines included) with its row count, hazard ratio, limits and p, plus AIC.
+
+    Rows are counted from the fit's saved covariate patterns.
+    """
     spec = fit.spec
     aic = -2.0 * fit.loglik + 2.0 * len(fit.beta)
     coef = {r[0]: r for r in coefficient_rows(fit)}
     pairs = F.array(
         *[F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("level")) for c in spec.categorical]
     )
-    counts = rows.select(F.inline(pairs)).groupBy("variable", "level").agg(F.count("*").alias("n"))
-    total = rows.agg(F.count("*").alias("n")).first()["n"]
+    counts = fit.collapsed.select("w", F.inline(pairs)).groupBy("variable", "level").agg(F.sum("w").alias("n"))
     info_rows = []
     for column in spec.numeric:
         r = coef[column]
-        info_rows.append((column, None, int(total), r[2], r[7], r[8], r[5]))
+        info_rows.append((column, None, fit.n, r[2], r[7], r[8], r[5]))
     for column in spec.categorical:
         for i, level in enumerate(spec.levels[column]):
             if i == 0:
