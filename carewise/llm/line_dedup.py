@@ -1,8 +1,10 @@
 """Remove passages that an earlier document already holds, by hashing units of lines.
 
-Lines are the units; longer ones are divided further after words that a hash
-picks, so the parts depend on the words alone and a passage is recognised
-wherever it begins within a line. Units are compared without case, punctuation
+Lines are the units; longer ones are divided further before pairs of words whose
+hash is the least among their neighbours, so the parts depend on nearby words alone and
+a passage is recognised wherever it begins within a line. Such parts have more
+than ``NEIGHBOURS`` words, too many to recur by chance, unless the text itself
+repeats within fewer. Units are compared without case, punctuation
 and white space. Globally, the document with the smallest id keeps a unit; all
 later occurrences are repeats, and runs of them that are long enough are
 reported with their offsets in the original text.
@@ -25,7 +27,25 @@ from carewise.llm.common import merged, written
 from carewise.llm.decontamination import _FOLD
 
 MIN_CHARS = 100
-CUT_EVERY = 8  # words, on average
+NEIGHBOURS = 3  # words on each side; a part of a line has about twice as many
+
+
+def _cuts(hashes: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Whether a part begins at each word: no word of its line within ``NEIGHBOURS`` has a lower hash.
+
+    Words near the ends of a line begin no part.
+    """
+    n = len(hashes)
+    least = np.zeros(n, bool)
+    inner = slice(NEIGHBOURS, n - NEIGHBOURS)
+    here = hashes[inner]
+    if not len(here):
+        return least
+    least[inner] = line[: n - 2 * NEIGHBOURS] == line[2 * NEIGHBOURS :]
+    for step in range(1, NEIGHBOURS + 1):
+        least[inner] &= here <= hashes[NEIGHBOURS - step : n - NEIGHBOURS - step]
+        least[inner] &= here <= hashes[NEIGHBOURS + step : n - NEIGHBOURS + step]
+    return least
 
 
 def line_units(text: str | None) -> Iterator[tuple[int, int, int]]:
@@ -44,9 +64,12 @@ def line_units(text: str | None) -> Iterator[tuple[int, int, int]]:
     starts = np.flatnonzero(spaces[:-1] & ~spaces[1:])
     ends = np.flatnonzero(~spaces[:-1] & spaces[1:])
     line = np.searchsorted(np.flatnonzero(data == 0x0A), starts)
-    picked = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % CUT_EVERY == 0
+    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
     new_line = np.diff(line, append=-1) != 0
-    last = np.flatnonzero(picked | new_line)
+    following = np.where(new_line, np.uint64(0), np.roll(hashes, -1))
+    # An odd factor spreads the sum over the upper bits, wrapping at 64.
+    cuts = _cuts((hashes * np.uint64(3) + following) * np.uint64(0x9E3779B97F4A7C15), line)
+    last = np.flatnonzero(np.append(cuts[1:], False) | new_line)
     first = np.concatenate(([0], last[:-1] + 1))
     # Positions in characters: bytes that continue a character don't count.
     chars = np.concatenate(([0], np.cumsum(data & 0xC0 != 0x80)))

@@ -29,6 +29,28 @@ def test_shared_passages_are_found_wherever_they_begin(spark):
     assert [tuple(s) for s in left[5].removed] == [(found[5].start, found[5].end)]
 
 
+def test_every_passage_of_just_over_fifty_words_is_found(spark):
+    rng = random.Random(11)
+    common = prose(rng, 60).split()  # a small vocabulary, so that short word sequences recur by chance
+
+    def text(n):
+        return " ".join(rng.choices(common, k=n))
+
+    passages = [text(51) for _ in range(60)]
+    first = [f"{text(40)} {p} {text(40)}" for p in passages]
+    later = [f"{text(rng.randrange(60))} {p} {text(rng.randrange(60))}" for p in passages]
+    clean = [text(150) for _ in range(60)]
+    rows = repeated_passages(documents(spark, first + later + clean)).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in rows} == {(60 + i, i) for i in range(60)}
+    covered = [(first + later)[r.doc_id][r.start : r.end] for r in rows]
+    assert sum(map(len, covered)) > 0.7 * sum(map(len, passages))
+
+
+def test_texts_of_one_repeated_word(spark):
+    rows = repeated_passages(documents(spark, ["again " * 80, "a few words first " + "again " * 70])).collect()
+    assert {r.doc_id for r in rows} == {0, 1}
+
+
 def test_case_and_punctuation_do_not_matter(spark):
     text = prose(random.Random(10), 60)
     rows = repeated_passages(documents(spark, [text, text.upper().replace(" ", ", "), f"{text}\n{text}"])).collect()
@@ -37,6 +59,8 @@ def test_case_and_punctuation_do_not_matter(spark):
 
 def test_odd_rows(spark):
     docs = odd_documents(spark).selectExpr("*", "1 AS digest", "2 AS start")
-    assert repeated_passages(docs).collect() == []
+    # The very long text is three words over and over, so all but its beginning repeats within it.
+    (row,) = repeated_passages(docs).collect()
+    assert (row.doc_id, row.first_doc_id) == (5, 5) and row.start < 60 and row.end > 359_900
     assert remove_repeated_passages(docs).count() == 8
     assert repeated_passages(docs.limit(0)).collect() == remove_repeated_passages(docs.limit(0)).collect() == []
