@@ -12,7 +12,9 @@ without one) meet under that time's key, and pairs at different times meet at
 the highest bit where the ranks of their distinct times differ, the earlier
 event on the 0 side and the later row on the 1 side of that node. A group
 therefore has at most one row per bit of the time ranks plus one, so the work
-grows with groups times log2(distinct times), never with pairs. The standard
+grows with groups times log2(distinct times), never with pairs. Some keys hold
+nearly all scores, so the running sums are formed within ranges of scores and
+continue from the totals of the lower ranges. The standard
 error uses per-row influence: for each row the sum over its pairs of (s - c),
 divided by the number of pairs, squared and summed over rows.
 """
@@ -21,11 +23,22 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carewise.survival.cox import CoxFit
 
+# Distinct (time, event, score) groups per range of scores, about; a range of one key is summed by one task.
+GROUPS_PER_RANGE = 100_000
+
+
+def _score_ranges(groups: DataFrame) -> Bucketizer:
+    """Adds ``range``, the number of the score's range: at least two ranges, of about equal numbers of groups."""
+    n = math.ceil(groups.count() / GROUPS_PER_RANGE) + 1
+    inner = groups.approxQuantile("score", [i / n for i in range(1, n)], 0.25 / n)
+    return Bucketizer(splits=[-math.inf, *sorted(set(inner)), math.inf], inputCol="score", outputCol="range")
+
 
 def _levels(n_times: int) -> int:
     """Bits needed for the ranks of ``n_times`` distinct times."""
@@ -67,21 +80,35 @@ def concordance(fit: CoxFit) -> DataFrame:
     partners = ranked.filter(F.col("event") == 0).select(same_time.alias("T"), *keep).unionByName(
         by_level.filter(side == 1).select(node.alias("T"), *keep)
     )
-    by_time = (
+    by_time = _score_ranges(groups).transform(
         events.select("T", "score", F.col("n").alias("ev_n"), F.lit(0.0).alias("pa_n"))
         .unionByName(partners.select("T", "score", F.lit(0.0).alias("ev_n"), F.col("n").alias("pa_n")))
         .groupBy("T", "score")
         .agg(F.sum("ev_n").alias("ev_n"), F.sum("pa_n").alias("pa_n"))
     )
-    ordered = Window.partitionBy("T").orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Events and partners up to the end of each range, and in the whole key: one row per key and range.
     whole = Window.partitionBy("T")
-    table = by_time.select(
+    upto = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = (
+        by_time.groupBy("T", "range")
+        .agg(F.sum("ev_n").alias("ev"), F.sum("pa_n").alias("pa"))
+        .select(
+            "T", "range",
+            (F.sum("ev").over(upto) - F.col("ev")).alias("ev_below"),
+            (F.sum("pa").over(upto) - F.col("pa")).alias("pa_below"),
+            F.sum("ev").over(whole).alias("ev_all"),
+            F.sum("pa").over(whole).alias("pa_all"),
+        )
+    )
+    ordered = Window.partitionBy("T", "range").orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ev_upto = F.col("ev_below") + F.sum("ev_n").over(ordered)
+    pa_upto = F.col("pa_below") + F.sum("pa_n").over(ordered)
+    table = by_time.join(ranges, ["T", "range"]).select(
         "T", "score", "ev_n", "pa_n",
-        (F.sum("pa_n").over(ordered) - F.col("pa_n")).alias("pa_lt"),
-        (F.sum("pa_n").over(whole) - F.sum("pa_n").over(ordered)).alias("pa_gt"),
-        (F.sum("ev_n").over(whole) - F.sum("ev_n").over(ordered)).alias("ev_gt"),
-        F.sum("pa_n").over(whole).alias("pa_all"),
-        F.sum("ev_n").over(whole).alias("ev_all"),
+        (pa_upto - F.col("pa_n")).alias("pa_lt"),
+        (F.col("pa_all") - pa_upto).alias("pa_gt"),
+        (F.col("ev_all") - ev_upto).alias("ev_gt"),
+        "pa_all", "ev_all",
     ).checkpoint(eager=True)
     totals = table.agg(
         F.sum(F.col("ev_n") * F.col("pa_lt")).alias("concordant"),

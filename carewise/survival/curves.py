@@ -60,7 +60,11 @@ def product_limit_alphas(fit: CoxFit) -> dict[float, float]:
     s0, _, _ = fit.sums.risk_sets()
     s0_at = {float(t): float(v) for t, v, d in zip(fit.sums.time, s0, fit.sums.d) if d > 0}
     lp = fit.spec.linear_predictor(fit.beta, fit.means)
-    events = fit.collapsed.filter(F.col("event") == 1).select("time", F.exp(lp).alias("r"), "w")
+    events = (
+        fit.collapsed.filter(F.col("event") == 1)
+        .groupBy("time", F.exp(lp).alias("r"))
+        .agg(F.sum("w").alias("w"))
+    )
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         t = float(pdf["time"].iloc[0])

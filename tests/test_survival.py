@@ -119,7 +119,8 @@ def test_likelihood_score_and_information_match_brute_force(spark, seed):
 
 
 @pytest.mark.parametrize("spread", [1, 7])
-def test_concordance_matches_all_pairs(spark, spread):
+def test_concordance_matches_all_pairs(spark, spread, monkeypatch):
+    monkeypatch.setattr(concordance, "GROUPS_PER_RANGE", 9)  # several ranges of scores
     time, event, age, group = random_spells(5, 60)
     # spread 7 turns the few whole times into about fifty distinct ones, some still shared.
     time = time * spread + (np.arange(len(time)) % spread)
