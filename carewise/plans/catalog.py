@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewise.operators import cohorts, history, prevalence, quality, spells
+from carewise.operators import cohorts, history, prevalence, quality, spells, tracing
 from carewise.plans import reentry_model, study
 from carewise.session import materialize, run_dir
 from carewise.sources import ingest, tables
@@ -491,6 +491,22 @@ def latest_child_year_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_current(spark, table, CARE_RECORDS_SCHEMA, streaming_jobs.KEYS, streaming_jobs.ARRIVAL_ORDER)
 
 
+def adopted_flag_changes_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """How the previously-adopted code changes between a child's reports, and how often an adoption explains it."""
+    child_years = tables.latest_rows(_panel(spark, folder), streaming_jobs.KEYS, streaming_jobs.ARRIVAL_ORDER)
+    return tracing.adopted_flag_changes(child_years)
+
+
+def adoption_traceability_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Which states' previously adopted children have that adoption on record under the same id."""
+    return tracing.adoption_traceability(_panel(spark, folder))
+
+
+def returns_by_adoption_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of adopted children back in care after one, two and more years, per adoption year."""
+    return tracing.returns_by_adoption_year(_panel(spark, folder))
+
+
 def spells_export_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Write the spell table as one folder per id state, twice, and read it back.
 
