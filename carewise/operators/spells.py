@@ -70,6 +70,29 @@ def reentry_spells(panel: DataFrame, summary: DataFrame, rules: StudyRules = DEF
     return spells_from_snapshot(snapshot_at_adoption(panel, summary, rules), rules=rules)
 
 
+def observed_spells(spells: DataFrame, study_end: int = 2020, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
+    """Spells followed only as far as the records reach, with the reason why each one ends.
+
+    ``spells`` must hold first returns (``first_return`` in the rules that made
+    them). A return after ``study_end`` is not observed. Without an age at
+    adoption there is neither a duration nor a reason.
+    """
+    returned = F.coalesce(F.col("FY_reentry") <= study_end, F.lit(False))
+    until_age, until_end = F.lit(rules.censor_age) - F.col("age_at_adopt"), F.lit(study_end) - F.col("FY_adopt")
+    years = F.when(returned, F.col("FY_reentry") - F.col("FY_adopt")).otherwise(F.least(until_age, until_end))
+    reason = (
+        F.when(returned, "return").when(until_age <= until_end, f"age {rules.censor_age}").otherwise("study end")
+    )
+    known = F.col("age_at_adopt").isNotNull()
+    return spells.select(
+        rules.entity, "St", "SEX", "race", "EmotDist", "age_at_adopt", "FY_adopt",
+        F.when(returned, F.col("FY_reentry")).alias("FY_return"),
+        returned.cast("int").alias("returned"),
+        F.when(known, years).alias("followup_years"),
+        F.when(known, reason).alias("end_reason"),
+    )
+
+
 def model_rows(spells: DataFrame, variables: list[str] | None = None) -> DataFrame:
     """Spells with every model variable present (complete cases)."""
     return spells.dropna(subset=variables or MODEL_VARIABLES)

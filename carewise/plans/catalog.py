@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carewise.operators import cohorts, history, prevalence, quality, spells, tracing
+from carewise.operators.rules import StudyRules
 from carewise.plans import reentry_model, study
 from carewise.session import materialize, run_dir
 from carewise.sources import ingest, tables
@@ -502,6 +503,13 @@ def adoption_traceability_by_state(spark: SparkSession, folder: str) -> DataFram
     return tracing.adoption_traceability(_panel(spark, folder))
 
 
+def observed_return_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Adoption spells followed to the first return, the 18th birthday or the end of the data."""
+    panel, rules = _panel(spark, folder), StudyRules(first_return=True)
+    first_returns = spells.reentry_spells(panel, cohorts.child_summary(panel, rules), rules)
+    return spells.observed_spells(first_returns)
+
+
 def returns_by_adoption_year(spark: SparkSession, folder: str) -> DataFrame:
     """Share of adopted children back in care after one, two and more years, per adoption year."""
     return tracing.returns_by_adoption_year(_panel(spark, folder))
