@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carewise.functions.columns import percent_label, safe_ratio
+from carewise.functions.columns import parse_ymd, percent_label, safe_ratio
+from carewise.operators.rules import DEFAULT_RULES, StudyRules
 
 # The profiled columns of the population comparison, in report order.
 PROFILE_VARIABLES = [
@@ -119,3 +120,51 @@ def label_codes(profile: DataFrame, code_book: DataFrame) -> DataFrame:
     ).dropDuplicates(["_variable", "_code"])
     cond = (F.col("variable") == F.col("_variable")) & (F.col("number") == F.col("_code"))
     return profile.join(book, cond, "left").drop("_variable", "_code")
+
+
+def against_expected(baseline: DataFrame, variables: list[str] | None = None, cohort: str = "everadopted",
+                     rules: StudyRules = DEFAULT_RULES) -> DataFrame:
+    """Conditions of the cohort against what children of the same state and age outside it would lead one to expect.
+
+    ``baseline`` holds the labelled first records. Per variable, ``observed``
+    counts the cohort's records with code 1 and ``expected`` applies the other
+    children's shares, state by state and age by age. Only states and ages
+    that both groups have count; a missing age is one of its own.
+    """
+    variables = variables or [v for v in PROFILE_VARIABLES if v not in DOT_EXCLUDED]
+    inside = F.col("population") == cohort
+    strata = (
+        baseline.withColumn("_age", F.col(rules.period) - F.year(parse_ymd("DOB")))
+        .groupBy(rules.state, "_age")
+        .agg(
+            F.count_if(inside).alias("_in"),
+            F.count_if(~inside).alias("_out"),
+            *[F.count_if(inside & (F.col(v) == 1)).alias(f"{v}_in") for v in variables],
+            *[F.count_if(~inside & (F.col(v) == 1)).alias(f"{v}_out") for v in variables],
+        )
+        .filter("_in > 0 AND _out > 0")
+    )
+
+    def total(values):
+        return F.coalesce(F.sum(values), F.lit(0))
+
+    sums = strata.agg(
+        total("_in").alias("n_rows"),
+        *[total(f"{v}_in").alias(f"{v}_in") for v in variables],
+        *[total(F.col("_in") * F.col(f"{v}_out") / F.col("_out")).alias(f"{v}_out") for v in variables],
+    )
+    per_variable = F.array(
+        *[
+            F.struct(
+                F.lit(v).alias("variable"), "n_rows", F.col(f"{v}_in").alias("observed"), F.col(f"{v}_out").alias("expected")
+            )
+            for v in variables
+        ]
+    )
+    width = F.when(F.col("observed") > 0, F.lit(1.959964) / F.sqrt("observed"))
+    return (
+        sums.select(F.inline(per_variable))
+        .withColumn("ratio", safe_ratio("observed", "expected"))
+        .withColumn("lower_95", F.col("ratio") * F.exp(-width))
+        .withColumn("upper_95", F.col("ratio") * F.exp(width))
+    )

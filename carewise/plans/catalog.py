@@ -256,6 +256,11 @@ def prevalence_profile(spark: SparkSession, folder: str, variables: list[str] |
     return prevalence.prevalence(_panel(spark, folder), variables)
 
 
+def prevalence_against_expected(spark: SparkSession, folder: str) -> DataFrame:
+    """Conditions of previously adopted children against those of other children of the same state and age."""
+    return prevalence.against_expected(_baseline(spark, folder))
+
+
 def prevalence_dot_data(spark: SparkSession, folder: str) -> DataFrame:
     """Share of code 1 per condition and population, ordered for a dot chart."""
     return prevalence.dot_chart_data(_population_prevalence(spark, folder))
