@@ -85,16 +85,20 @@ def line_units(text: str | None) -> Iterator[tuple[int, int, int]]:
 
 
 def _units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``digest``, ``start``, ``end`` of every unit; ``again`` if the document already had it."""
+    """``id``, ``number``, ``digest``, ``start``, ``end`` of every unit; ``again`` if the document already had it.
+
+    ``number`` counts the units of a document in order.
+    """
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).filter("id IS NOT NULL")
 
     def run(batches):
         for batch in batches:
-            rows, digests, starts, ends, again = [], [], [], [], []
+            rows, numbers, digests, starts, ends, again = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 seen = set()
-                for digest, start, end in line_units(text):
+                for number, (digest, start, end) in enumerate(line_units(text)):
                     rows.append(row)
+                    numbers.append(number)
                     digests.append(digest)
                     starts.append(start)
                     ends.append(end)
@@ -103,16 +107,17 @@ def _units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(rows, pa.int64())),
+                    pa.array(numbers, pa.int32()),
                     pa.array(np.array(digests, np.uint64).view(np.int64)),
                     pa.array(starts, pa.int32()),
                     pa.array(ends, pa.int32()),
                     pa.array(again, pa.bool_()),
                 ],
-                names=["id", "digest", "start", "end", "again"],
+                names=["id", "number", "digest", "start", "end", "again"],
             )
 
     id_type = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {id_type}, digest long, start int, end int, again boolean")
+    return source.mapInArrow(run, f"id {id_type}, number int, digest long, start int, end int, again boolean")
 
 
 def repeated_passages(
@@ -137,13 +142,13 @@ def repeated_passages(
     )
     later = units.join(written(first, "repeated-units"), "digest").filter("id <> first_id")
     within = units.filter("again").withColumn("first_id", F.col("id"))
-    columns = ("id", "start", "end", "first_id")
+    columns = ("id", "number", "start", "end", "first_id")
     repeats = later.select(*columns).unionByName(within.select(*columns))
-    repeats = repeats.groupBy("id", "start", "end").agg(F.min("first_id").alias("first_id"))
-    # Units of one document, in order. Text between them, or another document to take them from, starts a new passage:
-    # common lines that happen to follow each other are not one.
+    repeats = repeats.groupBy("id", "number", "start", "end").agg(F.min("first_id").alias("first_id"))
+    # Units of one document, in order. Another unit between them, or another document to take them from, starts a new
+    # passage: common lines that happen to follow each other are not one. Punctuation and white space between don't.
     order = Window.partitionBy("id").orderBy(span)
-    follows = (F.col("start") - F.lag("end").over(order) <= 2) & (F.col("first_id") == F.lag("first_id").over(order))
+    follows = (F.col("number") - F.lag("number").over(order) == 1) & (F.col("first_id") == F.lag("first_id").over(order))
     runs = repeats.withColumn("gap", ~F.coalesce(follows, F.lit(False)))
     runs = runs.withColumn("run", F.sum(F.col("gap").cast("int")).over(order))
     passages = runs.groupBy("id", "run").agg(

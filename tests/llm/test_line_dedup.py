@@ -46,6 +46,15 @@ def test_every_passage_of_just_over_fifty_words_is_found(spark):
     assert sum(map(len, covered)) > 0.7 * sum(map(len, passages))
 
 
+def test_punctuation_and_space_between_lines_do_not_end_a_passage(spark):
+    rng = random.Random(12)
+    for between in (".\r\n", ".\n\n", "!!\n", "\n        ", "\n  * ", "\n# "):
+        passage = between.join(prose(rng, 5) for _ in range(12))
+        texts = [f"{prose(rng, 20)}\n{passage}\n{prose(rng, 20)}" for _ in range(2)]
+        (row,) = repeated_passages(documents(spark, texts)).collect()
+        assert (row.doc_id, row.first_doc_id, texts[1][row.start : row.end]) == (1, 0, passage)
+
+
 def test_texts_of_one_repeated_word(spark):
     rows = repeated_passages(documents(spark, ["again " * 80, "a few words first " + "again " * 70])).collect()
     assert {r.doc_id for r in rows} == {0, 1}
