@@ -15,25 +15,48 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewise.llm.common import hashed_sample, map_texts
+from carewise.llm.common import map_texts
 from carewise.llm.word_crf import WordTagger, fit_tagger
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 3000  # documents that the model is fitted to, at most twice as many
+LEAST_DOCUMENTS = 20  # of each language
 STRETCH_WORDS = 60  # of each, one stretch of so many words at a random place
 BATCH_WORDS = 1 << 18  # words tagged at once; only bounds a task's memory
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def _sample_by_language(known: DataFrame, rows: int, seed: int) -> DataFrame:
+    """About ``rows`` rows of ``known``, chosen by a hash of their id.
+
+    Half of them are shared out by the languages' sizes and half equally, with
+    ``LEAST_DOCUMENTS`` of each language at least; rarer ones are taken whole.
+    """
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    total = sum(sizes.values())
+    if total <= rows:
+        return known
+    wanted = {x: max(LEAST_DOCUMENTS, rows * (n / total + 1 / len(sizes)) / 2) for x, n in sizes.items()}
+    bounds = [(x, int((1 << 53) * min(1, wanted[x] / n))) for x, n in sizes.items()]
+    bounds = known.sparkSession.createDataFrame(bounds, "lang string, bound long")
+    position = F.xxhash64(F.lit(seed), "id").bitwiseAND(F.lit((1 << 53) - 1))
+    chosen = known.join(F.broadcast(bounds), "lang").filter(position < F.col("bound"))
+    return chosen.select(*known.columns).limit(2 * int(sum(wanted.values())))
+
+
 def learn_languages(
     docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text",
     lang_col: str = "lang",
 ) -> WordTagger:
-    """Fit to a seeded sample of about ``sample_documents`` documents; those without a text or language don't count."""
+    """Fit to a seeded sample of about ``sample_documents`` documents; those without a text or language don't count.
+
+    Every language is in the sample, see ``_sample_by_language``.
+    """
     known = docs.select(
         F.col(f"`{id_col}`").alias("id"), F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text")
     ).filter("lang IS NOT NULL")
@@ -46,7 +69,7 @@ def learn_languages(
 
         return lambda texts: [list(map(stretch, texts))]
 
-    sample = hashed_sample(known, "id", sample_documents, seed=4)
+    sample = _sample_by_language(known, sample_documents, seed=4)
     rows = sorted(map(tuple, map_texts(sample, "text", prepare, "words array<string>", keep=("lang",)).collect()))
     rng = random.Random(4)
     rng.shuffle(rows)
@@ -113,14 +136,24 @@ def tag_languages(docs: DataFrame, tagger: WordTagger, id_col: str = "doc_id", t
     return map_texts(docs, text_col, prepare, "lang_pred string, score double, parts string", keep=(id_col,))
 
 
-def keep_languages(docs: DataFrame, tagger: WordTagger, min_share: float, text_col: str = "text") -> DataFrame:
-    """``docs`` without those that have no letter, or no language with ``min_share`` of the words."""
-    shared, at = _shared(docs, tagger), docs.columns.index(text_col)
+def keep_languages(
+    docs: DataFrame, tagger: WordTagger, min_share: float = 0.0, text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
+    """``docs`` without those that have no letter, or no language with ``min_share`` of the words.
+
+    Where ``lang_col`` is null, it gets the language that most words are in. If
+    the tagger knows no language, it stays null.
+    """
+    shared, at, lang_at = _shared(docs, tagger), docs.columns.index(text_col), docs.columns.index(lang_col)
 
     def keep(batches):
         describe = _Describer(WordTagger(*shared.value))
         for batch in batches:
             found = describe(batch.column(at).to_pylist())
-            yield batch.filter(pa.array([x != UNDETERMINED and s >= min_share for x, s, _ in found], pa.bool_()))
+            columns = list(batch.columns)
+            labels = pa.array([None if x == UNDETERMINED else x for x, _, _ in found], columns[lang_at].type)
+            columns[lang_at] = pc.coalesce(columns[lang_at], labels)
+            kept = pa.array([s > 0 and s >= min_share for _, s, _ in found], pa.bool_())
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(kept)
 
     return docs.mapInArrow(keep, docs.schema)

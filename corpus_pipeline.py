@@ -14,17 +14,15 @@ from carewise.llm import decontamination, language_id, mixing, secret_scan, simh
 from carewise.llm.common import written
 from carewise.sources.panel import table_path
 
-MIN_LANGUAGE_SHARE = 0.5
-
 
 def _with_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, and those of which no language makes up half the words."""
+def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents without a letter, and name the language of those that have none given."""
     tagger = language_id.learn_languages(docs)
-    return language_id.keep_languages(docs, tagger, MIN_LANGUAGE_SHARE)
+    return language_id.keep_languages(docs, tagger)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
-    ("language identification", keep_known_languages),
+    ("language identification", identify_languages),
     ("near duplicates", drop_near_duplicates),
     ("benchmark passages", remove_benchmark_passages),
     ("secrets", mask_secrets),

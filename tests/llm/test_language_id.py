@@ -2,6 +2,7 @@ import itertools
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 from texts import documents, odd_documents
 
 from carewise.llm.language_id import keep_languages, learn_languages, tag_languages
@@ -45,6 +46,21 @@ def test_learned_languages_and_switches(spark):
     assert [r.text for r in kept] == ["the cat"]
 
 
+def test_only_texts_without_a_letter_are_dropped(spark):
+    docs = documents(spark, ["the cat", "le chat and this", "xyz", "12 !", None], langs={0: None, 1: None, 2: "en"})
+    left = {r.doc_id: r.lang for r in keep_languages(docs, learn_languages(corpus(spark))).collect()}
+    assert sorted(left) == [0, 1, 2] and left[0] == left[2] == "en" and left[1] in WORDS
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = keep_languages(unlabelled, learn_languages(unlabelled)).collect()
+    assert {(r.doc_id, r.lang) for r in left} == {(0, None), (1, None), (2, None)}
+
+
+def test_rare_languages_are_learned(spark):
+    texts = ["the cat and this house"] * 3000 + ["le chat et cette maison"] * 2
+    docs = documents(spark, texts, langs={3000: "fr", 3001: "fr"})
+    assert learn_languages(docs, sample_documents=50).labels == ["en", "fr"]
+
+
 def test_odd_rows(spark):
     tagger = learn_languages(corpus(spark, 20))
     docs = odd_documents(spark).selectExpr("*", "1 AS score", "2 AS parts")
