@@ -5,7 +5,9 @@ Three kinds are found by their form alone: values assigned to names such as
 strings (``hex``). Longer encoded strings are reported only if decoding them
 shows a key: ``jwt`` if the header of a signed token decodes to JSON that names
 an algorithm, ``key`` if base64 or hexadecimal content is a private or public
-key, in DER with nested lengths that add up or in OpenSSH's own format.
+key, in DER with nested lengths that add up or in OpenSSH's own format. The
+lengths at the beginning of a key tell where it ends, so its lines may be of any
+length, indented, quoted or joined by escaped line breaks.
 """
 
 from __future__ import annotations
@@ -33,6 +35,11 @@ _SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _ENCODED = re.compile(
     r"[A-Za-z0-9+/_-]{40,}={0,2}(?:\r?\n[A-Za-z0-9+/]{40,}={0,2})*(?:\r?\n[A-Za-z0-9+/]+={0,2}(?=\r?\n|$))?"
 )
+_KEY_START = re.compile(r"M[A-P][A-Za-z0-9+/_-]{2}|b3BlbnNzaC1rZXk|AAAAB3NzaC1")
+_PIECE = re.compile(r"[A-Za-z0-9+/_-]+")
+# What may stand between the lines of a key: space, escaped line breaks, quotes, and marks of comments or joined strings.
+_BREAK = re.compile(r"""(?:\\+[nrt]?|[\s"',#*>|]|(?<=[\s"'])(?://|\+)(?=[\s"']))+""")
+_KEY_END = re.compile(r"={0,2}(?![A-Za-z0-9+/_=])")
 _DIGITS = bytes(0x78 if chr(b) in "0123456789abcdef" else 0x20 for b in range(256))
 _ENCODING = bytes(0x78 if b < 0x80 and (chr(b).isalnum() or chr(b) in "+/_-") else 0x20 for b in range(256))
 
@@ -51,15 +58,77 @@ def find_secrets(text: str | None) -> list[Span]:
         spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if "eyJ" in text:
         spans += [("jwt", *m.span()) for m in _SIGNED_TOKEN.finditer(text) if _is_token_header(m[0].split(".")[0])]
+    keys = _find_keys(text)
+    spans += [("key", *k) for k in keys]
     if b"x" * 40 in raw.translate(_ENCODING):
         for m in _ENCODED.finditer(text):
             # The short line after the digits may belong to the text instead.
             lengths = {len(m[0]), len(m[0].rpartition("\n")[0].rstrip("\r")) or len(m[0])}
             whole = [n for n in sorted(lengths, reverse=True) if _holds_key(m[0][:n])]
-            spans += [("key", m.start(), m.start() + n) for n in whole[:1]]
+            if whole and not any(a < m.start() + whole[0] and m.start() < b for a, b in keys):
+                spans.append(("key", m.start(), m.start() + whole[0]))
     return spans
 
 
+def _find_keys(text: str) -> list[tuple[int, int]]:
+    """(start, end) of keys in base64, however their lines are divided."""
+    out, free = [], 0
+    for m in _KEY_START.finditer(text):
+        start = m.start()
+        before = text[max(0, start - 2) : start]
+        if start >= free and (not re.search(r"[A-Za-z0-9+/_]$", before) or before in ("\\n", "\\r", "\\t")):
+            end = _key_end(text, start)
+            if end:
+                out.append((start, end))
+                free = end
+    return out
+
+
+def _key_end(text: str, start: int) -> int | None:
+    """Where the key that begins at ``start`` ends, or None if there is none."""
+    size, data = 11, b""
+    while len(data) < size:
+        if size > len(text) - start:
+            return None
+        digits, at, missing = [], start, -(-size * 8 // 6)
+        while missing:
+            piece = _PIECE.match(text, at, at + missing)
+            if piece:
+                digits.append(piece[0])
+                missing -= len(piece[0])
+                at = piece.end()
+            elif gap := _BREAK.match(text, at):
+                at = gap.end()
+            else:
+                return None
+        data = _from_base64("".join(digits)) or b""
+        if len(data) < size:
+            return None
+        size = _claimed_size(data)
+    end = _KEY_END.match(text, at)
+    return end.end() if end and len(data) == size and (data[:1] == b"\0" or data[:1] == b"o" or _is_der_key(data)) else None
+
+
+def _claimed_size(data: bytes) -> int:
+    """How many bytes a key that begins with ``data`` has, or at least has if ``data`` does not tell yet."""
+    if data[:1] == b"\x30":
+        more = data[1] & 0x7F if data[1] >= 0x80 else 0
+        return 2 + more + int.from_bytes(data[2 : 2 + more]) if more else 2 + data[1]
+    # OpenSSH's fields have their length in front. In a private key three of them precede the number of public keys.
+    private = data[:1] == b"o"
+    at, left = (15, 3) if private else (0, 5 if data[4:11] == b"ssh-dss" else 3)
+    while left:
+        if at + 4 > len(data):
+            return at + 4
+        at += 4 + int.from_bytes(data[at : at + 4])
+        left -= 1
+        if private and not left:
+            if at + 4 > len(data):
+                return at + 4
+            left, at, private = int.from_bytes(data[at : at + 4]) + 1, at + 4, False
+    return at
+
+
 def _from_base64(text: str) -> bytes | None:
     digits = "".join(text.split()).rstrip("=").replace("-", "+").replace("_", "/")
     try:

@@ -48,6 +48,22 @@ def test_keys_need_lengths_that_add_up():
     assert found(f"see {wrapped}\nthen\nmore") == [("key", wrapped)]
 
 
+def test_keys_are_found_however_their_lines_are_divided():
+    key = der(0x30, der(0x02, b"\0") + b"".join(der(0x02, bytes(range(1, 65))) for _ in range(8)))
+    field = lambda b: len(b).to_bytes(4) + b
+    public = field(b"ssh-ed25519") + field(bytes(range(32)))
+    ssh = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(public) + field(bytes(range(200)))
+    for data, name in ((key, "RSA"), (ssh, "OPENSSH")):
+        digits = base64.b64encode(data).decode()
+        for width in (20, 64):
+            lines = [digits[i : i + width] for i in range(0, len(digits), width)]
+            for between in ("\n", "\r\n", "\n    ", "  \n", "\\n", "\\r\\n", '\\n"\n    "', "\n# ", '" +\n  "'):
+                body = between.join(lines)
+                text = f"a: |{between}-----BEGIN {name} PRIVATE KEY-----{between}{body}{between}-----END {name} PRIVATE KEY-----"
+                assert [f for f in found(text) if f[0] == "key"] == [("key", body)], (name, width, between)
+    assert found("MANY PEOPLE MIGHT COME, MISSING MICE AND MILK " * 50) == []
+
+
 def test_redaction_and_odd_rows(spark):
     texts = ['set token = "abcdef0123456789abcdef01" now', "clean", None, ""]
     left = {r.doc_id: r.text for r in redact_secrets(documents(spark, texts)).collect()}
