@@ -5,9 +5,11 @@ hash is the least among their neighbours, so the parts depend on nearby words al
 a passage is recognised wherever it begins within a line. Such parts have more
 than ``NEIGHBOURS`` words, too many to recur by chance, unless the text itself
 repeats within fewer. Units are compared without case, punctuation
-and white space. Globally, the document with the smallest id keeps a unit; all
-later occurrences are repeats, and runs of them that are long enough are
-reported with their offsets in the original text.
+and white space. Units that occur more than once are then compared in
+stretches, as many in a row as make up the least length of a passage. Globally, the document with the smallest id keeps a stretch;
+all later occurrences are repeats. So a passage is found if one earlier document
+holds it as a whole, whoever else holds single lines of it, and common lines that
+merely follow each other stay.
 
 Only digests and offsets are shuffled. They are counted with partial
 aggregation, so a line that most documents share does not meet in one task.
@@ -17,9 +19,11 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,8 +52,11 @@ def _cuts(hashes: np.ndarray, line: np.ndarray) -> np.ndarray:
     return least
 
 
-def line_units(text: str | None) -> Iterator[tuple[int, int, int]]:
-    """(digest, start, end) of each unit; a unit ends where the next one on its line begins."""
+def line_units(text: str | None) -> Iterator[tuple[int, int, int, int]]:
+    """(digest, start, end, size) of each unit; a unit ends where the next one on its line begins.
+
+    ``size`` counts the characters of its words, and one more for each word.
+    """
     from xxhash import xxh64_intdigest
 
     if not text:
@@ -75,49 +82,159 @@ def line_units(text: str | None) -> Iterator[tuple[int, int, int]]:
     chars = np.concatenate(([0], np.cumsum(data & 0xC0 != 0x80)))
     begin = chars[starts[first]]
     end = np.where(new_line[last], chars[ends[last]], np.append(begin[1:], 0))
+    sizes = np.add.reduceat(chars[ends] - chars[starts] + 1, first)
     # Words joined by one space each: byte offsets of every word in that line.
     plain = b" ".join(words)
     stop = np.cumsum(ends - starts + 1)
-    for a, b, x, y in zip(
-        (stop[first] - (ends - starts + 1)[first]).tolist(), (stop[last] - 1).tolist(), begin.tolist(), end.tolist(), strict=True
-    ):
-        yield xxh64_intdigest(plain[a:b]), x, y
+    begins = stop[first] - (ends - starts + 1)[first]
+    columns = (begins, stop[last] - 1, begin, end, sizes)
+    for a, b, x, y, size in zip(*(c.tolist() for c in columns), strict=True):
+        yield xxh64_intdigest(plain[a:b]), x, y, size
 
 
 def _units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``number``, ``digest``, ``start``, ``end`` of every unit; ``again`` if the document already had it.
+    """``id``, ``number``, ``digest``, ``start``, ``end``, ``size`` of every unit; ``again`` if the document already had it.
 
-    ``number`` counts the units of a document in order.
+    ``number`` counts the units of a text in order, from a start of its own.
     """
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).filter("id IS NOT NULL")
 
     def run(batches):
         for batch in batches:
-            rows, numbers, digests, starts, ends, again = [], [], [], [], [], []
+            rows, numbers, digests, starts, ends, sizes, again = [], [], [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 seen = set()
-                for number, (digest, start, end) in enumerate(line_units(text)):
+                origin = zlib.crc32((text or "").encode()) << 30
+                for number, (digest, start, end, size) in enumerate(line_units(text), origin):
                     rows.append(row)
                     numbers.append(number)
                     digests.append(digest)
                     starts.append(start)
                     ends.append(end)
+                    sizes.append(size)
                     again.append(digest in seen)
                     seen.add(digest)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(rows, pa.int64())),
-                    pa.array(numbers, pa.int32()),
+                    pa.array(numbers, pa.int64()),
                     pa.array(np.array(digests, np.uint64).view(np.int64)),
                     pa.array(starts, pa.int32()),
                     pa.array(ends, pa.int32()),
+                    pa.array(sizes, pa.int32()),
                     pa.array(again, pa.bool_()),
                 ],
-                names=["id", "number", "digest", "start", "end", "again"],
+                names=["id", "number", "digest", "start", "end", "size", "again"],
             )
 
     id_type = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {id_type}, number int, digest long, start int, end int, again boolean")
+    return source.mapInArrow(run, f"id {id_type}, number long, digest long, start int, end int, size int, again boolean")
+
+
+def _stretch_bounds(number: np.ndarray, size: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last positions of all stretches of one document's units, in order.
+
+    Those are runs of consecutive units that have ``min_chars`` characters, but
+    not without their first or last unit.
+    """
+    n = len(number)
+    at = np.arange(n)
+    total = np.concatenate(([0], np.cumsum(size)))
+    block = np.cumsum(np.diff(number, prepend=number[0]) > 1)
+    # A word's size has one more for the space after it, which the last word doesn't need.
+    ahead = np.searchsorted(total, total[:-1] + min_chars + 1) - 1
+    back = np.searchsorted(total, total[1:] - min_chars - 1, side="right") - 1
+    first = np.concatenate((at[ahead < n], back[back >= 0]))
+    last = np.concatenate((ahead[ahead < n], at[back >= 0]))
+    whole = block[first] == block[last]
+    bounds = np.unique(first[whole] * n + last[whole])
+    return bounds // n, bounds % n
+
+
+def _short_bounds(
+    number: np.ndarray, start: np.ndarray, end: np.ndarray, size: np.ndarray, repeated: np.ndarray, same: np.ndarray,
+    min_chars: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """First and last positions of repeats that have ``min_chars`` characters only with their punctuation and space.
+
+    Their units are consecutive and kept by the ``same`` document as the one before.
+    """
+    goes_on = same & repeated & np.append(False, repeated[:-1]) & (np.diff(number, prepend=number[0]) == 1)
+    first = np.flatnonzero(~goes_on)
+    last = np.append(first[1:], len(number)) - 1
+    short = repeated[first] & (end[last] - start[first] >= min_chars) & (np.add.reduceat(size, first) <= min_chars)
+    return first[short], last[short]
+
+
+def _stretches(shared: DataFrame, min_chars: int) -> DataFrame:
+    """``id``, ``digest``, ``first``, ``last`` (numbers), ``start``, ``end`` and ``again`` of all stretches of units.
+
+    Only short repeats have a ``first_id`` already.
+    """
+    id_type = shared.schema["id"].dataType.simpleString()
+    columns = ["number", "digest", "start", "end", "size", "repeated"]
+
+    def describe(ids: pa.Array, firsts: pa.Array, units: list[np.ndarray]) -> pa.RecordBatch:
+        """Stretches of one document."""
+        from xxhash import xxh64_intdigest
+
+        # Rows that repeat the same document have the same numbers.
+        once = np.diff(units[0], prepend=-1) != 0
+        number, digest, start, end, size, repeated, same = (c[once] for c in units)
+        a, b = _stretch_bounds(number, size, min_chars)
+        short, short_end = _short_bounds(number, start, end, size, repeated, same, min_chars)
+        kept_by = pa.array([None] * len(a) + np.flatnonzero(once)[short].tolist(), pa.int64())
+        a, b = np.append(a, short), np.append(b, short_end)
+        raw = digest.tobytes()
+        digests = [xxh64_intdigest(raw[8 * x : 8 * y + 8]) for x, y in zip(a.tolist(), b.tolist(), strict=True)]
+        digests = np.array(digests, np.uint64).view(np.int64)
+        again = np.ones(len(a), bool)
+        again[np.unique(digests, return_index=True)[1]] = False
+        return pa.RecordBatch.from_arrays(
+            [
+                ids.take(pa.array(np.zeros(len(a), np.int64))),
+                *map(pa.array, (digests, number[a], number[b], start[a], end[b], again)),
+                firsts.take(kept_by),
+            ],
+            names=["id", "digest", "first", "last", "start", "end", "again", "first_id"],
+        )
+
+    def run(batches):
+        kept = None  # the last document so far, which may go on in the next batch
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if kept is None else [*kept.to_batches(), batch]).combine_chunks()
+            if not len(table):
+                continue
+            ids = table.column("id").combine_chunks()
+            new = np.flatnonzero(pc.not_equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False)) + 1
+            yield from documents(table, ids, [0, *new.tolist()])
+            kept = table.slice(int(new[-1]) if len(new) else 0)
+        if kept is not None:
+            yield from documents(kept, kept.column("id").combine_chunks(), [0, len(kept)])
+
+    def documents(table, ids, bounds):
+        firsts = table.column("first_id").combine_chunks()
+        units = [table.column(c).to_numpy() for c in columns]
+        units.append(np.append(False, pc.equal(firsts[1:], firsts[:-1]).to_numpy(zero_copy_only=False)))
+        made = [describe(ids[a : a + 1], firsts[a:b], [c[a:b] for c in units]) for a, b in pairwise(bounds)]
+        if made:
+            yield from pa.Table.from_batches(made).combine_chunks().to_batches()
+
+    shared = shared.withColumn("repeated", F.expr("id <> first_id OR again"))
+    ordered = shared.select("id", "first_id", *columns).repartition("id").sortWithinPartitions("id", "number")
+    return ordered.mapInArrow(
+        run,
+        f"id {id_type}, digest long, first long, last long, start int, end int, again boolean, first_id {id_type}",
+    )
+
+
+def _recurring(pieces: DataFrame, job: str) -> DataFrame:
+    """``pieces`` whose digest occurs more than once, with the smallest id that has it as ``first_id``."""
+    counted = pieces.groupBy("digest").agg(
+        F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.max("again").alias("twice")
+    )
+    recurring = counted.filter("first_id <> last_id OR twice").select("digest", "first_id")
+    return pieces.join(written(recurring, job), "digest")
 
 
 def repeated_passages(
@@ -126,36 +243,32 @@ def repeated_passages(
     """One row per passage that repeats an earlier one: ``start``, ``end`` (characters) and ``first_doc_id``.
 
     ``first_doc_id`` is the document that keeps it; it is the document's own id
-    if the passage repeats within the document.
+    if the passage repeats within the document. Passages that different
+    documents keep may overlap; one that lies within another has no row.
     Passages under ``min_chars`` characters stay. Documents without an id, or
     with a null or wordless text, have no rows; rows with the same id count as
     one document. Other columns are not read.
     """
     units = written(_units(docs, id_col, text_col), "line-units")
-    span = F.struct("start", "end")
-    first = (
-        units.filter(~F.col("again"))
-        .groupBy("digest")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        .filter("first_id <> last_id")
-        .select("digest", "first_id")
-    )
-    later = units.join(written(first, "repeated-units"), "digest").filter("id <> first_id")
-    within = units.filter("again").withColumn("first_id", F.col("id"))
-    columns = ("id", "number", "start", "end", "first_id")
-    repeats = later.select(*columns).unionByName(within.select(*columns))
-    repeats = repeats.groupBy("id", "number", "start", "end").agg(F.min("first_id").alias("first_id"))
-    # Units of one document, in order. Another unit between them, or another document to take them from, starts a new
-    # passage: common lines that happen to follow each other are not one. Punctuation and white space between don't.
-    order = Window.partitionBy("id").orderBy(span)
-    follows = (F.col("number") - F.lag("number").over(order) == 1) & (F.col("first_id") == F.lag("first_id").over(order))
-    runs = repeats.withColumn("gap", ~F.coalesce(follows, F.lit(False)))
-    runs = runs.withColumn("run", F.sum(F.col("gap").cast("int")).over(order))
-    passages = runs.groupBy("id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_doc_id")
-    )
-    return passages.filter(F.col("end") - F.col("start") >= min_chars).select(
-        F.col("id").alias(id_col), "start", "end", "first_doc_id"
+    stretches = written(_stretches(_recurring(units, "repeated-units"), min_chars), "line-stretches")
+    long = stretches.filter("first_id IS NULL").drop("first_id")
+    repeats = _recurring(long, "repeated-stretches").filter("id <> first_id OR again")
+    columns = ("id", "first_id", "first", "last", "start", "end")
+    repeats = repeats.select(*columns).unionByName(stretches.filter("first_id IS NOT NULL").select(*columns))
+    # Stretches that share a unit and are kept by the same document make one passage.
+    order = Window.partitionBy("id", "first_id").orderBy("first", "last")
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = repeats.withColumn("new", F.coalesce(F.col("first") > before, F.lit(True)).cast("int"))
+    runs = runs.withColumn("run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.withColumn("text", F.shiftright("first", 30))
+    passages = runs.groupBy("id", "text", "first_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    passages = passages.filter(F.col("end") - F.col("start") >= min_chars)
+    outer = Window.partitionBy("id", "text").orderBy("start", F.desc("end"), "first_id")
+    covered = F.max("end").over(outer.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        passages.withColumn("covered", covered)
+        .filter("covered IS NULL OR end > covered")
+        .select(F.col("id").alias(id_col), "start", "end", F.col("first_id").alias("first_doc_id"))
     )
 
 

@@ -55,6 +55,18 @@ def test_punctuation_and_space_between_lines_do_not_end_a_passage(spark):
         assert (row.doc_id, row.first_doc_id, texts[1][row.start : row.end]) == (1, 0, passage)
 
 
+def test_a_passage_is_found_whoever_holds_its_single_lines(spark):
+    rng = random.Random(13)
+    lines = [prose(rng, 6) for _ in range(10)]
+    passage = "\n".join(lines)
+    scattered = "\n".join(f"{x}\n{prose(rng, 6)}" for x in lines[::2])
+    texts = ["", scattered, prose(rng, 30), f"{prose(rng, 9)}\n{passage}", f"{prose(rng, 6)}\n{passage}\n{prose(rng, 6)}"]
+    # Lines of document 1 that follow each other only here are no passage.
+    texts.append("\n".join([lines[0], lines[4], lines[8], lines[2], lines[6]]))
+    (row,) = repeated_passages(documents(spark, texts)).collect()
+    assert (row.doc_id, row.first_doc_id, texts[4][row.start : row.end]) == (4, 3, passage)
+
+
 def test_texts_of_one_repeated_word(spark):
     rows = repeated_passages(documents(spark, ["again " * 80, "a few words first " + "again " * 70])).collect()
     assert {r.doc_id for r in rows} == {0, 1}
