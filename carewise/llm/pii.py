@@ -19,7 +19,6 @@ from carewise.llm.common import join_spans, map_texts, sha256_hex, written
 
 KINDS = {"email": 0, "ip": 1, "card": 2, "phone": 3, "context": 4}
 BASE_KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 MIN_KNOWN = 5  # different known identifiers that a pattern needs
 MIN_SHARE = 0.6  # of the identifiers that it precedes, so many must be known
 
@@ -101,32 +100,31 @@ def identifiers(text: str | None, known: list[tuple[str, int, int]]) -> list[tup
     return out
 
 
-def confirmed_patterns(links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def confirmed_patterns(links: DataFrame) -> DataFrame:
     """Patterns that mostly precede known identifiers.
 
     ``links`` has a row per ``pattern`` and ``identifier``, ``known`` if it was
     found by form. Each round scores all patterns by the identifiers known so
-    far, and then counts those of the confirmed ones as known, too.
+    far, and then counts those of the confirmed ones as known, too, until no
+    identifier is new.
     """
     links = written(links.groupBy("pattern", "identifier").agg(F.max("known").alias("known")), "pii-links")
-    confirmed = None
-    for _ in range(rounds):
+    while True:
         scored = links.groupBy("pattern").agg(F.count("*").alias("n"), F.count_if("known").alias("n_known"))
         good = (F.col("n_known") >= MIN_KNOWN) & (F.col("n_known") >= MIN_SHARE * F.col("n")) & (F.col("pattern") != " ")
         confirmed = written(scored.filter(good).select("pattern"), "pii-patterns")
         if confirmed.isEmpty():
-            break
+            return confirmed
         found = links.join(confirmed, "pattern", "left_semi").filter(~F.col("known")).select("identifier").distinct()
         found = written(found.withColumn("found", F.lit(True)), "pii-found")
         if found.isEmpty():
-            break
+            return confirmed
         links = written(
             links.join(found, "identifier", "left").select(
                 "pattern", "identifier", (F.col("known") | F.coalesce("found", F.lit(False))).alias("known")
             ),
             "pii-links",
         )
-    return confirmed
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

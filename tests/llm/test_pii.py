@@ -5,7 +5,7 @@ import re
 
 from texts import documents, odd_documents
 
-from carewise.llm.pii import find_by_form, find_personal_data
+from carewise.llm.pii import confirmed_patterns, find_by_form, find_personal_data
 
 
 def luhn(digits):
@@ -51,6 +51,15 @@ def test_contexts_of_known_data_reveal_other_identifiers(spark):
     assert rows[4].spans.startswith("email:14:")
 
 
+def test_patterns_are_confirmed_through_long_chains(spark):
+    rows = [("step 0", f"mail{i}", True) for i in range(5)]
+    for k in range(6):
+        rows += [(f"step {k}", f"seed{i}", True) for i in range(3)]
+        rows += [(f"step {k + x}", f"id{k}-{i}", False) for i in range(5) for x in (0, 1)]
+    links = spark.createDataFrame(rows, "pattern string, identifier string, known boolean")
+    assert {r.pattern for r in confirmed_patterns(links).collect()} == {f"step {k}" for k in range(7)}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark).selectExpr("*", "1 AS spans", "2 AS row")
     rows = find_personal_data(docs).collect()
