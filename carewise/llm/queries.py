@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from carewise.llm import (
     decontamination,
     language_id,
+    lexical_search,
     line_dedup,
     mixing,
     pii,
@@ -115,3 +116,8 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document, by position."""
     return pii.find_personal_data(_table(spark, folder, "documents"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by the weight of their common terms."""
+    return lexical_search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
