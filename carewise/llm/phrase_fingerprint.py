@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from carewise.llm.common import map_texts
 
 SLOTS = 256  # two bytes each; likenesses are off by about 0.03
+GROUP_CHARS = 1 << 20  # texts whose phrases are hashed together; only bounds a task's memory
 _EMPTY = 0xFFFF  # a slot without a phrase
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -72,6 +73,17 @@ def _scatter(x: np.ndarray) -> np.ndarray:
 
 def fingerprints(texts: Sequence[str | None]) -> list[bytes]:
     """The fingerprint of each text; a null text counts as an empty one."""
+    made, group, size = [], [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text or "")
+        if size >= GROUP_CHARS:
+            made += _fingerprints(group)
+            group, size = [], 0
+    return made + _fingerprints(group)
+
+
+def _fingerprints(texts: Sequence[str | None]) -> list[bytes]:
     parsed = [phrases(t.encode()) if t else np.empty(0, np.int64) for t in texts]
     hashes = phrase_hashes(parsed)
     text = np.repeat(np.arange(len(parsed)), [len(p) for p in parsed])
