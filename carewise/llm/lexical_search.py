@@ -3,9 +3,9 @@
 A document scores by the item terms it holds: rare terms count more, repeats
 less and less, and long documents are held back. The items form a tree, and so
 do the documents of each chunk; every node holds the largest value of each
-term below it. The product of two nodes bounds the scores of all their pairs,
-so a pair of nodes is left out as a whole where the bound is below the
-``k``-th best score of each of its items. Nothing else is left out, so the
+term below it. Together two nodes bound the scores of all their pairs, so these
+are left out as a whole where the bound is below the ``k``-th best score of
+each of the items. Nothing else is left out, so the
 result is exact.
 
 Items go to every task in blocks of at most ``BLOCK_BYTES`` of text; each block
@@ -29,7 +29,7 @@ from carewise.llm.decontamination import split_words
 
 BLOCK_BYTES = 1 << 18
 FANOUT = 16
-CHUNK_CELLS = 1 << 21  # documents times terms looked at together; only bounds a task's memory
+CHUNK_CELLS = 1 << 20  # documents times terms looked at together; only bounds a task's memory
 
 
 def count_terms(docs: DataFrame, vocabulary: list[bytes], id_col: str, text_col: str) -> DataFrame:
@@ -57,79 +57,67 @@ def count_terms(docs: DataFrame, vocabulary: list[bytes], id_col: str, text_col:
     return source.mapInArrow(count, f"id {id_type}, n_terms long, terms array<int>, counts array<int>")
 
 
-def by_likeness(rows: np.ndarray) -> np.ndarray:
-    """An order of the rows that puts those with common terms near each other."""
-
-    def split(at: np.ndarray) -> list[np.ndarray]:
-        if len(at) <= FANOUT:
-            return [at]
-        near = rows[at] @ rows[at[0]]
-        order = at[np.argsort(rows[at] @ rows[at[near.argmin()]] - near, kind="stable")]
-        middle = -(-len(at) // (2 * FANOUT)) * FANOUT
-        return split(order[:middle]) + split(order[middle:])
-
-    return np.concatenate(split(np.arange(len(rows))))
-
-
-def maxima(rows: np.ndarray) -> list[np.ndarray]:
-    """The levels of a tree over the rows, from the rows to one root: each node is the maximum of up to ``FANOUT``."""
-    levels = [rows]
-    while len(levels[-1]) > 1:
-        levels.append(np.maximum.reduceat(levels[-1], np.arange(0, len(levels[-1]), FANOUT), axis=0))
-    return levels
-
-
 class DualTreeSearch:
     """Keeps the ``k`` best documents of each item while chunks of documents are added.
 
-    ``items`` has a row per item and a column per term, 1 where the item holds it.
-    Scores are whole numbers below 2**53, so sums of doubles are exact.
+    ``items`` holds each item's terms, the most common first, so that sorting
+    puts items of one kind side by side. An inner node of their tree holds all
+    terms of the items below it. Scores are whole numbers below 2**53, so sums
+    of doubles are exact.
     """
 
-    def __init__(self, items: np.ndarray, k: int):
-        self.order, self.k = by_likeness(items), k
-        self.items = maxima(items[self.order])
+    def __init__(self, items: list[np.ndarray], k: int):
+        self.order, self.k = sorted(range(len(items)), key=lambda i: items[i].tolist()), k
+        self.items = [[items[i] for i in self.order]]
+        while len(self.items[-1]) > 1:
+            below = self.items[-1]
+            self.items.append([np.unique(np.concatenate(below[i : i + FANOUT])) for i in range(0, len(below), FANOUT)])
         self.best: list[list[tuple]] = [[] for _ in items]
         self.weakest = [np.zeros(len(level)) for level in self.items]
 
     def add(self, ids: list, values: np.ndarray) -> None:
-        """Search documents, given as rows with the score of each term."""
-        order = by_likeness(values)
-        self.ids, self.docs = [ids[i] for i in order], maxima(values[order])
-        self._descend(len(self.items) - 1, slice(0, 1), len(self.docs) - 1, slice(0, 1))
-
-    def _descend(self, i: int, items: slice, j: int, docs: slice) -> None:
-        bounds = self.items[i][items] @ self.docs[j][docs].T
-        rows, columns = np.nonzero((bounds > 0) & (bounds >= self.weakest[i][items, None]))
+        """Search documents, given as columns with what each term adds to a score, alike ones side by side."""
+        self.ids, self.docs = ids, [values]
+        while self.docs[-1].shape[1] > 1:
+            self.docs.append(_maxima(self.docs[-1]))
+        self._descend(len(self.items) - 1, 0, len(self.docs) - 1, np.zeros(1, np.int64))
+
+    def _descend(self, i: int, item: int, j: int, docs: np.ndarray) -> None:
+        """Compare a node of the items with nodes of the documents, and go on below the pairs that may matter."""
+        bounds = self.docs[j][self.items[i][item]][:, docs].sum(axis=0)
+        near = (bounds > 0) & (bounds >= self.weakest[i][item])
+        docs = docs[near]
+        if not len(docs):
+            return
         if i == j == 0:
-            self._keep(items.start, docs.start, bounds, rows, columns)
+            self._keep(item, docs, bounds[near])
             return
-        for at in np.argsort(-bounds[rows, columns], kind="stable"):  # the best first, so that bounds tell early
-            item, doc = items.start + int(rows[at]), docs.start + int(columns[at])
-            if bounds[rows[at], columns[at]] >= self.weakest[i][item]:
-                self._descend(max(i - 1, 0), _below(i, item), max(j - 1, 0), _below(j, doc))
-
-    def _keep(self, item: int, doc: int, scores: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> None:
-        for row in np.unique(rows):
-            found = [(-int(scores[row, c]), self.ids[doc + c] is None, self.ids[doc + c]) for c in columns[rows == row]]
-            best = self.best[item + row] = sorted(self.best[item + row] + found, key=_rank)[: self.k]
-            if len(best) == self.k:
-                self.weakest[0][item + row] = -best[-1][0]
-        for level in range(1, len(self.weakest)):
-            self.weakest[level] = np.minimum.reduceat(
-                self.weakest[level - 1], np.arange(0, len(self.weakest[level - 1]), FANOUT)
-            )
+        if j:
+            docs = (docs[:, None] * FANOUT + np.arange(FANOUT)).ravel()
+            docs = docs[docs < self.docs[j - 1].shape[1]]
+        below = range(item * FANOUT, min((item + 1) * FANOUT, len(self.items[i - 1]))) if i else (item,)
+        for child in below:
+            self._descend(max(i - 1, 0), child, max(j - 1, 0), docs)
+
+    def _keep(self, item: int, docs: np.ndarray, scores: np.ndarray) -> None:
+        found = [(-int(score), self.ids[doc] is None, self.ids[doc]) for doc, score in zip(docs, scores, strict=True)]
+        best = self.best[item] = sorted(self.best[item] + found, key=_rank)[: self.k]
+        if len(best) == self.k:
+            self.weakest[0][item] = -best[-1][0]
+            for level in range(1, len(self.weakest)):
+                item //= FANOUT
+                self.weakest[level][item] = self.weakest[level - 1][item * FANOUT : (item + 1) * FANOUT].min()
 
     def results(self) -> Iterator[tuple]:
-        """(item row, document id, score) of everything kept."""
+        """(item's place in ``items``, document id, score) of everything kept."""
         for item, best in zip(self.order, self.best, strict=True):
             for score, _, doc in best:
-                yield int(item), doc, -score
+                yield item, doc, -score
 
 
-def _below(level: int, node: int) -> slice:
-    """The children of a node; a leaf stands for itself."""
-    return slice(node * FANOUT, (node + 1) * FANOUT) if level else slice(node, node + 1)
+def _maxima(values: np.ndarray) -> np.ndarray:
+    """The largest value of each row within every ``FANOUT`` columns."""
+    return np.maximum.reduceat(values, np.arange(0, values.shape[1], FANOUT), axis=1)
 
 
 def _rank(found: tuple) -> tuple:
@@ -158,20 +146,15 @@ def _search_block(docs: DataFrame, terms: dict, k: int, id_col: str, text_col: s
     for term, n_holders in holders:
         weights[term] = np.floor(1000 * np.log((2 * n_docs + 2) / (2 * n_holders + 1)))
     number = {term: i for i, term in enumerate(vocabulary)}
-    rows = [np.array([number[t] for t in held]) for held in terms.values()]
-    ids = pa.array(list(terms))
-    shared = docs.sparkSession.sparkContext.broadcast((ids, rows, weights))
+    numbers = [np.array(sorted((number[t] for t in held), key=lambda i: (weights[i], i))) for held in terms.values()]
+    shared = docs.sparkSession.sparkContext.broadcast((pa.array(list(terms)), numbers, weights))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, item_terms, weight = shared.value
-        matrix = np.zeros((len(item_terms), len(weight)))
-        for row, held in zip(matrix, item_terms, strict=True):
-            row[held] = 1
-        found = DualTreeSearch(matrix, k)
-        size = max(FANOUT, CHUNK_CELLS // len(weight))
+        found = DualTreeSearch(item_terms, k)
         for batch in batches:
-            for start in range(0, batch.num_rows, size):
-                found.add(*_scores(batch.slice(start, size), weight, n_docs, n_all))
+            for ids, values in score_chunks(batch, weight, n_docs, n_all):
+                found.add(ids, values)
         at, docs_found, scores = zip(*found.results(), strict=True) if any(found.best) else ((), (), ())
         yield pa.RecordBatch.from_arrays(
             [item_ids.take(pa.array(at, pa.int64())), pa.array(docs_found, id_type), pa.array(scores, pa.int64())],
@@ -189,15 +172,33 @@ def _arrow_type(df: DataFrame, column: str) -> pa.DataType:
     return to_arrow_type(df.schema[column].dataType)
 
 
-def _scores(batch: pa.RecordBatch, weight: np.ndarray, n_docs: int, n_all: int) -> tuple[list, np.ndarray]:
-    """Ids of the documents, and what each term would add to an item's score: a row per document."""
+def score_chunks(
+    batch: pa.RecordBatch, weight: np.ndarray, n_docs: int, n_all: int
+) -> Iterator[tuple[list, np.ndarray]]:
+    """Ids of documents, and what each term would add to an item's score: a row per term, a column per document.
+
+    Documents are sorted by the term that counts most, which puts those with the same rare passages side by side.
+    """
     ids, n_terms, terms, counts = batch.columns
-    doc = np.repeat(np.arange(batch.num_rows), np.diff(terms.offsets.to_numpy()))
+    sizes = np.diff(terms.offsets.to_numpy())
+    if not len(sizes):
+        return
+    doc = np.repeat(np.arange(len(sizes)), sizes)
     held, times = (a.flatten().to_numpy().astype(np.int64) for a in (terms, counts))
     length = 10 + 90 * n_terms.to_numpy() * n_docs // n_all  # 100 for a document of average length
-    values = np.zeros((batch.num_rows, len(weight)))
-    values[doc, held] = weight[held] * (1_000_000_000 * times // (1000 * times + 8 * length[doc]))
-    return ids.to_pylist(), values
+    value = weight[held] * (1_000_000_000 * times // (1000 * times + 8 * length[doc]))
+    top = held[np.lexsort((value, doc))][np.cumsum(sizes) - 1]
+    order = np.argsort(top, kind="stable")
+    place = np.argsort(order)[doc]
+    by_place = np.argsort(place, kind="stable")
+    place, held, value = place[by_place], held[by_place], value[by_place]
+    width = max(FANOUT, CHUNK_CELLS // len(weight))
+    for start in range(0, len(order), width):
+        chunk = order[start : start + width]
+        entries = slice(*np.searchsorted(place, (start, start + width)))
+        values = np.zeros((len(weight), len(chunk)))
+        values[held[entries], place[entries] - start] = value[entries]
+        yield ids.take(pa.array(chunk)).to_pylist(), values
 
 
 def search_documents(
