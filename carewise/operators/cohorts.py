@@ -9,9 +9,12 @@ row per map task in the exchange, not all of its rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carewise.functions.columns import safe_ratio, utc_day
 from carewise.operators.rules import DEFAULT_RULES, StudyRules
 
 FLAG_COLUMNS = [
@@ -26,6 +29,43 @@ FLAG_COLUMNS = [
 ]
 
 
+def milestones(rules: StudyRules = DEFAULT_RULES) -> dict[str, tuple[Callable[..., Column], Column]]:
+    """What decides a child's cohorts: an aggregate per name, and the value of a record that goes into it.
+
+    Every aggregate can also be taken over its own results, so that parts of a history can be combined.
+    """
+    fy = F.col(rules.period)
+    return {
+        "min_fy": (F.min, fy),
+        "max_fy": (F.max, fy),
+        "ever_undetermined": (F.bool_or, F.coalesce(rules.undetermined(), F.lit(False))),
+        "always_adopted": (F.bool_and, rules.adopted_before()),
+        "first_not_adopted_fy": (F.min, F.when(rules.not_adoption_exit(), fy)),
+        "first_exit_fy": (F.min, F.when(rules.verified_exit(), fy)),
+        "anchor_fy": (F.min, F.when(rules.index_adoption(), fy)),
+        "first_adopt_fy": (F.min, F.when(rules.adoption_exit(), fy)),
+        "last_entry_fy": (F.max, F.when(rules.entry(), fy)),
+    }
+
+
+def with_cohort_flags(children: DataFrame) -> DataFrame:
+    """``children`` with the cohort flags that follow from their ``milestones``, never null."""
+    false = F.lit(False)
+    return children.withColumns(
+        {
+            "first_period_not_adopted": F.coalesce(F.col("first_not_adopted_fy") == F.col("min_fy"), false),
+            "seen_after_exit": F.coalesce(F.col("max_fy") > F.col("first_exit_fy"), false),
+            "index_adopted": F.col("anchor_fy").isNotNull(),
+            "returned": F.coalesce(F.col("last_entry_fy") > F.col("anchor_fy"), false),
+        }
+    ).withColumns(
+        {
+            "no_prior_care": F.col("always_adopted") & F.col("first_period_not_adopted"),
+            "prior_outcome": (F.col("always_adopted") & F.col("first_period_not_adopted")) | F.col("seen_after_exit"),
+        }
+    )
+
+
 def child_summary(panel: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
     """One row per child with its milestones and every cohort flag.
 
@@ -36,46 +76,53 @@ def child_summary(panel: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFr
     first one after ``anchor_fy`` if the rules say so) and the boolean flags of
     ``FLAG_COLUMNS``, never null.
     """
-    fy = F.col(rules.period)
     # The set holds at most one value per fiscal year.
-    entries = [F.collect_set(F.when(rules.entry(), fy)).alias("_entries")] if rules.first_return else []
+    entries = [F.collect_set(F.when(rules.entry(), F.col(rules.period))).alias("_entries")] if rules.first_return else []
     agg = panel.groupBy(rules.entity).agg(
-        F.min(fy).alias("min_fy"),
-        F.max(fy).alias("max_fy"),
-        F.bool_or(F.coalesce(rules.undetermined(), F.lit(False))).alias("ever_undetermined"),
-        F.bool_and(rules.adopted_before()).alias("always_adopted"),
-        F.min(F.when(rules.not_adoption_exit(), fy)).alias("first_not_adopted_fy"),
-        F.min(F.when(rules.verified_exit(), fy)).alias("first_exit_fy"),
-        F.min(F.when(rules.index_adoption(), fy)).alias("anchor_fy"),
-        F.min(F.when(rules.adoption_exit(), fy)).alias("first_adopt_fy"),
-        F.max(F.when(rules.entry(), fy)).alias("last_entry_fy"),
-        *entries,
+        *(combine(value).alias(name) for name, (combine, value) in milestones(rules).items()), *entries
     )
     reentry = F.col("last_entry_fy")
     if rules.first_return:
         reentry = F.array_min(F.filter("_entries", lambda year: year > F.col("anchor_fy")))
-    false = F.lit(False)
-    first_period_not_adopted = F.coalesce(F.col("first_not_adopted_fy") == F.col("min_fy"), false)
-    seen_after_exit = F.coalesce(F.col("max_fy") > F.col("first_exit_fy"), false)
-    no_prior = F.col("always_adopted") & F.col("first_period_not_adopted")
-    returned = F.coalesce(F.col("last_entry_fy") > F.col("anchor_fy"), false)
+    return with_cohort_flags(agg).withColumn("reentry_fy", F.when(F.col("returned"), reentry)).drop("_entries")
+
+
+def figures_as_received(records: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
+    """The study's counts at the end of each calendar year, from the records received by then.
+
+    Each child is reduced to its milestones per year of arrival and to the
+    years in which these change a count. The changes are added up over all
+    children and then over the years, so no year reads the records again.
+    """
+    received = F.year(utc_day("received_at")).alias("year")
+    panel = records.filter(F.col(rules.period).isNotNull())
+    parts = milestones(rules)
+    yearly = panel.groupBy(rules.entity, received).agg(*(f(value).alias(name) for name, (f, value) in parts.items()))
+    by_year = Window.partitionBy(rules.entity).orderBy("year")
+    so_far = by_year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = with_cohort_flags(
+        yearly.select(rules.entity, "year", *(f(F.col(name)).over(so_far).alias(name) for name, (f, _) in parts.items()))
+    )
+    counted = {
+        "children": F.lit(1),
+        "prior_outcome": F.col("prior_outcome").cast("int"),
+        "index_children": F.col("index_adopted").cast("int"),
+        "returned": F.col("returned").cast("int"),
+    }
+    changes = (
+        known.select(rules.entity, "year", *(value.alias(name) for name, value in counted.items()))
+        .select("year", *((F.col(c) - F.lag(c, 1, 0).over(by_year)).alias(c) for c in counted))
+        .groupBy("year")
+        .agg(*(F.sum(c).alias(c) for c in counted))
+    )
+    rows = records.groupBy(received).agg(F.count_if(F.col(rules.period).isNotNull()).alias("panel_rows"))
+    # One row per calendar year from here on.
+    total = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        agg.withColumns(
-            {
-                "first_period_not_adopted": first_period_not_adopted,
-                "seen_after_exit": seen_after_exit,
-                "index_adopted": F.col("anchor_fy").isNotNull(),
-                "returned": returned,
-            }
-        )
-        .withColumns(
-            {
-                "no_prior_care": no_prior,
-                "prior_outcome": no_prior | F.col("seen_after_exit"),
-                "reentry_fy": F.when(F.col("returned"), reentry),
-            }
-        )
-        .drop("_entries")
+        rows.filter("year IS NOT NULL")
+        .join(changes, "year", "left")
+        .select("year", *(F.coalesce(F.sum(c).over(total), F.lit(0)).alias(c) for c in ("panel_rows", *counted)))
+        .withColumn("returned_pct", safe_ratio("returned", "index_children", 100.0))
     )
 
 

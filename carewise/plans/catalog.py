@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewise.operators import cohorts, history, prevalence, quality, spells, tracing
+from carewise.operators import cohorts, history, linkage, prevalence, quality, spells, tracing
 from carewise.operators.rules import StudyRules
 from carewise.plans import reentry_model, study
 from carewise.session import materialize, run_dir
@@ -123,6 +123,11 @@ def cohort_funnel_counts(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.funnel_counts(panel, summary, spell_table, spells.MODEL_VARIABLES)
 
 
+def study_figures_as_received(spark: SparkSession, folder: str) -> DataFrame:
+    """The study's key figures as they stood at the end of each calendar year."""
+    return cohorts.figures_as_received(_records(spark, folder))
+
+
 # Histories
 
 
@@ -508,6 +513,11 @@ def adoption_traceability_by_state(spark: SparkSession, folder: str) -> DataFram
     return tracing.adoption_traceability(_panel(spark, folder))
 
 
+def prior_adoptions_under_other_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier adoptions under other ids that may be those of children who enter care already adopted."""
+    return linkage.prior_adoptions_under_other_ids(*_summary(spark, folder))
+
+
 def observed_return_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Adoption spells followed to the first return, the 18th birthday or the end of the data."""
     panel, rules = _panel(spark, folder), StudyRules(first_return=True)

@@ -1,3 +1,7 @@
+import datetime as dt
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from carewise.operators import cohorts, history, prevalence, spells
@@ -121,3 +125,30 @@ def test_first_return_ends_the_spell_if_chosen(spark):
     latest, first = durations(panel, StudyRules()), durations(panel, StudyRules(first_return=True))
     assert latest["TX06"] == (2015, 7) and first["TX06"] == (2011, 3)
     assert {k: v for k, v in latest.items() if k != "TX06"} == {k: v for k, v in first.items() if k != "TX06"}
+
+
+def test_figures_as_received_are_those_of_the_records_so_far(spark):
+    """Each year's figures equal a summary of the rows received by then; a late row takes children out of cohorts."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(150):
+        for fy in sorted(rng.sample(range(2008, 2014), rng.randint(1, 4))):
+            arrival = dt.datetime(fy + rng.randint(0, 3), 12, 31, 23, 59, tzinfo=dt.timezone.utc)
+            rows.append(
+                record(f"TX{i}", fy if rng.random() > 0.05 else None, rng.choice([1, 1, 1, 2]), rng.choice([0, 1, 3, None]),
+                       rng.randint(0, 1), rng.choice(["open", "full"]), "2005-01-01", 1, 1, 0, received_at=arrival)
+            )
+    rows.append(record("TX0", None, 1, 0, 1, "open", "", 1, 1, 0, received_at=dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)))
+    records = spark.createDataFrame(rows, CARE_RECORDS_SCHEMA)
+    got = {r.year: r for r in cohorts.figures_as_received(records).collect()}
+    years = sorted({r[-1].year for r in rows})
+    assert sorted(got) == years
+    for year in years:
+        panel = [r for r in rows if r[-1].year <= year and r[1] is not None]
+        expected = [0, 0, 0, 0]
+        if panel:
+            flags = cohorts.child_summary(spark.createDataFrame(panel, CARE_RECORDS_SCHEMA)).collect()
+            expected = [len(flags), *(sum(f[c] for f in flags) for c in ("prior_outcome", "index_adopted", "returned"))]
+        assert list(got[year])[1:6] == [len(panel), *expected]
+    last = got[years[-1]]
+    assert last.returned_pct == pytest.approx(100 * last.returned / last.index_children)
