@@ -466,6 +466,23 @@ def curves_at_times(spark: SparkSession, folder: str) -> DataFrame:
     return curves.curves_at_times(fit, _profiles(spark, folder))
 
 
+def adjusted_curve_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each profile's curve at whole years 0 to 13, with standard errors and 95% limits."""
+    _, fit = _fit(spark, folder)
+    return curves.curve_limits(fit, _profiles(spark, folder))
+
+
+def cox_omitted_covariates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recorded condition, removal reason and the number of removals as one more covariate of the model.
+
+    Candidates without a finite estimate keep their row, with null estimates;
+    the reasons are written beside the table.
+    """
+    root = run_dir(spark, "cox_omitted_covariates")
+    reentry_model.omitted_from_reentry_model(spark, study_spells(spark, folder)).write.parquet(root)
+    return spark.read.parquet(root).drop("note")
+
+
 def curve_relative_risk(spark: SparkSession, folder: str, scenario: str = "diagnosis") -> DataFrame:
     """Two profiles of a scenario side by side, with their hazard ratio."""
     _, fit = _fit(spark, folder)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carewise.operators.spells import model_rows
 from carewise.session import materialize
+from carewise.sources.panel import CONDITION_FLAGS
 from carewise.survival.cox import CoxFit, collapse, fit_patterns
 from carewise.survival.design import DesignSpec, design_spec
+from carewise.survival.omitted import omitted_covariates
 
 NUMERIC = ["age_at_adopt", "EmotDist"]
 CATEGORICAL = ["SEX", "race", "St"]
@@ -17,6 +19,11 @@ EVENT = "reentered"
 VARIABLES = [TIME, EVENT, *NUMERIC, *CATEGORICAL]
 
 
+# Carried by the spells but not in the model; a code counts as 1 or not, the number of removals as it is.
+OMITTED_CODES = ["CLINDIS", "MANREM", *CONDITION_FLAGS]
+OMITTED_NUMBERS = ["TOTALREM"]
+
+
 def complete_rows(spells: DataFrame) -> DataFrame:
     """Spells with every model variable present."""
     return model_rows(spells, VARIABLES)
@@ -48,3 +55,10 @@ def fit_reentry_model_both_ties(spells: DataFrame) -> dict[str, CoxFit]:
     """The same model fitted with Efron's and with Breslow's handling of tied times, on one pattern table."""
     _, patterns, spec = reentry_patterns(spells)
     return {ties: fit_patterns(patterns, spec, ties=ties) for ties in ("efron", "breslow")}
+
+
+def omitted_from_reentry_model(spark: SparkSession, spells: DataFrame) -> DataFrame:
+    """Whether a recorded condition, removal reason or the number of removals would add to the model."""
+    rows = complete_rows(spells).select(*VARIABLES, *OMITTED_CODES, *OMITTED_NUMBERS)
+    candidates = {c: (F.col(c) == 1).cast("int") for c in OMITTED_CODES} | {c: F.col(c) for c in OMITTED_NUMBERS}
+    return omitted_covariates(spark, rows, design_spec(rows, NUMERIC, CATEGORICAL), candidates, TIME, EVENT)

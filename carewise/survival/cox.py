@@ -23,11 +23,12 @@ from __future__ import annotations
 
 import math
 import warnings
+from collections.abc import Generator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carewise.session import materialize
@@ -186,28 +187,41 @@ def _layout(p: int) -> dict[str, slice]:
 
 def time_sums(collapsed: DataFrame, beta: np.ndarray, means: np.ndarray) -> TimeSums:
     """One Spark job: per-time sums at ``beta`` (covariates centred at ``means``)."""
-    p = len(beta)
+    return model_sums(collapsed.withColumn("_model", F.lit(0)), {0: beta}, np.array([means], np.float64))[0]
+
+
+def model_sums(patterns: DataFrame, betas: dict[int, np.ndarray], means: np.ndarray) -> dict[int, TimeSums]:
+    """One Spark job for several models: the per-time sums of each at its own coefficients.
+
+    ``_model`` numbers the model that a pattern belongs to. All models have the
+    same number of terms; ``means`` has a row for each, and those without
+    coefficients in ``betas`` are left out.
+    """
+    p = means.shape[1]
     lay = _layout(p)
     size = lay["_size"].start
-    b = np.asarray(beta, dtype=np.float64)
     m = np.asarray(means, dtype=np.float64)
+    b = np.zeros_like(m)
+    for model, beta in betas.items():
+        b[model] = beta
 
     pairs = [(j, k) for j in range(p) for k in range(j, p)]
     at = {name: lay[name].start for name in lay}
 
     def batch_sums(pdf):
-        """Sorted distinct times of one Arrow batch and their sums, each a weighted count per time.
+        """Sorted distinct (model, time) of one Arrow batch and their sums, each a weighted count per time.
 
         Every sum is one ``bincount`` over the batch (per term, and per pair of
         terms for the squares), so the work is linear in the rows however many
         distinct times the batch holds.
         """
-        x = np.stack(pdf["_x"].to_numpy()).astype(np.float64) - m if p else np.zeros((len(pdf), 0))
+        model = pdf["_model"].to_numpy(dtype=np.int64)
+        x = np.stack(pdf["_x"].to_numpy()).astype(np.float64) - m[model] if p else np.zeros((len(pdf), 0))
         w = pdf["w"].to_numpy(dtype=np.float64)
         ev = pdf["event"].to_numpy() == 1
-        eta = x @ b
+        eta = x @ b[0] if len(b) == 1 else np.einsum("ij,ij->i", x, b[model])
         wr = w * np.exp(eta)
-        times, inverse = np.unique(pdf["time"].to_numpy(dtype=np.float64), return_inverse=True)
+        times, inverse = _distinct(model, pdf["time"].to_numpy(dtype=np.float64))
         n = len(times)
 
         def per_time(values):
@@ -236,27 +250,43 @@ def time_sums(collapsed: DataFrame, beta: np.ndarray, means: np.ndarray) -> Time
     def partial_sums(batches):
         # Batches of one task are merged per time before anything is sent, so each
         # task returns one row per distinct time it saw.
-        acc_times, acc = np.zeros(0), np.zeros((0, size))
+        acc_times, acc = np.zeros((0, 2)), np.zeros((0, size))
         for pdf in batches:
             if pdf.empty:
                 continue
             times, out = batch_sums(pdf)
-            merged_times, inverse = np.unique(np.concatenate([acc_times, times]), return_inverse=True)
+            merged_times, inverse = _distinct(*np.concatenate([acc_times, times]).T)
             merged = np.zeros((len(merged_times), size))
             merged[inverse[: len(acc_times)]] += acc
             merged[inverse[len(acc_times):]] += out
             acc_times, acc = merged_times, merged
         if len(acc_times):
-            yield pd.DataFrame({"time": acc_times, "sums": list(acc)})
+            yield pd.DataFrame({"model": acc_times[:, 0].astype(int), "time": acc_times[:, 1], "sums": [row.tobytes() for row in acc]})
 
-    partials = collapsed.select("time", "event", "w", "_x").mapInPandas(
-        partial_sums, "time double, sums array<double>"
+    if len(betas) < len(m):
+        patterns = patterns.filter(F.col("_model").isin(list(betas)))
+    partials = patterns.select("_model", "time", "event", "w", "_x").mapInPandas(
+        partial_sums, "model int, time double, sums binary"
     ).collect()
-    sent_times = np.array([r["time"] for r in partials], dtype=np.float64)
-    sent = np.array([r["sums"] for r in partials], dtype=np.float64).reshape(len(partials), size)
-    times, inverse = np.unique(sent_times, return_inverse=True)
-    mat = np.zeros((len(times), size))
+    sent = np.frombuffer(b"".join(r["sums"] for r in partials), np.float64).reshape(len(partials), size)
+    keys, inverse = _distinct(np.array([r["model"] for r in partials]), np.array([r["time"] for r in partials], np.float64))
+    mat = np.zeros((len(keys), size))
     np.add.at(mat, inverse, sent)
+    return {model: _as_sums(keys[keys[:, 0] == model, 1], mat[keys[:, 0] == model], p) for model in betas}
+
+
+def _distinct(model: np.ndarray, time: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (model, time) rows in order, and the place of each pair among them."""
+    models, m = np.unique(model, return_inverse=True)
+    times, t = np.unique(time, return_inverse=True)
+    keys, inverse = np.unique(m * len(times) + t, return_inverse=True)
+    if not len(keys):
+        return np.zeros((0, 2)), inverse
+    return np.column_stack([models[keys // len(times)], times[keys % len(times)]]).astype(np.float64), inverse
+
+
+def _as_sums(times: np.ndarray, mat: np.ndarray, p: int) -> TimeSums:
+    lay = _layout(p)
 
     def col(name):
         return mat[:, lay[name]]
@@ -321,46 +351,49 @@ def fit_cox(rows: DataFrame, spec: DesignSpec, time: str, event: str, ties: str
     return fit_patterns(patterns, spec, ties, eps)
 
 
-def fit_patterns(patterns: DataFrame, spec: DesignSpec, ties: str = "efron", eps: float = 1e-9) -> CoxFit:
-    """Fit the model to a pattern table from ``collapse`` (ideally materialized).
+@dataclass
+class Maximum:
+    """Where a model's search for the greatest likelihood ended."""
 
-    Newton steps go on until the log-likelihood changes by at most ``eps`` of
-    its value, however many that takes, or until no step raises it.
-    """
-    if ties not in ("efron", "breslow"):
-        raise ValueError("ties must be 'efron' or 'breslow'")
-    collapsed = patterns.withColumn("_x", F.array(*spec.columns())).persist()
-    p = len(spec.terms)
-    totals = collapsed.agg(
-        F.count("*").alias("patterns"),
-        F.sum("w").alias("n"),
-        F.sum(F.when(F.col("event") == 1, F.col("w")).otherwise(0)).alias("n_event"),
-        *[F.sum(F.col("_x")[j] * F.col("w")).alias(f"m{j}") for j in range(p)],
-    ).first()
-    cached = [patterns, collapsed]
-    wanted = max(1, math.ceil(totals["patterns"] / PATTERNS_PER_TASK))
-    if collapsed.rdd.getNumPartitions() > wanted:
-        collapsed = collapsed.coalesce(wanted)
-    n = int(totals["n"] or 0)
-    if n == 0:
-        raise ValueError("no complete model rows")
-    means = np.array([totals[f"m{j}"] / n for j in range(p)], dtype=np.float64)
+    beta: np.ndarray
+    last_step: np.ndarray
+    sums: TimeSums
+    loglik_null: float
+    loglik: float
+    info: np.ndarray
+    score_test: float
+    iterations: int
+    converged: bool
+    singular: bool
+
+    def covariance(self) -> np.ndarray:
+        """Inverse information; its pseudo-inverse where some terms are not identified."""
+        if not len(self.beta):
+            return np.zeros((0, 0))
+        return np.linalg.pinv(self.info) if self.singular else np.linalg.inv(self.info)
 
-    beta = np.zeros(p)
-    sums = time_sums(collapsed, beta, means)
+
+def newton_search(p: int, ties: str, eps: float) -> Generator[np.ndarray, TimeSums, Maximum]:
+    """Newton steps from zero: yields coefficients, takes their per-time sums, and returns the maximum.
+
+    Steps go on until the log-likelihood changes by at most ``eps`` of its
+    value, however many that takes, or until no step raises it. The latter
+    counts as converged only if the last step promised no more than that.
+    """
+    beta, last_step = np.zeros(p), np.zeros(p)
+    sums = yield beta
     loglik, score, info = likelihood(sums, ties)
-    loglik_null = loglik
-    step0, singular = solve_information(info, score)
-    score_test = float(score @ step0)
-    iterations = 0
-    notes: list[str] = []
-    while True:
-        step, sing = solve_information(info, score)
-        singular = singular or sing
+    loglik_null, iterations, converged = loglik, 0, False
+    step, singular = solve_information(info, score)
+    score_test = float(score @ step)
+    while np.isfinite(loglik) and np.all(np.isfinite(info)) and np.all(np.isfinite(score)):
+        step, not_positive = solve_information(info, score)
+        singular = singular or not_positive
         # Halve a step that lowers the likelihood; one too short to gain anything is not taken.
         candidate, gain = beta + step, abs(float(score @ step))
+        converged = gain <= eps * abs(loglik)
         while True:
-            c_sums = time_sums(collapsed, candidate, means)
+            c_sums = yield candidate
             c_loglik, c_score, c_info = likelihood(c_sums, ties)
             if np.isfinite(c_loglik) and c_loglik >= loglik:
                 break
@@ -369,29 +402,123 @@ def fit_patterns(patterns: DataFrame, spec: DesignSpec, ties: str = "efron", eps
                 candidate = None
                 break
         if candidate is None:
-            notes.append("ended where no further step raises the likelihood")
             break
         iterations += 1
-        change = c_loglik - loglik
-        done = change <= eps * abs(loglik)
-        beta, sums, loglik, score, info = candidate, c_sums, c_loglik, c_score, c_info
-        if done:
+        converged = c_loglik - loglik <= eps * abs(loglik)
+        beta, last_step, sums = candidate, candidate - beta, c_sums
+        loglik, score, info = c_loglik, c_score, c_info
+        if converged:
             break
-    eig = np.linalg.eigvalsh(info) if p else np.ones(1)
-    if p and eig[0] <= max(eig[-1], 1.0) * 1e-13:
-        singular = True
-    cov = np.linalg.pinv(info) if singular else (np.linalg.inv(info) if p else np.zeros((0, 0)))
-    if singular:
+    if p and np.all(np.isfinite(info)):
+        eig = np.linalg.eigvalsh(info)
+        singular = singular or bool(eig[0] <= max(eig[-1], 1.0) * 1e-13)
+    return Maximum(beta, last_step, sums, loglik_null, loglik, info, score_test, iterations, converged, singular)
+
+
+def search_maxima(patterns: DataFrame, means: np.ndarray, ties: str, eps: float) -> dict[int, Maximum]:
+    """Fit the models numbered in ``_model`` together: each round is one Spark job for all that still search."""
+    searches = {model: newton_search(means.shape[1], ties, eps) for model in range(len(means))}
+    wanted = {model: next(search) for model, search in searches.items()}
+    found = {}
+    while wanted:
+        sums = model_sums(patterns, wanted, means)
+        for model in list(wanted):
+            try:
+                wanted[model] = searches[model].send(sums[model])
+            except StopIteration as ended:
+                found[model] = ended.value
+                del wanted[model]
+    return found
+
+
+def unbounded_terms(patterns: DataFrame, maxima: dict[int, Maximum], spans: np.ndarray) -> dict[int, np.ndarray]:
+    """For each model, which terms have no finite estimate because they split the events off perfectly.
+
+    Where the likelihood rises without end, Newton steps keep their length.
+    The terms that still move give a direction, one term or several together.
+    It is tested on the patterns: if at every event time the failing rows lie
+    at least as far along it as everyone at risk, no finite estimate exists.
+    ``spans`` holds each term's range per model.
+    """
+    moving = {m: np.abs(found.last_step) * spans[m] > 0.1 for m, found in maxima.items()}
+    suspects = [m for m, terms in moving.items() if terms.any()]
+    if suspects:
+        directions = F.create_map(
+            *(c for m in suspects for c in (F.lit(m), F.lit(np.where(moving[m], maxima[m].last_step, 0.0))))
+        )
+        along = F.aggregate(
+            F.zip_with("_x", directions[F.col("_model")], lambda x, v: x * v), F.lit(0.0), lambda total, v: total + v
+        )
+        per_time = patterns.filter(F.col("_model").isin(suspects)).groupBy("_model", "time").agg(
+            F.max(along).alias("top"), F.min(F.when(F.col("event") == 1, along)).alias("failed")
+        )
+        at_risk = Window.partitionBy("_model").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, 0)
+        # A step moves the rows closest to the failing ones apart by about 1.
+        ahead = per_time.select("_model", (F.col("failed") >= F.max("top").over(at_risk) - 0.05).alias("ahead"))
+        split = {r[0] for r in ahead.groupBy("_model").agg(F.bool_and("ahead").alias("ahead")).filter("ahead").collect()}
+        moving = {m: terms & (m in split) for m, terms in moving.items()}
+    return moving
+
+
+def fit_patterns(patterns: DataFrame, spec: DesignSpec, ties: str = "efron", eps: float = 1e-9) -> CoxFit:
+    """Fit the model to a pattern table from ``collapse`` (ideally materialized).
+
+    Newton steps go on until the log-likelihood changes by at most ``eps`` of
+    its value, however many that takes, or until no step raises it.
+    """
+    if ties not in ("efron", "breslow"):
+        raise ValueError("ties must be 'efron' or 'breslow'")
+    collapsed = patterns.withColumns({"_x": F.array(*spec.columns()), "_model": F.lit(0)}).persist()
+    totals = model_totals(collapsed, len(spec.terms))
+    if not totals:
+        raise ValueError("no complete model rows")
+    counts, means, spans = totals[0][0], np.array([totals[0][1]]), np.array([totals[0][2]])
+    cached = [patterns, collapsed]
+    collapsed = in_few_tasks(collapsed, counts["patterns"])
+
+    maxima = search_maxima(collapsed, means, ties, eps)
+    found, infinite = maxima[0], unbounded_terms(collapsed, maxima, spans)[0]
+    notes: list[str] = []
+    if not found.converged:
+        notes.append("did not converge: no further step raises the likelihood")
+    if found.singular:
         notes.append("information matrix is singular; some coefficients are not identified")
-    event_totals = sums.dx.sum(axis=0) + sums.d.sum() * means
-    for j, (column, level) in enumerate(spec.term_sources):
-        if level is not None and event_totals[j] == 0:
-            notes.append(f"{spec.terms[j]} has no events; its coefficient may be infinite")
+    event_totals = found.sums.dx.sum(axis=0) + found.sums.d.sum() * means[0]
+    without_events = np.array([level is not None for _, level in spec.term_sources], bool) & (event_totals < 0.5)
+    notes += [f"{spec.terms[j]} has no events; its coefficient may be infinite" for j in np.flatnonzero(without_events)]
+    together = [spec.terms[j] for j in np.flatnonzero(infinite & ~without_events)]
+    if together:
+        notes.append(f"{', '.join(together)} split the events off perfectly; no finite coefficients exist")
     for note in notes:
         warnings.warn(f"Cox fit: {note}", RuntimeWarning, stacklevel=2)
     return CoxFit(
-        spec=spec, ties=ties, beta=beta, info=info, cov=cov, means=means, loglik_null=loglik_null, loglik=loglik,
-        score_test=score_test, iterations=iterations, converged=True, singular=singular, n=n,
-        n_event=int(totals["n_event"] or 0), sums=sums, collapsed=collapsed, notes=notes,
-        cache={"persisted": cached},
+        spec=spec, ties=ties, beta=found.beta, info=found.info, cov=found.covariance(), means=means[0],
+        loglik_null=found.loglik_null, loglik=found.loglik, score_test=found.score_test, iterations=found.iterations,
+        converged=found.converged, singular=found.singular, n=counts["n"], n_event=counts["n_event"], sums=found.sums,
+        collapsed=collapsed, notes=notes, cache={"persisted": cached},
+    )
+
+
+def in_few_tasks(patterns: DataFrame, n_patterns: int) -> DataFrame:
+    """``patterns`` in no more partitions than their number needs, as every task of a step sends its own sums."""
+    wanted = max(1, math.ceil(n_patterns / PATTERNS_PER_TASK))
+    return patterns.coalesce(wanted) if patterns.rdd.getNumPartitions() > wanted else patterns
+
+
+def model_totals(patterns: DataFrame, p: int) -> dict[int, tuple[dict, np.ndarray, np.ndarray]]:
+    """Per model: its counts of patterns, rows and events, and the mean and range of each term."""
+    rows = patterns.groupBy("_model").agg(
+        F.count("*").alias("patterns"),
+        F.sum("w").alias("n"),
+        F.sum(F.when(F.col("event") == 1, F.col("w")).otherwise(0)).alias("n_event"),
+        F.array(*[F.sum(F.col("_x")[j] * F.col("w")) / F.sum("w") for j in range(p)]).alias("means"),
+        F.array(*[F.max(F.col("_x")[j]) - F.min(F.col("_x")[j]) for j in range(p)]).alias("spans"),
     )
+    return {
+        r["_model"]: (
+            {c: int(r[c]) for c in ("patterns", "n", "n_event")},
+            np.array(r["means"], np.float64),
+            np.array(r["spans"], np.float64),
+        )
+        for r in rows.collect()
+    }

@@ -24,7 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carewise.survival.cox import CoxFit
+from carewise.survival.cox import CoxFit, tie_sums
+from carewise.survival.stats import Z_95
 
 ESTIMATORS = ("default", "product_limit")
 
@@ -108,8 +109,8 @@ def baseline_steps(fit: CoxFit, estimator: str = "default") -> pd.DataFrame:
     )
 
 
-def profile_scores(fit: CoxFit, profiles: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns of each profile and its relative risk ``rho``; an unseen level fails.
+def profile_scores(fit: CoxFit, profiles: DataFrame, keep: list[str], *more: Column) -> DataFrame:
+    """``keep`` columns of each profile, its relative risk ``rho`` and ``more`` columns; an unseen level fails.
 
     Columns the model does not use are ignored.
     """
@@ -123,7 +124,7 @@ def profile_scores(fit: CoxFit, profiles: DataFrame, keep: list[str]) -> DataFra
     if bad:
         raise ValueError(f"profiles with levels the model has not seen or missing covariates: {bad}")
     rho = F.exp(spec.linear_predictor(fit.beta, fit.means))
-    return profiles.select(*keep, rho.alias("rho"))
+    return profiles.select(*keep, rho.alias("rho"), *more)
 
 
 def _apply_profiles(scored: DataFrame, steps: pd.DataFrame, keep: list[str]) -> DataFrame:
@@ -187,6 +188,62 @@ def curves_at_times(fit: CoxFit, profiles: DataFrame, grid: list[int] | None = N
     return out.select(*keep, F.col("time").cast("int").alias("time"), "n_risk", "n_event", "surv", "cumhaz")
 
 
+def curve_limits(fit: CoxFit, profiles: DataFrame, grid: list[int] | None = None,
+                 estimator_column: str = "estimator", keep: list[str] | None = None) -> DataFrame:
+    """``curves_at_times`` with standard errors of the cumulative hazard and 95% limits of the survival.
+
+    The variance has two parts: that of the baseline's steps, and that of the
+    coefficients, which grows with the distance between a profile and those at
+    risk. Both are running sums over event times. Limits are taken on the log
+    scale and end at 1.
+    """
+    grid = list(range(0, 14)) if grid is None else grid
+    keep = keep or ["profile_id"]
+    steps = {estimator: steps_at_times(fit, estimator, grid) for estimator in ESTIMATORS}
+    spread = {estimator: _spread_at_times(fit, estimator, steps[estimator]["time"].to_numpy()) for estimator in ESTIMATORS}
+    cov, means = fit.cov, fit.means
+
+    def limits(batches):
+        for pdf in batches:
+            x = np.stack(pdf["_x"].to_numpy()).astype(np.float64).reshape(len(pdf), -1) - means if len(pdf) else None
+            for estimator, table in steps.items():
+                chosen = (pdf[estimator_column] == estimator).to_numpy()
+                if not chosen.any():
+                    continue
+                rho = pdf.loc[chosen, "rho"].to_numpy()
+                for row, (variance, gathered, hazard) in zip(table.itertuples(), zip(*spread[estimator]), strict=True):
+                    distance = gathered - hazard * x[chosen]
+                    se = rho * np.sqrt(variance + np.einsum("ij,jk,ik->i", distance, cov, distance))
+                    with np.errstate(over="ignore", invalid="ignore"):
+                        surv = np.exp(rho * row.base_log_surv)
+                        upper = np.minimum(np.where(surv > 0, surv * np.exp(Z_95 * se), 0.0), 1.0)
+                    yield pdf.loc[chosen, keep].assign(
+                        time=row.time, surv=surv, cumhaz=rho * row.base_cumhaz, se_cumhaz=se,
+                        surv_lower=surv * np.exp(-Z_95 * se), surv_upper=upper,
+                    )
+
+    scored = profile_scores(fit, profiles, [*keep, estimator_column], F.array(*fit.spec.columns()).alias("_x"))
+    kept = ", ".join(f"`{c}` {profiles.schema[c].dataType.simpleString()}" for c in keep)
+    return scored.mapInPandas(
+        limits, f"{kept}, time int, surv double, cumhaz double, se_cumhaz double, surv_lower double, surv_upper double"
+    )
+
+
+def _spread_at_times(fit: CoxFit, estimator: str, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Running sums over event times of 1/a^2, e/a and 1/a, read at ``times``.
+
+    ``a`` is the risk that remains at an event and ``e`` the mean covariates of those who hold it.
+    """
+    sums = fit.sums
+    keep = sums.d > 0
+    tied = tie_sums(sums, fit.ties if estimator == "default" else "breslow")
+    means = sums.risk_sets()[1][keep] * tied.inv2[:, None] - sums.d1[keep] * tied.f_inv2[:, None]
+    last = np.searchsorted(sums.time[keep], times, side="right")
+    return tuple(
+        np.concatenate([np.zeros_like(steps[:1]), np.cumsum(steps, axis=0)])[last] for steps in (tied.inv2, means, tied.inv)
+    )
+
+
 def relative_risk(at_times: DataFrame, scenario: str = "diagnosis") -> DataFrame:
     """Profiles 1 and 2 of ``scenario`` side by side per time.
 

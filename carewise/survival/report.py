@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carewise.survival.cox import CoxFit
-from carewise.survival.stats import chi2_upper_tail, normal_two_sided_p, significance_mark
-
-Z_95 = 1.959964  # two-sided 95% normal quantile used for the hazard-ratio limits
+from carewise.survival.stats import Z_95, chi2_upper_tail, normal_two_sided_p, significance_mark
 
 COEFFICIENT_SCHEMA = (
     "term string, coef double, exp_coef double, se double, z double, p double, "

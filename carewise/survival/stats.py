@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+Z_95 = 1.959964  # two-sided 95% normal quantile used for all limits
+
 
 def normal_two_sided_p(z: float) -> float:
     """P(|Z| > |z|) for a standard normal Z."""

@@ -86,3 +86,31 @@ def test_adjusted_curves(spark, folder, matrix, beta):
             # The step solves the product-limit equation of this time.
             assert (dead / (1 - (after / before) ** dead)).sum() == pytest.approx(risk, rel=1e-5)
             before = after
+
+
+def test_adjusted_curve_limits(spark, folder, matrix, beta):
+    """Standard errors from the failing rows one by one."""
+    time, event, x, terms = matrix
+    r = np.exp(x @ beta)
+    inverse = np.linalg.pinv(efron(time, event, x, beta)[2])
+    profiles = spark.read.parquet(f"{folder}/curve_profiles.parquet").toPandas().set_index("profile_id")
+    limits = catalog.adjusted_curve_limits(spark, folder).toPandas().set_index(["profile_id", "time"]).sort_index()
+    curves = catalog.curves_at_times(spark, folder).toPandas().set_index(["profile_id", "time"]).sort_index()
+    assert limits[["surv", "cumhaz"]].to_numpy() == pytest.approx(curves[["surv", "cumhaz"]].to_numpy())
+    for profile, values in profiles.iterrows():
+        own = np.array([float(values[t]) if t in values else float(any(t == f"{c}{values[c]}" for c in ("SEX", "race", "St"))) for t in terms])
+        for t in (0, 1, 5, 13):
+            if (profile, t) not in limits.index:
+                continue
+            variance, distance = 0.0, np.zeros(len(terms))
+            for u in np.unique(time[event & (time <= t)]):
+                risk, dead = time >= u, event & (time == u)
+                for f in np.arange(dead.sum()) / dead.sum() * (values["estimator"] == "default"):
+                    weight = np.where(dead, 1 - f, 1.0)[risk] * r[risk]
+                    variance += 1 / weight.sum() ** 2
+                    distance += (weight @ x[risk] / weight.sum() - own) / weight.sum()
+            se = np.exp(own @ beta) * np.sqrt(variance + distance @ inverse @ distance)
+            row = limits.loc[profile, t]
+            assert row["se_cumhaz"] == pytest.approx(se, rel=1e-3, abs=1e-12)
+            assert row["surv_lower"] == pytest.approx(row["surv"] * np.exp(-1.959964 * row["se_cumhaz"]))
+            assert row["surv_upper"] == pytest.approx(min(1, row["surv"] * np.exp(1.959964 * row["se_cumhaz"])))
