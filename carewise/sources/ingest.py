@@ -8,6 +8,10 @@ with the same columns plus ``reason``.
 
 from __future__ import annotations
 
+import secrets
+import uuid
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,12 +24,18 @@ MISSING_FY = "missing FY"
 QUARANTINE_SCHEMA = T.StructType([*CARE_RECORDS_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
-# What a column reads as in the rows of a file that lacks it, as SQL text; no record holds these values.
-_ABSENT = {
-    T.IntegerType(): "-2147483648",
-    T.StringType(): "'<column absent from its file>'",
-    T.TimestampType(): "TIMESTAMP '0001-01-01 00:00:00Z'",
-}
+def absent_values() -> dict[T.DataType, str]:
+    """What a column reads as in the rows of a file that lacks it, by type, as SQL text.
+
+    The values are drawn anew for each run, out of a billion or more, so that no
+    value of a record is reserved: whatever a record holds, it can be loaded.
+    """
+    second = datetime(5000, 1, 1) + timedelta(seconds=secrets.randbelow(10**11))
+    return {
+        T.IntegerType(): str(-(2**30) - secrets.randbelow(2**30)),
+        T.StringType(): f"'<no such column {uuid.uuid4()}>'",
+        T.TimestampType(): f"TIMESTAMP '{second}.{secrets.randbelow(10**6):06}Z'",
+    }
 
 
 def check_schema(spark: SparkSession, path: str, schema: T.StructType = CARE_RECORDS_SCHEMA) -> None:
@@ -46,18 +56,18 @@ def check_schema(spark: SparkSession, path: str, schema: T.StructType = CARE_REC
         )
 
 
-def _marked(schema: T.StructType) -> T.StructType:
+def marked(schema: T.StructType, absent: dict[T.DataType, str]) -> T.StructType:
     """``schema`` with a default for files that lack a column, so that it does not read as NULL."""
     return T.StructType(
-        [T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": _ABSENT[f.dataType]}) for f in schema.fields]
+        [T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": absent[f.dataType]}) for f in schema.fields]
     )
 
 
-def present_columns(records: DataFrame) -> DataFrame:
-    """``records``, read with marked columns, failing at the first row whose file lacks one of them."""
+def present_columns(records: DataFrame, absent: dict[T.DataType, str]) -> DataFrame:
+    """``records``, read with ``marked`` columns, failing at the first row whose file lacks one of them."""
     return records.select(
         *[
-            F.when(F.col(f.name) == F.expr(_ABSENT[f.dataType]), F.raise_error(F.lit(f"a file lacks column {f.name}")))
+            F.when(F.col(f.name) == F.expr(absent[f.dataType]), F.raise_error(F.lit(f"a file lacks column {f.name}")))
             .otherwise(F.col(f.name))
             .alias(f.name)
             for f in records.schema.fields
@@ -80,7 +90,8 @@ def ingest_extracts(spark: SparkSession, source: str, target: str) -> tuple[str,
     or has another one, fails the job.
     """
     check_schema(spark, source)
-    records = present_columns(spark.read.schema(_marked(CARE_RECORDS_SCHEMA)).parquet(source))
+    absent = absent_values()
+    records = present_columns(spark.read.schema(marked(CARE_RECORDS_SCHEMA, absent)).parquet(source), absent)
     panel, quarantine = split_by_period(records)
     panel_path, quarantine_path = f"{target}/panel", f"{target}/quarantine"
     panel.write.mode("errorifexists").partitionBy("FY").parquet(panel_path)
@@ -108,12 +119,13 @@ def ingest_incremental(spark: SparkSession, landing: str, target: str, max_files
     and a file already processed is skipped. A file that lacks a declared column
     or has one of another type stops the run; undeclared columns are not read.
     """
+    absent = absent_values()
     stream = (
-        spark.readStream.schema(_marked(CARE_RECORDS_SCHEMA))
+        spark.readStream.schema(marked(CARE_RECORDS_SCHEMA, absent))
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing)
     )
-    panel, quarantine = split_by_period(present_columns(stream))
+    panel, quarantine = split_by_period(present_columns(stream, absent))
     queries = [
         panel.writeStream.format("parquet")
         .option("checkpointLocation", f"{target}/_checkpoints/panel")

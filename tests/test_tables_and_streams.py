@@ -155,6 +155,19 @@ def test_ingest_fails_if_one_file_lacks_a_column(spark, tmp_path, column, comple
         ingest.ingest_incremental(spark, source, str(tmp_path / "panel"))
 
 
+def test_extreme_values_are_loaded_as_they_are(spark, tmp_path):
+    source = str(tmp_path / "src")
+    extreme = {"TOTALREM": -(2**31), "SEX": 2**31 - 1, "DOB": "<column absent from its file>", "St": "\0"}
+    data = arrivals(spark).withColumns({c: F.lit(v) for c, v in extreme.items()})
+    data = data.withColumn("received_at", F.expr("TIMESTAMP '0001-01-01 00:00:00Z'"))
+    data.coalesce(1).write.parquet(source)
+    panel, _ = ingest.ingest_extracts(spark, source, str(tmp_path / "out"))
+    ingest.ingest_incremental(spark, source, str(tmp_path / "stream"))
+    for path in (panel, str(tmp_path / "stream/panel")):
+        assert ingest.read_written_panel(spark, path).exceptAll(panel_of(data)).count() == 0
+        assert ingest.read_written_panel(spark, path).count() == panel_of(data).count()
+
+
 def test_ingest_rejects_a_column_that_one_file_adds(spark, tmp_path):
     data, source = arrivals(spark).coalesce(1), str(tmp_path / "src")
     data.write.parquet(source)
