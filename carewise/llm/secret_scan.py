@@ -4,10 +4,10 @@ Three kinds are found by their form alone: values assigned to names such as
 ``password`` (``assign``), access key ids (``access``) and long hexadecimal
 strings (``hex``). Longer encoded strings are reported only if decoding them
 shows a key: ``jwt`` if the header of a signed token decodes to JSON that names
-an algorithm, ``key`` if base64 or hexadecimal content is a private or public
-key, in DER with nested lengths that add up or in OpenSSH's own format. The
-lengths at the beginning of a key tell where it ends, so its lines may be of any
-length, indented, quoted or joined by escaped line breaks.
+an algorithm, ``key`` if base64 or hexadecimal content is a private key, in DER
+with nested lengths that add up or in OpenSSH's own format. The lengths at the
+beginning of a key tell where it ends, so its lines may be of any length,
+indented, quoted or joined by escaped line breaks. Public keys are no secrets.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ _SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _ENCODED = re.compile(
     r"[A-Za-z0-9+/_-]{40,}={0,2}(?:\r?\n[A-Za-z0-9+/]{40,}={0,2})*(?:\r?\n[A-Za-z0-9+/]+={0,2}(?=\r?\n|$))?"
 )
-_KEY_START = re.compile(r"M[A-P][A-Za-z0-9+/_-]{2}|b3BlbnNzaC1rZXk|AAAAB3NzaC1")
+# A key begins a word, or follows an escaped line break.
+_KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/_])|(?<=\\[nrt]))(?:M[A-P][A-Za-z0-9+/_-]{2}|b3BlbnNzaC1rZXk)")
 _PIECE = re.compile(r"[A-Za-z0-9+/_-]+")
 # What may stand between the lines of a key: space, escaped line breaks, quotes, and marks of comments or joined strings.
 _BREAK = re.compile(r"""(?:\\+[nrt]?|[\s"',#*>|]|(?<=[\s"'])(?://|\+)(?=[\s"']))+""")
@@ -75,8 +76,7 @@ def _find_keys(text: str) -> list[tuple[int, int]]:
     out, free = [], 0
     for m in _KEY_START.finditer(text):
         start = m.start()
-        before = text[max(0, start - 2) : start]
-        if start >= free and (not re.search(r"[A-Za-z0-9+/_]$", before) or before in ("\\n", "\\r", "\\t")):
+        if start >= free:
             end = _key_end(text, start)
             if end:
                 out.append((start, end))
@@ -85,47 +85,74 @@ def _find_keys(text: str) -> list[tuple[int, int]]:
 
 
 def _key_end(text: str, start: int) -> int | None:
-    """Where the key that begins at ``start`` ends, or None if there is none."""
-    size, data = 11, b""
+    """Where the key that begins at ``start`` ends, or None if there is none.
+
+    No more is read than what the part before calls for, so text that only
+    looks like the beginning of a key is left after a few characters.
+    """
+    size, data, digits, at = 6, b"", "", start
     while len(data) < size:
         if size > len(text) - start:
             return None
-        digits, at, missing = [], start, -(-size * 8 // 6)
+        pieces, missing = [digits], -(-size * 8 // 6) - len(digits)
         while missing:
             piece = _PIECE.match(text, at, at + missing)
             if piece:
-                digits.append(piece[0])
+                pieces.append(piece[0])
                 missing -= len(piece[0])
                 at = piece.end()
             elif gap := _BREAK.match(text, at):
                 at = gap.end()
             else:
                 return None
-        data = _from_base64("".join(digits)) or b""
+        digits = "".join(pieces)
+        data = _from_base64(digits) or b""
         if len(data) < size:
             return None
-        size = _claimed_size(data)
+        size = _der_size(data) if data[:1] == b"\x30" else _openssh_size(data)
     end = _KEY_END.match(text, at)
-    return end.end() if end and len(data) == size and (data[:1] == b"\0" or data[:1] == b"o" or _is_der_key(data)) else None
+    return end.end() if end and len(data) == size and (data[:1] == b"o" or _is_private_key(data)) else None
 
 
-def _claimed_size(data: bytes) -> int:
-    """How many bytes a key that begins with ``data`` has, or at least has if ``data`` does not tell yet."""
-    if data[:1] == b"\x30":
-        more = data[1] & 0x7F if data[1] >= 0x80 else 0
-        return 2 + more + int.from_bytes(data[2 : 2 + more]) if more else 2 + data[1]
-    # OpenSSH's fields have their length in front. In a private key three of them precede the number of public keys.
-    private = data[:1] == b"o"
-    at, left = (15, 3) if private else (0, 5 if data[4:11] == b"ssh-dss" else 3)
+def _der_size(data: bytes) -> int:
+    """How many bytes a DER key that begins with ``data`` has, or has at least; 0 if it can't be a private key.
+
+    Its first element is a version number of one byte, or the algorithm that encrypts the key.
+    """
+    at, end = _content(data, 0)
+    for place in range(10):
+        if at >= end or end <= len(data):
+            return end
+        if place == 0 and data[at : at + 1] not in (b"", b"\x02", b"\x30"):
+            return 0
+        if at + 6 > len(data):
+            return min(end, at + 6)
+        start, after = _content(data, at)
+        if after > end or (place == 0 and data[at] == 0x02 and after - start != 1):
+            return 0
+        at = after
+    return 0
+
+
+def _content(data: bytes, at: int) -> tuple[int, int]:
+    """Where the content of the DER element at ``at`` begins and ends."""
+    more = data[at + 1] & 0x7F if data[at + 1] >= 0x80 else 0
+    start = at + 2 + more
+    return start, start + (int.from_bytes(data[at + 2 : start]) if more else data[at + 1])
+
+
+def _openssh_size(data: bytes) -> int:
+    """The same for OpenSSH's format: fields with their length in front, three of them before the number of public keys."""
+    at, left, counted = 15, 3, False
     while left:
         if at + 4 > len(data):
             return at + 4
         at += 4 + int.from_bytes(data[at : at + 4])
         left -= 1
-        if private and not left:
+        if not left and not counted:
             if at + 4 > len(data):
                 return at + 4
-            left, at, private = int.from_bytes(data[at : at + 4]) + 1, at + 4, False
+            left, at, counted = int.from_bytes(data[at : at + 4]) + 1, at + 4, True
     return at
 
 
@@ -149,7 +176,9 @@ def _holds_key(text: str) -> bool:
     candidates = [_from_base64(text)]
     if re.fullmatch(r"(?:[0-9a-fA-F]{2})+", text):
         candidates.append(bytes.fromhex(text))
-    return any(c and (c.startswith((b"openssh-key-v1\0", b"\0\0\0\x07ssh-")) or _is_der_key(c)) for c in candidates)
+    return any(
+        c and (_openssh_size(c) == len(c) if c.startswith(b"openssh-key-v1\0") else _is_private_key(c)) for c in candidates
+    )
 
 
 def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -171,20 +200,20 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return out
 
 
-def _is_der_key(data: bytes) -> bool:
-    """One sequence whose elements are those of an RSA, EC, PKCS#8 or public key."""
+def _is_private_key(data: bytes) -> bool:
+    """One sequence whose elements are those of a private key: RSA or DSA, EC, or PKCS#8, encrypted or not."""
     outer = _elements(data) if data[:1] == b"\x30" else None
     inner = _elements(outer[0][1]) if outer and len(outer) == 1 else None
     if not inner:
         return False
     tags = [tag for tag, _ in inner]
-    if set(tags) == {0x02} and len(tags) in (2, 6, 9):  # integers only: RSA or DSA
+    if set(tags) == {0x02} and len(tags) in (6, 9):  # integers only: DSA or RSA
         return max(len(content) for _, content in inner) >= 16
     if tags[:2] == [0x02, 0x04]:  # version, private value: EC
         return len(inner[1][1]) >= 16
-    algorithm = inner[1:2] if tags[:1] == [0x02] else inner[:1]  # version first in a private key
+    algorithm = inner[1:2] if tags[:1] == [0x02] else inner[:1]  # after the version, or first in an encrypted key
     parts = _elements(algorithm[0][1]) if algorithm and algorithm[0][0] == 0x30 else None
-    return bool(parts) and parts[0][0] == 0x06 and bool({0x03, 0x04} & set(tags[1:]))
+    return bool(parts) and parts[0][0] == 0x06 and 0x04 in tags[1:]
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

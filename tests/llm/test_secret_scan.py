@@ -2,6 +2,9 @@
 
 import base64
 import json
+import random
+import re
+import time
 
 from texts import documents, odd_documents
 
@@ -64,6 +67,46 @@ def test_keys_are_found_however_their_lines_are_divided():
     assert found("MANY PEOPLE MIGHT COME, MISSING MICE AND MILK " * 50) == []
 
 
+def test_public_keys_are_no_secrets():
+    field = lambda b: len(b).to_bytes(4) + b
+    number = bytes(range(1, 129))
+    ssh = base64.b64encode(field(b"ssh-rsa") + field(b"\1\0\1") + field(number)).decode()
+    algorithm = der(0x30, der(0x06, b"\x2a\x86\x48\x86\xf7\x0d\x01\x01\x01") + b"\x05\0")
+    numbers = der(0x30, der(0x02, number) + der(0x02, b"\1\0\1"))
+    wrapped = der(0x30, algorithm + der(0x03, b"\0" + numbers))
+    for text in (f"ssh-rsa {ssh} me@host", *(base64.encodebytes(k).decode() for k in (numbers, wrapped))):
+        assert [f for f in found(text) if f[0] == "key"] == []
+
+
+def test_long_texts_that_look_like_keys_take_little_time():
+    """A megabyte each; reading on from every possible beginning would take hours."""
+    names = "MILLER,MILLS,MCCOY,MAIER,MIILER,MEYER,MOORE,"
+    for unit in (names, "MIL/ ", "MIIEpAIBAAKC", "b3BlbnNzaC1rZXktdjEA", "MIIEpAIBAAKCAQEA\n"):
+        text = unit * (1_000_000 // len(unit))
+        begun = time.process_time()
+        assert [f for f in find_secrets(text) if f[0] == "key"] == []
+        assert time.process_time() - begun < 10
+
+
+def test_plain_kinds_match_their_patterns():
+    rng = random.Random(6)
+    parts = ["password", "Token", "api_key", "secret", "=", ": ", '"', "'", " ", "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "é", "\n", "x", "-"]
+    plain = {
+        "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        "access": (r"AKIA[A-Z0-9]+", 0, 20),
+        "hex": (r"[0-9a-f]+", 0, 24),
+    }
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
+        expected = [
+            (kind, *m.span())
+            for kind, (pattern, group, least) in plain.items()
+            for m in re.finditer(pattern, text, re.ASCII)
+            if len(m[group]) >= least
+        ]
+        assert [s for s in find_secrets(text) if s[0] in plain] == expected
+
+
 def test_redaction_and_odd_rows(spark):
     texts = ['set token = "abcdef0123456789abcdef01" now', "clean", None, ""]
     left = {r.doc_id: r.text for r in redact_secrets(documents(spark, texts)).collect()}
