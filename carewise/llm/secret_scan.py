@@ -73,19 +73,23 @@ def find_secrets(text: str | None) -> list[Span]:
 
 def _find_keys(text: str) -> list[tuple[int, int]]:
     """(start, end) of keys in base64, however their lines are divided."""
-    out, free = [], 0
+    out, free, no_key = [], 0, None
     for m in _KEY_START.finditer(text):
         start = m.start()
-        if start >= free:
-            end = _key_end(text, start)
-            if end:
-                out.append((start, end))
-                free = end
+        # Where the last text that was no key comes again, as in repeated lines, it is still none.
+        if start < free or (no_key and text.startswith(no_key, start)):
+            continue
+        end, read = _key_end(text, start)
+        if end:
+            out.append((start, end))
+            free = end
+        else:
+            no_key = text[start:read]
     return out
 
 
-def _key_end(text: str, start: int) -> int | None:
-    """Where the key that begins at ``start`` ends, or None if there is none.
+def _key_end(text: str, start: int) -> tuple[int | None, int]:
+    """Where the key that begins at ``start`` ends, or None if there is none, and how far that was read.
 
     No more is read than what the part before calls for, so text that only
     looks like the beginning of a key is left after a few characters.
@@ -93,7 +97,7 @@ def _key_end(text: str, start: int) -> int | None:
     size, data, digits, at = 6, b"", "", start
     while len(data) < size:
         if size > len(text) - start:
-            return None
+            return None, start  # for want of text, whatever it says
         pieces, missing = [digits], -(-size * 8 // 6) - len(digits)
         while missing:
             piece = _PIECE.match(text, at, at + missing)
@@ -104,14 +108,16 @@ def _key_end(text: str, start: int) -> int | None:
             elif gap := _BREAK.match(text, at):
                 at = gap.end()
             else:
-                return None
+                return None, at + 2
         digits = "".join(pieces)
         data = _from_base64(digits) or b""
         if len(data) < size:
-            return None
+            return None, at
         size = _der_size(data) if data[:1] == b"\x30" else _openssh_size(data)
     end = _KEY_END.match(text, at)
-    return end.end() if end and len(data) == size and (data[:1] == b"o" or _is_private_key(data)) else None
+    if end and len(data) == size and (data[:1] == b"o" or _is_private_key(data)):
+        return end.end(), end.end()
+    return None, at + 3
 
 
 def _der_size(data: bytes) -> int:
