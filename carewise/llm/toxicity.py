@@ -17,12 +17,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewise.llm.common import hashed_sample, map_texts
+from carewise.llm.common import hashed_sample, map_texts, written
 from carewise.llm.decontamination import _FOLD
 
 N_FEATURES = 1 << 18  # words are told apart by a hash of this size
 SAMPLE_DOCUMENTS = 6000  # labelled documents that the model is fitted to, at most twice as many
 REMEMBERED_WORDS = 1 << 19
+MIN_SHARE = 0.1  # of the sample, for the rarer label
 MIN_DOCUMENTS, MIN_DEVIATIONS = 8, 4.0  # a feature needs that many documents, and to stand out that much
 _SENTENCE = re.compile(r"[^.!?\n]*")
 _ENDS = bytes(0x0A if chr(b) in ".!?\n" else f for b, f in enumerate(_FOLD))
@@ -87,41 +88,47 @@ def _sentences(text: str):
         at = match.end() + 1
 
 
-def telling_features(documents: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
-    """Whether a feature occurs in toxic documents more or less often than chance would have it."""
-    toxic_rate = np.mean([label for *_, label in documents])
-    seen, toxic = np.zeros(N_FEATURES), np.zeros(N_FEATURES)
-    for features, _, label in documents:
-        own = np.unique(features)
-        seen[own] += 1
-        toxic[own] += label
-    spread = np.sqrt(np.maximum(seen * toxic_rate * (1 - toxic_rate), 1e-9))
-    return (seen >= MIN_DOCUMENTS) & (np.abs(toxic - seen * toxic_rate) >= MIN_DEVIATIONS * spread)
+def telling_features(documents: DataFrame) -> np.ndarray:
+    """Numbers of the features that occur in toxic documents more or less often than chance would have it.
 
+    ``documents`` has the distinct ``features`` of each and its ``label``.
+    """
+    rate = documents.agg(F.avg("label")).first()[0] or 0.0
+    counted = documents.select("label", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count("*").alias("seen"), F.sum("label").alias("toxic")
+    )
+    spread = F.sqrt(F.greatest(F.col("seen") * (rate * (1 - rate)), F.lit(1e-9)))
+    stands_out = F.abs(F.col("toxic") - F.col("seen") * rate) >= MIN_DEVIATIONS * spread
+    found = counted.filter((F.col("seen") >= MIN_DOCUMENTS) & stands_out).select("feature").collect()
+    return np.array(sorted(r[0] for r in found), np.int64)
 
-def fit(documents: list[tuple[np.ndarray, np.ndarray, int]], steps: int = 600, penalty: float = 1e-4) -> ToxicityModel:
-    """Fit to (features, sentence lengths, label) per document by gradient descent with adaptive steps.
 
-    A row of ``features`` belongs to a word. Only telling features get a weight.
-    """
-    documents = [d for d in documents if len(d[0])]
+@dataclass
+class LabelledText:
+    """A document's telling features, the sentence that each stands in, its number of sentences, and its label."""
+
+    features: np.ndarray
+    sentences: np.ndarray
+    n_sentences: int
+    toxic: int
+
+
+def fit(documents: list[LabelledText], steps: int = 600, penalty: float = 1e-4) -> ToxicityModel:
+    """Fit by gradient descent with adaptive steps."""
+    documents = [d for d in documents if d.n_sentences]
     if not documents:
         return ToxicityModel(np.zeros(N_FEATURES), -4.0)
-    telling = telling_features(documents)
-    lengths = np.concatenate([d[1][d[1] > 0] for d in documents])
-    sentence = np.repeat(np.arange(len(lengths)), lengths)
-    words = np.concatenate([d[0] for d in documents])
-    word, column = np.nonzero(telling[words])
-    used, features = np.unique(words[word, column], return_inverse=True)
-    sentence = sentence[word]
-    counts = [int((d[1] > 0).sum()) for d in documents]
+    counts = np.array([d.n_sentences for d in documents])
+    n_sentences, first = int(counts.sum()), np.cumsum(counts) - counts
+    sentence = np.concatenate([d.sentences + at for d, at in zip(documents, first, strict=True)])
+    used, features = np.unique(np.concatenate([d.features for d in documents]), return_inverse=True)
     document = np.repeat(np.arange(len(documents)), counts)
-    toxic = np.array([d[2] for d in documents], float)
+    toxic = np.array([d.toxic for d in documents], float)
     theta = np.zeros(len(used) + 1)
     theta[-1] = -np.log(10 * np.mean(counts))  # so that few documents begin as toxic
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        sums = theta[-1] + np.bincount(sentence, theta[features], minlength=len(lengths))
+        sums = theta[-1] + np.bincount(sentence, theta[features], minlength=n_sentences)
         total = np.bincount(document, np.logaddexp(0, sums), minlength=len(documents))
         # Derivative of the negative log-likelihood by the document's sum of log(1 + exp(sentence)).
         slope = np.where(toxic > 0, -1 / np.expm1(np.clip(total, 1e-9, 500)), 1.0)
@@ -137,30 +144,60 @@ def fit(documents: list[tuple[np.ndarray, np.ndarray, int]], steps: int = 600, p
     return ToxicityModel(weights, float(theta[-1]))
 
 
+def label_sample(labels: DataFrame, documents: int) -> DataFrame:
+    """A seeded sample of about ``documents`` rows of ``id`` and ``label``, in proportion to the labels.
+
+    A label of less than a tenth of the rows gets a tenth of the sample, or all that it has.
+    """
+    n_rows, n_toxic = labels.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    toxic_share = min(max(n_toxic / max(n_rows, 1), MIN_SHARE), 1 - MIN_SHARE)
+    parts = ((1, toxic_share), (0, 1 - toxic_share))
+    toxic, other = (
+        hashed_sample(labels.filter(F.col("label") == label), "id", round(documents * share), seed=8) for label, share in parts
+    )
+    return toxic.unionByName(other)
+
+
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, id_col: str = "doc_id",
     text_col: str = "text", label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Fit to a seeded sample of about ``sample_documents`` labelled documents; rows without a label don't count."""
-    known = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label")).dropna()
-    chosen = F.broadcast(hashed_sample(known, "id", sample_documents, seed=8))  # bounded by the sample's size
+    """Fit to a sample of about ``sample_documents`` labelled documents; rows without a label don't count.
+
+    The sample is saved, and the features that tell toxic documents from others
+    are counted by Spark; only where these occur is sent to the driver.
+    """
+    label = (F.col(f"`{label_col}`").cast("int") > 0).cast("int")
+    known = labels.select(F.col(f"`{id_col}`").alias("id"), label.alias("label")).dropna()
+    chosen = F.broadcast(label_sample(known, sample_documents))  # bounded by the sample's size
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).join(chosen, "id")
+    texts = written(texts, "labelled-texts")
 
-    def prepare():
+    def distinct():
         known = WordFeatures()
+        return lambda batch: [[sorted({x for w in set(split_sentences(t)[0]) for x in known[w]}) for t in batch]]
+
+    telling = telling_features(map_texts(texts, "text", distinct, "features array<int>", keep=("label",)))
+
+    def located():
+        known = WordFeatures(lambda features: np.intersect1d(features, telling).tolist())
 
-        def compute(batch):
-            split = [split_sentences(t) for t in batch]
-            return [[x for w in words for x in known[w]] for words, _ in split], [lengths for _, lengths in split]
+        def locate(text: str | None) -> tuple[list[int], list[int], int]:
+            words, lengths = split_sentences(text)
+            lengths = lengths[lengths > 0]
+            sentences = np.repeat(np.arange(len(lengths)), lengths).tolist()
+            found = [(x, s) for w, s in zip(words, sentences, strict=True) for x in known[w]]
+            return [x for x, _ in found], [s for _, s in found], len(lengths)
 
-        return compute
+        return lambda batch: list(zip(*map(locate, batch), strict=True)) or [[]] * 3
 
-    rows = map_texts(texts, "text", prepare, "features array<int>, lengths array<int>", keep=("id", "label")).toArrow()
-    columns = (c.combine_chunks() for c in (rows["features"], rows["lengths"], rows["label"]))
+    results = "features array<int>, sentences array<int>, n_sentences int"
+    rows = map_texts(texts, "text", located, results, keep=("label",)).toArrow()
+    columns = (rows[name].combine_chunks() for name in ("features", "sentences", "n_sentences", "label"))
     return fit(
         [
-            (f.values.to_numpy().astype(np.int64).reshape(-1, 3), n.values.to_numpy().astype(np.int64), label.as_py())
-            for f, n, label in zip(*columns, strict=True)
+            LabelledText(f.values.to_numpy().astype(np.int64), s.values.to_numpy().astype(np.int64), n.as_py(), label.as_py())
+            for f, s, n, label in zip(*columns, strict=True)
         ]
     )
 

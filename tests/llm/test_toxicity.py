@@ -32,3 +32,16 @@ def test_document_labels_teach_which_sentence_is_to_blame(spark):
     assert score_toxicity(odd.limit(0), model).collect() == []
     unlabelled = learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r.score < 0.5 for r in score_toxicity(odd, unlabelled).filter("doc_id = 4").collect()} == {True}
+
+
+def test_rare_toxic_labels_are_learned(spark):
+    """One toxic document in a hundred; a sample in proportion would hold six of them."""
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefgh", k=4))
+    texts = [". ".join(" ".join(word() for _ in range(5)) + (" vilest" if i % 100 == part else "") for part in (0, 200)) for i in range(6000)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 100 == 0)) for i in range(6000)], "doc_id long, toxic int")
+    model = learn_toxicity(docs, labels, sample_documents=600)
+    new = documents(spark, ["abcd efgh. Of all the vilest", "abcd efgh. Of all the finest"])
+    scores = dict(score_toxicity(new, model).select("doc_id", "score").collect())
+    assert scores[0] > 0.8 and scores[1] < 0.2, scores
