@@ -88,7 +88,7 @@ def _sentences(text: str):
         at = match.end() + 1
 
 
-def telling_features(documents: DataFrame) -> np.ndarray:
+def telling_features(documents: DataFrame) -> list[int]:
     """Numbers of the features that occur in toxic documents more or less often than chance would have it.
 
     ``documents`` has the distinct ``features`` of each and its ``label``.
@@ -100,7 +100,7 @@ def telling_features(documents: DataFrame) -> np.ndarray:
     spread = F.sqrt(F.greatest(F.col("seen") * (rate * (1 - rate)), F.lit(1e-9)))
     stands_out = F.abs(F.col("toxic") - F.col("seen") * rate) >= MIN_DEVIATIONS * spread
     found = counted.filter((F.col("seen") >= MIN_DOCUMENTS) & stands_out).select("feature").collect()
-    return np.array(sorted(r[0] for r in found), np.int64)
+    return [r[0] for r in found]
 
 
 @dataclass
@@ -177,10 +177,10 @@ def learn_toxicity(
         known = WordFeatures()
         return lambda batch: [[sorted({x for w in set(split_sentences(t)[0]) for x in known[w]}) for t in batch]]
 
-    telling = telling_features(map_texts(texts, "text", distinct, "features array<int>", keep=("label",)))
+    telling = frozenset(telling_features(map_texts(texts, "text", distinct, "features array<int>", keep=("label",))))
 
     def located():
-        known = WordFeatures(lambda features: np.intersect1d(features, telling).tolist())
+        known = WordFeatures(lambda features: [x for x in features if x in telling])
 
         def locate(text: str | None) -> tuple[list[int], list[int], int]:
             words, lengths = split_sentences(text)
