@@ -35,8 +35,8 @@ _SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _ENCODED = re.compile(
     r"[A-Za-z0-9+/_-]{40,}={0,2}(?:\r?\n[A-Za-z0-9+/]{40,}={0,2})*(?:\r?\n[A-Za-z0-9+/]+={0,2}(?=\r?\n|$))?"
 )
-# A key begins a word, or follows an escaped line break.
-_KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/_])|(?<=\\[nrt]))(?:M[A-P][A-Za-z0-9+/_-]{2}|b3BlbnNzaC1rZXk)")
+_KEY_START = re.compile(r"M[A-P][A-Za-z0-9+/_-]{2}|b3BlbnNzaC1rZXk")
+_WITHIN_WORD = re.compile(r"(?<=[A-Za-z0-9+/_])(?<!\\[nrt])")  # a key begins a word, or follows an escaped line break
 _PIECE = re.compile(r"[A-Za-z0-9+/_-]+")
 # What may stand between the lines of a key: space, escaped line breaks, quotes, and marks of comments or joined strings.
 _BREAK = re.compile(r"""(?:\\+[nrt]?|[\s"',#*>|]|(?<=[\s"'])(?://|\+)(?=[\s"']))+""")
@@ -77,7 +77,7 @@ def _find_keys(text: str) -> list[tuple[int, int]]:
     for m in _KEY_START.finditer(text):
         start = m.start()
         # Where the last text that was no key comes again, as in repeated lines, it is still none.
-        if start < free or (no_key and text.startswith(no_key, start)):
+        if start < free or _WITHIN_WORD.match(text, start) or (no_key and text.startswith(no_key, start)):
             continue
         end, read = _key_end(text, start)
         if end:
