@@ -515,7 +515,7 @@ def latest_child_year_upsert(spark: SparkSession, folder: str) -> DataFrame:
     resubmitted = F.col("source_file").contains("resubmissions/")
     first, again = panel.filter(~resubmitted), panel.filter(resubmitted)
     for batch in (first, again):
-        tables.upsert(table, batch, streaming_jobs.KEYS, streaming_jobs.ARRIVAL_ORDER)
+        tables.upsert(table, batch, streaming_jobs.KEYS, streaming_jobs.ARRIVAL_ORDER, part=streaming_jobs.PERIOD)
     return tables.read_current(spark, table, CARE_RECORDS_SCHEMA, streaming_jobs.KEYS, streaming_jobs.ARRIVAL_ORDER)
 
 

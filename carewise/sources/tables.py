@@ -3,11 +3,12 @@
 A table is a folder of version folders named ``v<number>-<kind>-<attempt>``:
 
 - a ``delta`` holds the rows of one merge, already reduced to one row per key;
-- a ``base`` holds the whole table as of its version number (deltas up to it included).
+- a ``base`` holds the whole table as of its version number (deltas up to it included);
+- ``parts`` hold those parts of the table, such as years, that changed since the parts before.
 
-Reading takes the newest base and every later delta and keeps the latest row
-per key, so a merge costs only the size of its rows; ``compact`` writes a new
-base when the deltas pile up. Every folder is written by Spark and counts only
+Reading takes the newest base, or the newest of each part, and every later
+delta, and keeps the latest row per key, so a merge costs only the size of its
+rows; ``compact`` writes a new base, or the changed parts, when the deltas pile up. Every folder is written by Spark and counts only
 once its ``_SUCCESS`` marker is in it, so a write that died half-way is never
 read and its retry writes a new attempt folder beside it. Nothing is deleted.
 
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_FOLDER = re.compile(r"^v(\d{12})-(base|delta)-[0-9a-f]+$")
+_FOLDER = re.compile(r"^v(\d{12})-(base|delta|parts)-[0-9a-f]+$")
 
 # Deltas after the newest base that trigger a compaction in ``upsert``.
 COMPACT_AFTER = 16
@@ -57,14 +58,25 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted({v for v, _ in _committed(spark, table)})
 
 
+def _part_folders(spark: SparkSession, folder: str) -> dict[str, str]:
+    fs, hpath = _hadoop_path(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return {name: f"{folder}/{name}" for name in names if name.startswith("part=")}
+
+
 def current_folders(spark: SparkSession, table: str) -> list[str]:
-    """The newest base (if any) and every delta after it, in version order."""
+    """The newest base, or the newest folder of each part, and every delta after it, in version order."""
     found = _committed(spark, table)
-    bases = [v for v, kind in found if kind == "base"]
-    start = max(bases) if bases else 0
-    folders = [found[(start, "base")]] if bases else []
-    folders += [found[(v, "delta")] for v, kind in sorted(found) if kind == "delta" and v > start]
-    return folders
+    start = max((v for v, kind in found if kind != "delta"), default=0)
+    if (start, "base") in found:
+        folders = [found[(start, "base")]]
+    else:
+        newest: dict[str, str] = {}
+        for v, kind in sorted(found):
+            if kind == "parts":
+                newest |= _part_folders(spark, found[(v, kind)])
+        folders = [newest[name] for name in sorted(newest)]
+    return folders + [found[(v, "delta")] for v, kind in sorted(found) if kind == "delta" and v > start]
 
 
 def committed_paths(spark: SparkSession, table: str) -> list[str]:
@@ -97,7 +109,7 @@ def read_current(spark: SparkSession, table: str, schema: T.StructType, keys: li
     if not folders:
         return None
     rows = spark.read.schema(schema).parquet(*folders)
-    if keys is None or len(folders) == 1:
+    if keys is None or len(folders) == 1 or all("/part=" in f for f in folders):
         return rows
     return latest_rows(rows, keys, order or [])
 
@@ -123,21 +135,36 @@ def _write(table: str, rows: DataFrame, version: int, kind: str, partition_by: l
     writer.parquet(target)
 
 
-def compact(table: str, schema: T.StructType, keys: list[str], order: list[str], spark: SparkSession) -> None:
-    """Write the merged table as a new base at the newest version number."""
+def compact(table: str, schema: T.StructType, keys: list[str], order: list[str], spark: SparkSession,
+            part: str | None = None) -> None:
+    """Write the merged table as a new base at the newest version number.
+
+    With ``part``, an integer key column of few values such as a year, only the
+    parts that the deltas touch are read and written; the others stay where they are.
+    """
     versions = committed_versions(spark, table)
     if not versions:
         return
-    merged = read_current(spark, table, schema, keys, order)
-    _write(table, merged, versions[-1], "base")
+    if part is None:
+        _write(table, read_current(spark, table, schema, keys, order), versions[-1], "base")
+        return
+    folders = current_folders(spark, table)
+    deltas = [f for f in folders if "/part=" not in f]
+    if not deltas:
+        return
+    changed = {f"part={row[0]}" for row in spark.read.schema(schema).parquet(*deltas).select(part).distinct().collect()}
+    touched = [f for f in folders if f.rsplit("/", 1)[-1] in changed]
+    merged = latest_rows(spark.read.schema(schema).parquet(*touched, *deltas), keys, order)
+    _write(table, merged.withColumn("part", F.col(part)), versions[-1], "parts", ["part"])
 
 
 def upsert(table: str, updates: DataFrame, keys: list[str], order: list[str], version: int | None = None,
-           compact_after: int = COMPACT_AFTER) -> int:
+           compact_after: int = COMPACT_AFTER, part: str | None = None) -> int:
     """Merge ``updates`` into the keyed ``table``: the latest row per key wins. Returns the current version.
 
     Only the updates are written (reduced to one row per key); the table is
-    compacted once ``compact_after`` deltas follow the newest base.
+    compacted once ``compact_after`` deltas follow the newest base, by ``part`` if
+    given (see ``compact``).
     """
     spark = updates.sparkSession
     versions = committed_versions(spark, table)
@@ -145,6 +172,6 @@ def upsert(table: str, updates: DataFrame, keys: list[str], order: list[str], ve
         return versions[-1]
     target = version if version is not None else (versions[-1] + 1 if versions else 1)
     _write(table, latest_rows(updates, keys, order), target, "delta")
-    if len(current_folders(spark, table)) > compact_after:
-        compact(table, updates.schema, keys, order, spark)
+    if sum("/part=" not in f for f in current_folders(spark, table)) > compact_after:
+        compact(table, updates.schema, keys, order, spark, part)
     return max(target, versions[-1] if versions else 0)

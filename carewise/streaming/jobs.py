@@ -28,7 +28,8 @@ from carewise.sources.ingest import QUARANTINE_SCHEMA, split_by_period
 from carewise.sources.panel import CARE_RECORDS_SCHEMA
 from carewise.sources.tables import committed_paths, read_current, upsert, write_version
 
-KEYS = ["StFCID", "FY"]
+PERIOD = "FY"
+KEYS = ["StFCID", PERIOD]
 ARRIVAL_ORDER = ["received_at", "source_file"]
 
 
@@ -48,7 +49,7 @@ def latest_child_year(stream: DataFrame, table: str, quarantine: str, checkpoint
         batch.persist()
         panel, bad = split_by_period(batch)
         write_version(quarantine, bad, batch_id + 1)
-        upsert(table, panel, KEYS, ARRIVAL_ORDER, version=batch_id + 1)
+        upsert(table, panel, KEYS, ARRIVAL_ORDER, version=batch_id + 1, part=PERIOD)
         batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -30,50 +30,37 @@ from carewise.survival.stats import Z_95
 ESTIMATORS = ("default", "product_limit")
 
 
-def _solve_alpha(r: np.ndarray, w: np.ndarray, s0: float) -> float:
-    """Root of sum(w r / (1 - alpha**r)) = s0 on [0, 1); 0 when every row at risk fails."""
-    total = float(np.sum(w * r))
-    if total >= s0 * (1.0 - 1e-12):
-        return 0.0
-    if np.sum(w) == 1:
-        return float((1.0 - r[0] / s0) ** (1.0 / r[0]))
-    lo, hi = 0.0, 1.0
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        value = float(np.sum(w * r / -np.expm1(r * math.log(mid)))) if mid > 0 else total
-        if value > s0:
-            hi = mid
-        else:
-            lo = mid
-        if hi - lo < 1e-15:
-            break
-    return (lo + hi) / 2.0
-
-
 def product_limit_alphas(fit: CoxFit) -> dict[float, float]:
-    """``alpha`` per event time, one grouped Spark job over the event patterns.
+    """``alpha`` per event time, searched for all times at once.
 
-    Each group holds the distinct risk scores of one event time (bounded by the
-    number of covariate patterns); the risk-set totals come from the fit.
+    With ``x = -log(alpha)``, the sum ``h`` of ``r / (1 - exp(-r x))`` over a
+    time's events falls to ``S0`` at the root. Newton's method on ``1 / h``, which
+    is concave, climbs to the root from ``d / S0`` without passing it. Each step is
+    one grouped sum over the events, so no time's events have to fit into one
+    task. ``alpha`` is 0 where every row at risk fails.
     """
     if fit.cache.get("alphas") is not None:
         return fit.cache["alphas"]
-    s0, _, _ = fit.sums.risk_sets()
-    s0_at = {float(t): float(v) for t, v, d in zip(fit.sums.time, s0, fit.sums.d) if d > 0}
-    lp = fit.spec.linear_predictor(fit.beta, fit.means)
-    events = (
-        fit.collapsed.filter(F.col("event") == 1)
-        .groupBy("time", F.exp(lp).alias("r"))
-        .agg(F.sum("w").alias("w"))
-    )
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = float(pdf["time"].iloc[0])
-        alpha = _solve_alpha(pdf["r"].to_numpy(np.float64), pdf["w"].to_numpy(np.float64), s0_at[t])
-        return pd.DataFrame({"time": [t], "alpha": [alpha]})
-
-    rows = events.groupBy("time").applyInPandas(solve, "time double, alpha double").collect()
-    fit.cache["alphas"] = {float(r["time"]): float(r["alpha"]) for r in rows}
+    sums, keep = fit.sums, fit.sums.d > 0
+    s0 = sums.risk_sets()[0][keep]
+    x = pd.Series(sums.d[keep] / s0, index=sums.time[keep])
+    s0 = pd.Series(s0, index=x.index)
+    to_solve = x.index[sums.d0[keep] < s0 * (1.0 - 1e-12)]
+    x[x.index.difference(to_solve)] = np.inf
+    risk = F.exp(fit.spec.linear_predictor(fit.beta, fit.means))
+    events = fit.collapsed.filter("event = 1").groupBy("time", risk.alias("r")).agg(F.sum("w").alias("w")).persist()
+    gone = -F.expm1(-F.col("r") * F.col("x"))
+    h = F.sum(F.col("w") * F.col("r") / gone)
+    slope = F.sum(F.col("w") * F.col("r") ** 2 * F.exp(-F.col("r") * F.col("x")) / gone**2)
+    while len(to_solve):
+        tried = pd.DataFrame({"time": to_solve, "x": x[to_solve].to_numpy()})
+        at = events.join(fit.collapsed.sparkSession.createDataFrame(tried), "time")
+        found = at.groupBy("time").agg(h.alias("h"), slope.alias("slope")).toPandas().set_index("time")
+        step = found["h"] * (found["h"] / s0[found.index] - 1.0) / found["slope"]
+        x[found.index] += step
+        to_solve = found.index[step > 1e-12 * x[found.index]]
+    events.unpersist()
+    fit.cache["alphas"] = {float(t): math.exp(-v) for t, v in x.items()}
     return fit.cache["alphas"]
 
 

@@ -70,6 +70,34 @@ def test_compaction_keeps_the_merged_table(spark, tmp_path):
     assert any("-base-" in f for f in tables.current_folders(spark, table))
 
 
+def test_compaction_by_year_leaves_other_years_alone(spark, tmp_path, monkeypatch):
+    panel = panel_of(arrivals(spark))
+    table, year = str(tmp_path / "y"), panel.agg(F.max("FY")).first()[0]
+    tables.upsert(table, panel, jobs.KEYS, jobs.ARRIVAL_ORDER, compact_after=0, part="FY")
+    before = tables.current_folders(spark, table)
+    assert len(before) == panel.select("FY").distinct().count() > 1
+    read, write = [], tables._write
+    monkeypatch.setattr(tables, "_write", lambda table, rows, *more: read.append(rows.inputFiles()) or write(table, rows, *more))
+    later = panel.filter(F.col("FY") == year).withColumns({"received_at": F.expr("received_at + INTERVAL 9 YEARS"), "TOTALREM": F.lit(9)})
+    tables.upsert(table, later, jobs.KEYS, jobs.ARRIVAL_ORDER, compact_after=0, part="FY")
+    after = tables.current_folders(spark, table)
+    assert set(before) - set(after) == {f for f in before if f.endswith(f"part={year}")} and len(after) == len(before)
+    assert {f.split("part=")[1].split("/")[0] for f in read[1] if "part=" in f} == {str(year)}
+    got = tables.read_current(spark, table, CARE_RECORDS_SCHEMA, jobs.KEYS, jobs.ARRIVAL_ORDER)
+    want = tables.latest_rows(panel.unionByName(later), jobs.KEYS, jobs.ARRIVAL_ORDER)
+    assert normalized_rows(got.collect()) == normalized_rows(want.collect())
+
+
+def test_a_whole_base_can_be_followed_by_parts(spark, tmp_path):
+    panel = panel_of(arrivals(spark))
+    table, year = str(tmp_path / "w"), panel.agg(F.max("FY")).first()[0]
+    tables.upsert(table, panel, jobs.KEYS, jobs.ARRIVAL_ORDER, compact_after=0)
+    tables.upsert(table, panel.filter(F.col("FY") == year), jobs.KEYS, jobs.ARRIVAL_ORDER, compact_after=1, part="FY")
+    assert all("/part=" in f for f in tables.current_folders(spark, table))
+    got = tables.read_current(spark, table, CARE_RECORDS_SCHEMA, jobs.KEYS, jobs.ARRIVAL_ORDER)
+    assert normalized_rows(got.collect()) == normalized_rows(tables.latest_rows(panel, jobs.KEYS, jobs.ARRIVAL_ORDER).collect())
+
+
 def test_replayed_version_is_a_no_op(spark, tmp_path):
     panel = panel_of(arrivals(spark))
     table = str(tmp_path / "t")
