@@ -3,7 +3,7 @@
 Mail addresses, IP addresses, card numbers and phone numbers are found by form.
 They also serve as seeds: the two words before a known identifier make a
 pattern, and a pattern that mostly precedes known identifiers vouches for the
-others it precedes, such as account or badge numbers that no form describes.
+others it precedes, such as account numbers or user names that no form describes.
 Those count as known in the next step, which may confirm further patterns. The
 table of patterns and identifiers is scored in Spark; texts are read once.
 """
@@ -31,6 +31,8 @@ _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TOKEN = re.compile(r"\S+")
 _EDGES = ".,;:!?()[]{}<>\"'"
+_CODED = re.compile(r"[0-9_]")  # what an identifier has and a plain word has not
+MIN_LENGTH = 4  # of an identifier found by context; shorter numbers are mostly counts
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -73,30 +75,61 @@ def find_by_form(text: str | None) -> list[tuple[str, int, int]]:
     return spans
 
 
-def identifiers(text: str | None, known: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int, bool]]:
-    """(pattern, identifier, start, end, known) of all tokens that could identify someone.
+def _coded_spans(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int, bool]]:
+    """(pattern, start, end, known) of the known spans and of all other words with a digit or an underscore.
 
-    Those are the known spans and, outside them, tokens of 5 to 40 characters
-    with three digits or more. The pattern is made of the two words before.
+    Neighbouring groups of digits and capitals make one span, as in account
+    numbers; one group of capitals alone may stand between two others.
     """
-    if not text or not (known or _DIGIT.search(text)):
-        return []
-    out, before, spans, at = [], ("", ""), sorted(known, key=lambda s: s[1:]), 0
+    out, before, after, spans, at = [], ("", ""), ("", ""), sorted(known, key=lambda s: s[1:]), 0
+    reach, spelled = -2, False  # where the last group ends if another may follow, and whether it is capitals alone
     for m in _TOKEN.finditer(text):
         while at < len(spans) and spans[at][2] <= m.start():
             at += 1
         if at < len(spans) and spans[at][1] < m.end():
             if spans[at][1] >= m.start():
-                out.append((" ".join(before), text[spans[at][1] : spans[at][2]], *spans[at][1:], True))
+                out.append((" ".join(before), *spans[at][1:], True))
                 before = (before[1], "#")
+            reach = -2
+            continue
+        coded = _CODED.search(m[0])
+        if not coded and reach < 0:
+            before = (before[1], m[0].lower())
             continue
         word = m[0].strip(_EDGES)
-        if 5 <= len(word) <= 40 and len(_DIGIT.findall(word)) >= 3:
-            start = m.start() + m[0].index(word)
-            out.append((" ".join(before), word, start, start + len(word), False))
-            before = (before[1], "#")
+        start = m.start() + m[0].find(word)
+        group = word.isascii() and word.isalnum() and word == word.upper()
+        follows = group and start == m.start() == reach + 1 and text[reach] == " "
+        open_end = group and start + len(word) == m.end()
+        if not coded:
+            reach = m.end() if follows and open_end and not spelled else -2
+            before, spelled = (before[1], m[0].lower()), True
+            continue
+        if follows:
+            out[-1] = (*out[-1][:2], start + len(word), False)
         else:
-            before = (before[1], m[0].lower()[:40])
+            out.append((" ".join(before), start, start + len(word), False))
+            after = (before[1], "#")
+        before, spelled, reach = after, False, m.end() if open_end else -2
+    return out
+
+
+def identifiers(text: str | None, known: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int, bool, bool]]:
+    """(pattern, identifier, start, end, known, telling) of everything that could identify someone.
+
+    Those are the known spans and, outside them, numbers, codes and names with a
+    digit or an underscore, of whatever length from ``MIN_LENGTH`` on. The pattern
+    is made of the two words before. Telling are those that hardly recur by
+    chance: only they speak for or against a pattern.
+    """
+    if not text or not (known or _CODED.search(text)):
+        return []
+    out = []
+    for pattern, start, end, sure in _coded_spans(text, known):
+        value = text[start:end]
+        if sure or len(value) >= MIN_LENGTH:
+            telling = sure or (len(value) > MIN_LENGTH and ("_" in value or len(_DIGIT.findall(value)) >= 3))
+            out.append((pattern, value, start, end, sure, telling))
     return out
 
 
@@ -111,7 +144,7 @@ def confirmed_patterns(links: DataFrame) -> DataFrame:
     links = written(links.groupBy("pattern", "identifier").agg(F.max("known").alias("known")), "pii-links")
     while True:
         scored = links.groupBy("pattern").agg(F.count("*").alias("n"), F.count_if("known").alias("n_known"))
-        good = (F.col("n_known") >= MIN_KNOWN) & (F.col("n_known") >= MIN_SHARE * F.col("n")) & (F.col("pattern") != " ")
+        good = (F.col("n_known") >= MIN_KNOWN) & (F.col("n_known") >= MIN_SHARE * F.col("n")) & F.col("pattern").rlike("[^# ]")
         confirmed = written(scored.filter(good).select("pattern"), "pii-patterns")
         if confirmed.isEmpty():
             return confirmed
@@ -135,15 +168,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     form. Null and empty texts have none. Repeated rows stay. Other columns are
     not read.
     """
-    token = "struct<pattern string, identifier string, start int, end int, known boolean>"
+    token = "struct<pattern string, identifier string, start int, end int, known boolean, telling boolean>"
 
     def describe(text):
         base = find_by_form(text)
         listed = join_spans(base, KINDS)
         counts = (sum(s[0] == kind for s in base) for kind in BASE_KINDS)
-        tokens = [
-            dict(zip(("pattern", "identifier", "start", "end", "known"), t, strict=True)) for t in identifiers(text, base)
-        ]
+        names = ("pattern", "identifier", "start", "end", "known", "telling")
+        tokens = [dict(zip(names, t, strict=True)) for t in identifiers(text, base)]
         return *counts, sha256_hex(listed), listed, tokens
 
     columns = ", ".join(f"n_{kind} long" for kind in BASE_KINDS)
@@ -157,7 +189,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     found = written(found.withColumn("row", F.monotonically_increasing_id()), "pii-documents")
     tokens = found.select("row", F.explode("tokens").alias("t")).select("row", "t.*")
-    patterns = confirmed_patterns(tokens.select("pattern", "identifier", "known"))
+    patterns = confirmed_patterns(tokens.filter("telling").select("pattern", "identifier", "known"))
     added = (
         tokens.filter(~F.col("known"))
         .join(patterns, "pattern", "left_semi")

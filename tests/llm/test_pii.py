@@ -5,7 +5,7 @@ import re
 
 from texts import documents, odd_documents
 
-from carewise.llm.pii import confirmed_patterns, find_by_form, find_personal_data
+from carewise.llm.pii import confirmed_patterns, find_by_form, find_personal_data, identifiers
 
 
 def luhn(digits):
@@ -51,6 +51,27 @@ def test_contexts_of_known_data_reveal_other_identifiers(spark):
     assert rows[4].spans.startswith("email:14:")
 
 
+def test_identifiers_of_any_length_and_form_are_found_after_a_confirmed_pattern(spark):
+    odd = ["DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "jsmith_ab", "K7" * 22, "ab4c", "12-34-56"]
+    texts = [f"my contact id user{i}@mail.example.com thanks" for i in range(20)]
+    texts += [f"my contact id {x}. Thanks" for x in odd] + [f"the invoice total 9{x}. Thanks" for x in odd]
+    texts += ["my contact id please", "my contact id 7 thanks", f"{'a' * 50}x id 555123", f"{'a' * 50}y id 555123"]
+    rows = {r.doc_id: r for r in find_personal_data(documents(spark, texts)).collect()}
+    for i, x in enumerate(odd, 20):
+        assert [s for s in rows[i].spans.split(",") if s.startswith("context")] == [f"context:14:{14 + len(x)}"], x
+    assert all("context" not in rows[i].spans for i in range(26, len(texts)))
+    long = [identifiers(t, [])[0][0] for t in texts[-2:]]
+    assert long[0] != long[1]
+
+
+def test_groups_end_at_punctuation_and_words(spark):
+    def found(text):
+        return [text[a:b] for _, _, a, b, *_ in identifiers(text, [])]
+
+    assert found("from 2010 2011, 2012 and 2013 AB CD 2014") == ["2010 2011", "2012", "2013", "2014"]
+    assert found("4455 6677") == ["4455 6677"] and found("1 2") == [] and found("_____ ?7777") == ["_____", "7777"]
+
+
 def test_patterns_are_confirmed_through_long_chains(spark):
     rows = [("step 0", f"mail{i}", True) for i in range(5)]
     for k in range(6):
