@@ -3,8 +3,8 @@
 A conditional random field labels the words of a text in sequence, so words
 that two languages share take the language of their surroundings, and texts
 that switch languages are divided where they switch. It learns from documents
-with a known language: stretches of them, joined across languages, serve as
-texts that switch.
+with a known language: their texts, cut into stretches that are joined across
+languages, serve as texts that switch.
 """
 
 from __future__ import annotations
@@ -26,9 +26,10 @@ from carewise.llm.word_crf import WordTagger, fit_tagger
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 3000  # documents that the model is fitted to, at most twice as many
 LEAST_DOCUMENTS = 20  # of each language
-STRETCH_WORDS = 60  # of each, one stretch of so many words at a random place
+STRETCH_WORDS = 60  # in the pieces that their texts are cut into
 BATCH_WORDS = 1 << 18  # words tagged at once; only bounds a task's memory
-_WORD = re.compile(r"[^\W\d_]+")
+# Text written without spaces counts by its length, as words of 40 letters.
+_WORD = re.compile(r"[^\W\d_]{1,40}")
 
 
 def _sample_by_language(known: DataFrame, rows: int, seed: int) -> DataFrame:
@@ -53,7 +54,7 @@ def learn_languages(
     docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, id_col: str = "doc_id", text_col: str = "text",
     lang_col: str = "lang",
 ) -> WordTagger:
-    """Fit to a seeded sample of about ``sample_documents`` documents; those without a text or language don't count.
+    """Fit to the whole texts of about ``sample_documents`` documents; those without a language don't count.
 
     Every language is in the sample, see ``_sample_by_language``.
     """
@@ -61,16 +62,10 @@ def learn_languages(
         F.col(f"`{id_col}`").alias("id"), F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text")
     ).filter("lang IS NOT NULL")
 
-    def prepare():
-        def stretch(text):
-            words = _WORD.findall(text or "")
-            at = random.Random(f"{len(words)} {words[:3]}").randrange(max(1, len(words) - STRETCH_WORDS + 1))
-            return words[at : at + STRETCH_WORDS]
-
-        return lambda texts: [list(map(stretch, texts))]
-
-    sample = _sample_by_language(known, sample_documents, seed=4)
-    rows = sorted(map(tuple, map_texts(sample, "text", prepare, "words array<string>", keep=("lang",)).collect()))
+    rows = []
+    for lang, text in sorted((r["lang"], r["text"] or "") for r in _sample_by_language(known, sample_documents, seed=4).collect()):
+        words = _WORD.findall(text)
+        rows += [(lang, words[at : at + STRETCH_WORDS]) for at in range(0, max(1, len(words)), STRETCH_WORDS)]
     rng = random.Random(4)
     rng.shuffle(rows)
     sequences = []

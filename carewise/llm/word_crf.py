@@ -10,11 +10,12 @@ import numpy as np
 
 N_FEATURES = 1 << 16
 REMEMBERED_WORDS = 1 << 18
+STEP_WORDS = 1 << 14
 
 
 def word_features(word: str) -> list[int]:
     """Feature numbers of a word: the word itself (its place in the lexicon), its affixes and its letter trigrams."""
-    text = f"<{word.lower()[:60]}>"
+    text = f"<{word.lower()}>"
     parts = ["=" + text, "^" + text[:3], "^" + text[:4], "$" + text[-3:], "$" + text[-4:]]
     parts += [text[i : i + 3] for i in range(len(text) - 2)]
     return [zlib.crc32(p.encode()) % N_FEATURES for p in parts]
@@ -116,45 +117,57 @@ class WordTagger:
         return np.split(chances, ends[:-1])
 
 
-def fit_tagger(sequences: Iterable[tuple[list[str], list[str]]], steps: int = 60, penalty: float = 1e-6) -> WordTagger:
-    """Fit to (words, labels) sequences by gradient ascent on the conditional likelihood."""
+def fit_tagger(
+    sequences: Iterable[tuple[list[str], list[str]]], passes: int = 2, least_steps: int = 60, penalty: float = 1e-6
+) -> WordTagger:
+    """Fit to (words, labels) sequences by gradient ascent on the conditional likelihood.
+
+    Each step takes the next ``STEP_WORDS`` words or so, in the given order, until
+    all were taken ``passes`` times and ``least_steps`` steps were made.
+    """
     sequences = [s for s in sequences if s[0]]
     labels = sorted({x for _, own in sequences for x in own}) or ["und"]
-    tagger = WordTagger(labels, np.zeros((N_FEATURES, len(labels))), np.zeros((len(labels), len(labels))))
-    if not sequences or len(labels) == 1:
+    size = len(labels)
+    tagger = WordTagger(labels, np.zeros((N_FEATURES, size)), np.zeros((size, size)))
+    if not sequences or size == 1:
         return tagger
     number = {x: i for i, x in enumerate(labels)}
     truth = np.array([number[x] for _, own in sequences for x in own])
     vocabulary: dict[str, int] = {}
     word = np.array([vocabulary.setdefault(w, len(vocabulary)) for words, _ in sequences for w in words])
-    first = np.zeros(len(word), bool)
-    first[np.cumsum([0, *(len(s[0]) for s in sequences[:-1])])] = True
-    features = [word_features(w) for w in vocabulary]
-    owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    used, column = np.unique(np.concatenate(features), return_inverse=True)
-    starts = np.cumsum([0, *map(len, features[:-1])])
-    size = len(labels)
-    inner = np.flatnonzero(~first)
-    seen = np.bincount(truth[inner - 1] * size + truth[inner], minlength=size * size).reshape(size, size)
-    theta = np.zeros((len(used) + size, size))  # feature weights, then transitions
+    features = [np.array(word_features(w)) for w in vocabulary]
+    begins = np.cumsum([0, *(len(s[0]) for s in sequences)])
+    cuts = np.unique(begins[np.searchsorted(begins, np.arange(0, len(word), STEP_WORDS))])
+    batches = list(zip(cuts, [*cuts[1:], len(word)], strict=True))
+    batches = [(a, b) for a, b in batches if a < b]
+    theta = np.zeros((N_FEATURES + size, size))  # feature weights, then transitions
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
+    steps = max(least_steps, passes * len(batches))
     for step in range(1, steps + 1):
-        by_word = np.add.reduceat(theta[column], starts, axis=0)
-        moves = theta[len(used) :]
-        chances, ahead, onward = chain_marginals(by_word[word], moves, first)
+        a, b = batches[step % len(batches)]
+        own = truth[a:b]
+        first = np.zeros(b - a, bool)
+        first[begins[np.searchsorted(begins, a) : np.searchsorted(begins, b)] - a] = True
+        inner = np.flatnonzero(~first)
+        known, at = np.unique(word[a:b], return_inverse=True)
+        column = np.concatenate([features[w] for w in known])
+        lengths = [len(features[w]) for w in known]
+        by_word = np.add.reduceat(theta[column], np.cumsum([0, *lengths[:-1]]), axis=0)
+        moves = theta[N_FEATURES:]
+        chances, ahead, onward = chain_marginals(by_word[at], moves, first)
         pairs = ahead[inner - 1][:, :, None] * np.exp(moves) * onward[inner][:, None, :]
         expected = (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+        seen = np.bincount(own[inner - 1] * size + own[inner], minlength=size * size).reshape(size, size)
         error = -chances
-        error[np.arange(len(word)), truth] += 1
+        error[np.arange(b - a), own] += 1
         gradient = np.empty_like(theta)
         for label in range(size):
-            per_word = np.bincount(word, error[:, label], minlength=len(vocabulary))
-            gradient[: len(used), label] = np.bincount(column, per_word[owner], minlength=len(used))
-        gradient[len(used) :] = seen - expected
-        gradient = gradient / len(word) - penalty * theta
+            per_word = np.bincount(at, error[:, label], minlength=len(known))
+            gradient[:N_FEATURES, label] = np.bincount(column, np.repeat(per_word, lengths), minlength=N_FEATURES)
+        gradient[N_FEATURES:] = seen - expected
+        gradient = gradient / (b - a) - penalty * theta
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         theta += 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    tagger.weights[used] = theta[: len(used)]
-    tagger.transitions = theta[len(used) :]
+    tagger.weights, tagger.transitions = theta[:N_FEATURES], theta[N_FEATURES:]
     return tagger

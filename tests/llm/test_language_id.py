@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from texts import documents, odd_documents
 
 from carewise.llm.language_id import keep_languages, learn_languages, tag_languages
-from carewise.llm.word_crf import chain_marginals
+from carewise.llm.word_crf import chain_marginals, word_features
 
 WORDS = {"en": "the cat and this house with thing".split(), "fr": "le chat et cette maison avec chose".split()}
 
@@ -61,6 +61,22 @@ def test_rare_languages_are_learned(spark):
     assert learn_languages(docs, sample_documents=50).labels == ["en", "fr"]
 
 
+def test_every_letter_counts(spark):
+    assert word_features("a" * 70 + "b") != word_features("a" * 70 + "c")
+    # Made-up texts without spaces: the last part, in other letters, is longer than the first.
+    docs = documents(spark, ["абвг" * 50] * 30 + ["δεζη" * 50] * 30, langs={i: "xy"[i // 30] for i in range(60)})
+    tagger = learn_languages(docs)
+    (row,) = tag_languages(documents(spark, ["абвг" * 20 + "δεζη" * 50]), tagger).collect()
+    assert row.lang_pred == "y" and row.parts == "x:0:80,y:80:280"
+
+
+def test_whole_texts_are_learned(spark):
+    start = "one and the same beginning " * 40
+    docs = documents(spark, [start + "red green blue " * 9] * 30 + [start + "rot blau gelb " * 9] * 30, langs={i: "ed"[i // 30] for i in range(60)})
+    rows = tag_languages(documents(spark, ["green blue", "gelb rot"]), learn_languages(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in rows} == {0: "e", 1: "d"}
+
+
 def test_odd_rows(spark):
     tagger = learn_languages(corpus(spark, 20))
     docs = odd_documents(spark).selectExpr("*", "1 AS score", "2 AS parts")
