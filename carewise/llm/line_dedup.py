@@ -249,6 +249,12 @@ def repeated_passages(
     with a null or wordless text, have no rows; rows with the same id count as
     one document. Other columns are not read.
     """
+    found = _passages(docs, min_chars, id_col, text_col)
+    return found.select(F.col("id").alias(id_col), "start", "end", F.col("first_id").alias("first_doc_id"))
+
+
+def _passages(docs: DataFrame, min_chars: int, id_col: str, text_col: str) -> DataFrame:
+    """Repeated passages by ``id`` and ``text``, the crc32 of the text they are in."""
     units = written(_units(docs, id_col, text_col), "line-units")
     stretches = written(_stretches(_recurring(units, "repeated-units"), min_chars), "line-stretches")
     long = stretches.filter("first_id IS NULL").drop("first_id")
@@ -265,22 +271,21 @@ def repeated_passages(
     passages = passages.filter(F.col("end") - F.col("start") >= min_chars)
     outer = Window.partitionBy("id", "text").orderBy("start", F.desc("end"), "first_id")
     covered = F.max("end").over(outer.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        passages.withColumn("covered", covered)
-        .filter("covered IS NULL OR end > covered")
-        .select(F.col("id").alias(id_col), "start", "end", F.col("first_id").alias("first_doc_id"))
-    )
+    return passages.withColumn("covered", covered).filter("covered IS NULL OR end > covered")
 
 
 def remove_repeated_passages(
     docs: DataFrame, min_chars: int = MIN_CHARS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` without those passages; ``removed`` holds their (start, end) offsets in the original text."""
-    passages = repeated_passages(docs, min_chars, id_col, text_col)
-    cuts = passages.groupBy(F.col(f"`{id_col}`").alias("__id")).agg(
+    """``docs`` without those passages; ``removed`` holds their (start, end) offsets in the original text.
+
+    Where different texts share an id, each loses its own passages only.
+    """
+    cuts = _passages(docs, min_chars, id_col, text_col).groupBy(F.col("id").alias("__id"), F.col("text").alias("__text")).agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
     )
-    joined = docs.drop("removed").join(cuts, F.col(f"`{id_col}`") == F.col("__id"), "left").drop("__id")
+    own = (F.col(f"`{id_col}`") == F.col("__id")) & (F.crc32(F.col(f"`{text_col}`").cast("binary")) == F.col("__text"))
+    joined = docs.drop("removed").join(cuts, own, "left").drop("__id", "__text")
     at = joined.columns.index(text_col)
 
     def cut(batches):

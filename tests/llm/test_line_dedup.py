@@ -67,6 +67,15 @@ def test_a_passage_is_found_whoever_holds_its_single_lines(spark):
     assert (row.doc_id, row.first_doc_id, texts[4][row.start : row.end]) == (4, 3, passage)
 
 
+def test_texts_that_share_an_id_lose_their_own_passages_only(spark):
+    rng = random.Random(14)
+    line, other = prose(rng, 40), prose(rng, 120)
+    rows = documents(spark, [line, f"{prose(rng, 20)}\n{line}"]).union(documents(spark, [other], first_id=1))
+    left = {r.text: r.removed for r in remove_repeated_passages(rows).collect()}
+    assert len(left) == 3 and left[line] is None and left[other] is None
+    assert sum(spans is not None for spans in left.values()) == 1
+
+
 def test_texts_of_one_repeated_word(spark):
     rows = repeated_passages(documents(spark, ["again " * 80, "a few words first " + "again " * 70])).collect()
     assert {r.doc_id for r in rows} == {0, 1}
