@@ -72,7 +72,28 @@ def design_spec(rows: DataFrame, numeric: list[str], categorical: list[str]) ->
     return DesignSpec(tuple(numeric), tuple(categorical), levels)
 
 
+def column_names(terms: list[str], taken: list[str]) -> list[str]:
+    """Names for the columns of ``terms`` that also differ without regard to case, as most tables require.
+
+    A term keeps its name unless an earlier column has it in another case, as
+    with ``StMS`` and ``Stms``; it then gets the first free number after it (``Stms_2``).
+    """
+    reserved = {name.lower() for name in [*taken, *terms]}
+    used = {name.lower() for name in taken}
+    names = []
+    for term in terms:
+        name, number = term, 2
+        if term.lower() in used:
+            while f"{term}_{number}".lower() in reserved | used:
+                number += 1
+            name = f"{term}_{number}"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def design_matrix(rows: DataFrame, spec: DesignSpec, keep: list[str], time: str, event: str) -> DataFrame:
-    """``keep`` columns, then time and event, then one double column per term."""
-    terms = [expr.alias(name) for expr, name in zip(spec.columns(), spec.terms)]
+    """``keep`` columns, then time and event, then one double column per term, named by ``column_names``."""
+    names = column_names(spec.terms, [*keep, "time", "event"])
+    terms = [expr.alias(name) for expr, name in zip(spec.columns(), names)]
     return rows.select(*keep, F.col(time).alias("time"), F.col(event).alias("event"), *terms)

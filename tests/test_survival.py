@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carewise.survival import concordance, cox, curves, report
-from carewise.survival.design import DesignSpec, design_spec
+from carewise.survival.design import DesignSpec, design_matrix, design_spec
 from carewise.survival.stats import chi2_upper_tail
 
 SIX_ROWS = [(1.0, 1, 1.0), (1.0, 0, 1.0), (6.0, 1, 1.0), (6.0, 1, 0.0), (8.0, 0, 0.0), (9.0, 1, 0.0)]
@@ -228,3 +228,16 @@ def test_tie_sums_equal_the_sums_over_each_event(share, d):
     assert tied.f_inv[0] * d0 == pytest.approx((f / a).sum() * d0, abs=1e-10 * inv)
     assert tied.f_inv2[0] * d0 * s0 == pytest.approx((f / a**2).sum() * d0 * s0, abs=1e-10 * inv2)
     assert tied.ff_inv2[0] * d0**2 == pytest.approx((f**2 / a**2).sum() * d0**2, abs=1e-10 * inv2)
+
+
+def test_matrix_of_levels_that_differ_in_case_only_can_be_written(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [("a", 1, 0, "AZ"), ("b", 2, 1, "MS"), ("c", 3, 1, "ms"), ("d", 4, 0, "ms")], "id string, y int, e int, St string"
+    )
+    matrix = design_matrix(rows, design_spec(rows, [], ["St"]), ["id"], "y", "e")
+    matrix.write.parquet(f"{tmp_path}/matrix")
+    written = spark.read.parquet(f"{tmp_path}/matrix")
+    assert written.columns == ["id", "time", "event", "StMS", "Stms_2"]
+    assert [tuple(r) for r in written.orderBy("id").collect()] == [
+        ("a", 1, 0, 0.0, 0.0), ("b", 2, 1, 1.0, 0.0), ("c", 3, 1, 0.0, 1.0), ("d", 4, 0, 0.0, 1.0)
+    ]
