@@ -85,7 +85,9 @@ def arrivals_by_month(stream: DataFrame, target: str, checkpoint: str, available
         table = f"{target}/{name}"
 
         def apply(batch: DataFrame, batch_id: int, table: str = table) -> None:
+            batch.persist()
             upsert(table, batch, keys, ["n"], version=batch_id + 1)
+            batch.unpersist()
 
         writer = (
             totals.writeStream.outputMode("update")
