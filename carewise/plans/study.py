@@ -25,7 +25,7 @@ def study_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame]
     summary = materialize(cohorts.child_summary(panel))
     baseline = history.baseline_snapshot(panel, summary)
     profile = materialize(prevalence.compare_populations(baseline))
-    spell_table = materialize(spells.reentry_spells(panel, summary))
+    spell_table = materialize(spells.reentry_spells(history.index_child_records(panel), summary))
     rows, fit = reentry_model.fit_reentry_model(spell_table)
     profiles = read_curve_profiles(spark, table_path(folder, "curve_profiles"))
     at_times = curves.curves_at_times(fit, profiles, keep=["profile_id", "scenario", "profile_no"])

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from carewise.functions.key_marks import key_hashes, marked_rows, repeated_keys
+from carewise.operators import history
 from carewise.sources import tables
 from carewise.sources.panel import CARE_RECORDS_SCHEMA
 from panels import record
@@ -33,3 +34,9 @@ def test_latest_rows_moves_repeated_keys_only(spark):
     assert single.count() == 400
     assert single.select("place", "now").distinct().count() == 4
     assert [r.DISREASN for r in latest.filter("StFCID = 'TX01'").orderBy("FY").collect()] == [3, 1]
+
+
+def test_histories_start_from_the_records_of_index_children(spark):
+    kept = history.index_child_records(children(spark))
+    assert kept.filter("StFCID = 'TX01'").count() == 3
+    assert kept.count() <= 5
