@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carewise.functions.columns import id_prefix, safe_ratio
+from carewise.functions.key_marks import marked_rows, repeated_keys
 from carewise.operators.rules import DEFAULT_RULES, StudyRules
 
 ARRIVAL_COLUMNS = ["source_file", "received_at"]
@@ -34,18 +35,13 @@ def _value_columns(df: DataFrame, rules: StudyRules) -> list[str]:
 
 
 def _resubmitted(panel: DataFrame, rules: StudyRules) -> DataFrame:
-    """The records of child-years that have two or more.
+    """All records of child-years that have two or more, and by chance few others.
 
     Few child-years do, so they are found by their keys alone, and the other
-    columns are read and compared for these records only.
+    columns are compared for these records only.
     """
-    repeated = (
-        panel.groupBy(F.col(rules.entity).alias("_entity"), F.col(rules.period).alias("_period"))
-        .agg(F.count("*").alias("_n"))
-        .filter("_n > 1")
-    )
-    same = F.col(rules.entity).eqNullSafe(F.col("_entity")) & F.col(rules.period).eqNullSafe(F.col("_period"))
-    return panel.join(repeated, same, "left_semi")
+    key = [rules.entity, rules.period]
+    return marked_rows(panel, key, repeated_keys(panel, key))
 
 
 def duplicate_child_years(panel: DataFrame, rules: StudyRules = DEFAULT_RULES) -> DataFrame:
@@ -55,7 +51,7 @@ def duplicate_child_years(panel: DataFrame, rules: StudyRules = DEFAULT_RULES) -
         F.count("*").alias("n_rows"),
         F.count_distinct(version).alias("n_versions"),
         F.max("received_at").alias("latest_received"),
-    )
+    ).filter("n_rows > 1")
     return keyed.select(
         rules.entity, rules.period, "n_rows", "n_versions",
         (F.col("n_versions") > 1).alias("conflicting"), "latest_received",

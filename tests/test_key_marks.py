@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from carewise.functions.key_marks import key_hashes, marked_rows, repeated_keys
-from carewise.operators import history
+from carewise.operators import history, quality
+from carewise.operators.rules import DEFAULT_RULES
 from carewise.sources import tables
 from carewise.sources.panel import CARE_RECORDS_SCHEMA
 from panels import record
@@ -40,3 +41,9 @@ def test_histories_start_from_the_records_of_index_children(spark):
     kept = history.index_child_records(children(spark))
     assert kept.filter("StFCID = 'TX01'").count() == 3
     assert kept.count() <= 5
+
+
+def test_resubmission_reports_compare_repeated_child_years_only(spark):
+    panel = children(spark)
+    assert quality._resubmitted(panel, DEFAULT_RULES).count() <= 4
+    assert [(r.StFCID, r.FY, r.n_rows, r.n_versions) for r in quality.duplicate_child_years(panel).collect()] == [("TX01", 2012, 2, 2)]
