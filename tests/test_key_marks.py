@@ -47,3 +47,4 @@ def test_resubmission_reports_compare_repeated_child_years_only(spark):
     panel = children(spark)
     assert quality._resubmitted(panel, DEFAULT_RULES).count() <= 4
     assert [(r.StFCID, r.FY, r.n_rows, r.n_versions) for r in quality.duplicate_child_years(panel).collect()] == [("TX01", 2012, 2, 2)]
+    assert [(r.column_name, r.n_values) for r in quality.resubmission_changes(panel).collect()] == [("DISREASN", 2)]
