@@ -191,7 +191,48 @@ def time_sums(collapsed: DataFrame, beta: np.ndarray, means: np.ndarray) -> Time
 
 
 def model_sums(patterns: DataFrame, betas: dict[int, np.ndarray], means: np.ndarray) -> dict[int, TimeSums]:
-    """One Spark job for several models: the per-time sums of each at its own coefficients.
+    """One Spark job for several models: the per-time sums of each at its own coefficients."""
+    p = means.shape[1]
+    keys, mat = _merged(_task_sums(patterns, betas, means).toPandas(), p)
+    return {model: _as_sums(keys[keys[:, 0] == model, 1], mat[keys[:, 0] == model], p) for model in betas}
+
+
+def model_likelihoods(
+    patterns: DataFrame, betas: dict[int, np.ndarray], means: np.ndarray, ties: str
+) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
+    """One Spark job for several models: the ``likelihood`` of each at its own coefficients.
+
+    The per-time sums are brought together per model by Spark, so the driver
+    gets one likelihood, score and information matrix per model, however many
+    times and tasks there are.
+    """
+    p = means.shape[1]
+
+    def of_model(pdf):
+        keys, mat = _merged(pdf, p)
+        loglik, score, info = likelihood(_as_sums(keys[:, 1], mat, p), ties)
+        return pd.DataFrame({"model": pdf["model"].iloc[:1], "found": [np.concatenate([[loglik], score, info.ravel()]).tobytes()]})
+
+    found = _task_sums(patterns, betas, means).groupBy("model").applyInPandas(of_model, "model int, found binary")
+    out = {}
+    for row in found.collect():
+        values = np.frombuffer(row["found"], np.float64)
+        out[row["model"]] = float(values[0]), values[1 : p + 1], values[p + 1 :].reshape(p, p)
+    return out
+
+
+def _merged(partials: pd.DataFrame, p: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (model, time) of the tasks' sums, in order, and the total for each."""
+    size = _layout(p)["_size"].start
+    sent = np.frombuffer(b"".join(partials["sums"]), np.float64).reshape(len(partials), size)
+    keys, inverse = _distinct(partials["model"].to_numpy(np.int64), partials["time"].to_numpy(np.float64))
+    mat = np.zeros((len(keys), size))
+    np.add.at(mat, inverse, sent)
+    return keys, mat
+
+
+def _task_sums(patterns: DataFrame, betas: dict[int, np.ndarray], means: np.ndarray) -> DataFrame:
+    """Each task's sums per model and time, with every model at its own coefficients.
 
     ``_model`` numbers the model that a pattern belongs to. All models have the
     same number of terms; ``means`` has a row for each, and those without
@@ -265,14 +306,9 @@ def model_sums(patterns: DataFrame, betas: dict[int, np.ndarray], means: np.ndar
 
     if len(betas) < len(m):
         patterns = patterns.filter(F.col("_model").isin(list(betas)))
-    partials = patterns.select("_model", "time", "event", "w", "_x").mapInPandas(
+    return patterns.select("_model", "time", "event", "w", "_x").mapInPandas(
         partial_sums, "model int, time double, sums binary"
-    ).collect()
-    sent = np.frombuffer(b"".join(r["sums"] for r in partials), np.float64).reshape(len(partials), size)
-    keys, inverse = _distinct(np.array([r["model"] for r in partials]), np.array([r["time"] for r in partials], np.float64))
-    mat = np.zeros((len(keys), size))
-    np.add.at(mat, inverse, sent)
-    return {model: _as_sums(keys[keys[:, 0] == model, 1], mat[keys[:, 0] == model], p) for model in betas}
+    )
 
 
 def _distinct(model: np.ndarray, time: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -357,7 +393,7 @@ class Maximum:
 
     beta: np.ndarray
     last_step: np.ndarray
-    sums: TimeSums
+    sums: TimeSums | None  # None if the search was given likelihoods
     loglik_null: float
     loglik: float
     info: np.ndarray
@@ -373,16 +409,18 @@ class Maximum:
         return np.linalg.pinv(self.info) if self.singular else np.linalg.inv(self.info)
 
 
-def newton_search(p: int, ties: str, eps: float) -> Generator[np.ndarray, TimeSums, Maximum]:
+def newton_search(p: int, ties: str, eps: float) -> Generator[np.ndarray, TimeSums | tuple, Maximum]:
     """Newton steps from zero: yields coefficients, takes their per-time sums, and returns the maximum.
 
+    In place of the sums it also takes the ``likelihood`` that follows from them.
+
     Steps go on until the log-likelihood changes by at most ``eps`` of its
     value, however many that takes, or until no step raises it. The latter
     counts as converged only if the last step promised no more than that.
     """
     beta, last_step = np.zeros(p), np.zeros(p)
     sums = yield beta
-    loglik, score, info = likelihood(sums, ties)
+    loglik, score, info = sums if isinstance(sums, tuple) else likelihood(sums, ties)
     loglik_null, iterations, converged = loglik, 0, False
     step, singular = solve_information(info, score)
     score_test = float(score @ step)
@@ -394,7 +432,7 @@ def newton_search(p: int, ties: str, eps: float) -> Generator[np.ndarray, TimeSu
         converged = gain <= eps * abs(loglik)
         while True:
             c_sums = yield candidate
-            c_loglik, c_score, c_info = likelihood(c_sums, ties)
+            c_loglik, c_score, c_info = c_sums if isinstance(c_sums, tuple) else likelihood(c_sums, ties)
             if np.isfinite(c_loglik) and c_loglik >= loglik:
                 break
             candidate, gain = (candidate + beta) / 2.0, gain / 2.0
@@ -412,16 +450,20 @@ def newton_search(p: int, ties: str, eps: float) -> Generator[np.ndarray, TimeSu
     if p and np.all(np.isfinite(info)):
         eig = np.linalg.eigvalsh(info)
         singular = singular or bool(eig[0] <= max(eig[-1], 1.0) * 1e-13)
+    sums = None if isinstance(sums, tuple) else sums
     return Maximum(beta, last_step, sums, loglik_null, loglik, info, score_test, iterations, converged, singular)
 
 
-def search_maxima(patterns: DataFrame, means: np.ndarray, ties: str, eps: float) -> dict[int, Maximum]:
-    """Fit the models numbered in ``_model`` together: each round is one Spark job for all that still search."""
+def search_maxima(patterns: DataFrame, means: np.ndarray, ties: str, eps: float, keep_sums: bool = True) -> dict[int, Maximum]:
+    """Fit the models numbered in ``_model`` together: each round is one Spark job for all that still search.
+
+    Without ``keep_sums``, the per-time sums stay in the tasks and only likelihoods come to the driver.
+    """
     searches = {model: newton_search(means.shape[1], ties, eps) for model in range(len(means))}
     wanted = {model: next(search) for model, search in searches.items()}
     found = {}
     while wanted:
-        sums = model_sums(patterns, wanted, means)
+        sums = model_sums(patterns, wanted, means) if keep_sums else model_likelihoods(patterns, wanted, means, ties)
         for model in list(wanted):
             try:
                 wanted[model] = searches[model].send(sums[model])

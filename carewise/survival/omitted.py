@@ -63,7 +63,7 @@ def omitted_covariates(
         place = F.create_map(*(c for at, model in enumerate(fitted) for c in (F.lit(model), F.lit(at))))
         usable = patterns.filter(F.col("_model").isin(fitted)).withColumn("_model", place[F.col("_model")])
         usable = in_few_tasks(usable, sum(totals[m][0]["patterns"] for m in fitted))
-        maxima = search_maxima(usable, np.array([totals[m][1] for m in fitted]), ties, eps)
+        maxima = search_maxima(usable, np.array([totals[m][1] for m in fitted]), ties, eps, keep_sums=False)
         infinite = unbounded_terms(usable, maxima, np.array([totals[m][2] for m in fitted]))
         for at, model in enumerate(fitted):
             out[model] = (*out[model][:3], *_estimates(maxima[at], infinite[at][-1], totals[model][2][-1]))

@@ -84,3 +84,20 @@ def test_a_search_that_cannot_step_has_not_converged():
         while True:
             search.send(sums(3.0))
     assert not ended.value.value.converged
+
+
+def test_per_time_sums_of_candidates_stay_in_the_tasks(spark, monkeypatch):
+    data = rows(spark).cache()
+    spec = design_spec(data, ["age"], ["g"])
+    patterns = cox.collapse(data, spec.covariates, "time", "event").withColumns({"_x": F.array(*spec.columns()), "_model": F.lit(0)})
+    beta, means = {0: np.array([0.1, -0.2, 0.3])}, np.array([[4.0, 0.3, 0.3]])
+    want = cox.likelihood(cox.model_sums(patterns, beta, means)[0])
+    got = cox.model_likelihoods(patterns.repartition(3), beta, means, "efron")[0]
+    for a, b in zip(got, want):
+        assert a == pytest.approx(b)
+
+    def sent(*_):
+        raise AssertionError("per-time sums were sent to the driver")
+
+    monkeypatch.setattr(cox, "model_sums", sent)
+    assert omitted_covariates(spark, data, spec, {"flag": F.col("flag")}, "time", "event").first().coef is not None
