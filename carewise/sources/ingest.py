@@ -82,6 +82,14 @@ def split_by_period(records: DataFrame, period: str = "FY") -> tuple[DataFrame,
     return panel, quarantine
 
 
+def in_even_pieces(panel: DataFrame, period: str = "FY", entity: str = "StFCID") -> DataFrame:
+    """``panel`` dealt into pieces of bounded size, as each task sorts its rows by year before it writes them.
+
+    The pieces of a stored file can be as large as whoever wrote it chose.
+    """
+    return panel.hint("rebalance", period, entity)
+
+
 def ingest_extracts(spark: SparkSession, source: str, target: str) -> tuple[str, str]:
     """Read extracts with the declared schema and write ``<target>/panel`` (by FY) and ``<target>/quarantine``.
 
@@ -94,7 +102,7 @@ def ingest_extracts(spark: SparkSession, source: str, target: str) -> tuple[str,
     records = present_columns(spark.read.schema(marked(CARE_RECORDS_SCHEMA, absent)).parquet(source), absent)
     panel, quarantine = split_by_period(records)
     panel_path, quarantine_path = f"{target}/panel", f"{target}/quarantine"
-    panel.write.mode("errorifexists").partitionBy("FY").parquet(panel_path)
+    in_even_pieces(panel).write.mode("errorifexists").partitionBy("FY").parquet(panel_path)
     quarantine.write.mode("errorifexists").parquet(quarantine_path)
     return panel_path, quarantine_path
 

@@ -262,3 +262,24 @@ def test_unfinished_write_is_ignored_and_retried(spark, tmp_path):
     assert tables.committed_versions(spark, table) == [1, 2]
     got = tables.read_current(spark, table, CARE_RECORDS_SCHEMA, jobs.KEYS, jobs.ARRIVAL_ORDER).collect()
     assert normalized_rows(got) == normalized_rows(tables.latest_rows(panel, jobs.KEYS, jobs.ARRIVAL_ORDER).collect())
+
+
+@pytest.mark.parametrize("incremental", [False])
+def test_ingest_deals_a_large_piece_of_a_file_among_tasks(spark, tmp_path, incremental):
+    """A file in one piece is sorted and written by several tasks, each of which leaves a file of its own."""
+    rows = [record(f"TX{i:05}", 2012, 1, 0, 1, "open", "2005-06-15", 1, 1, 0) for i in range(3000)]
+    spark.createDataFrame(rows, CARE_RECORDS_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/in")
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for size in sizes:
+        spark.conf.set(size, "10k")
+    try:
+        if incremental:
+            ingest.ingest_incremental(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        else:
+            ingest.ingest_extracts(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    written = ingest.read_written_panel(spark, f"{tmp_path}/out/panel")
+    assert written.count() == 3000
+    assert len(written.inputFiles()) > 1
