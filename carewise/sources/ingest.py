@@ -135,7 +135,7 @@ def ingest_incremental(spark: SparkSession, landing: str, target: str, max_files
     )
     panel, quarantine = split_by_period(present_columns(stream, absent))
     queries = [
-        panel.writeStream.format("parquet")
+        in_even_pieces(panel).writeStream.format("parquet")
         .option("checkpointLocation", f"{target}/_checkpoints/panel")
         .partitionBy("FY")
         .trigger(availableNow=True)

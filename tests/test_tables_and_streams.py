@@ -264,7 +264,7 @@ def test_unfinished_write_is_ignored_and_retried(spark, tmp_path):
     assert normalized_rows(got) == normalized_rows(tables.latest_rows(panel, jobs.KEYS, jobs.ARRIVAL_ORDER).collect())
 
 
-@pytest.mark.parametrize("incremental", [False])
+@pytest.mark.parametrize("incremental", [False, True])
 def test_ingest_deals_a_large_piece_of_a_file_among_tasks(spark, tmp_path, incremental):
     """A file in one piece is sorted and written by several tasks, each of which leaves a file of its own."""
     rows = [record(f"TX{i:05}", 2012, 1, 0, 1, "open", "2005-06-15", 1, 1, 0) for i in range(3000)]
