@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # Bits of the set: at most a million words of 64, whatever the number of keys.
 BITS = 2**26
 
+# Where all keys of a large table are compared, they are dealt into this many parts, so that a task holds few of them.
+PARTS = 200
+
 
 def key_hashes(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One hash per row, ``_key``, equal for equal keys (nulls count as equal)."""
@@ -24,8 +27,14 @@ def key_hashes(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Hashes of the keys that two or more rows have."""
-    return key_hashes(rows, keys).groupBy("_key").agg(F.count("*").alias("_n")).filter("_n > 1").select("_key")
+    """Hashes of the keys that two or more rows have.
+
+    Most keys are alone, so counting them before they are dealt would hold a
+    task's whole share of the table in memory and save nothing. A task holds
+    each of its hashes once, however many rows have it.
+    """
+    dealt = key_hashes(rows, keys).repartition(PARTS, "_key")
+    return dealt.groupBy("_key").agg(F.count("*").alias("_n")).filter("_n > 1").select("_key")
 
 
 def with_mark(rows: DataFrame, keys: list[str], wanted: DataFrame) -> DataFrame:

@@ -64,8 +64,10 @@ def resubmission_changes(panel: DataFrame, rules: StudyRules = DEFAULT_RULES) ->
     Records are first collapsed to distinct versions (all columns but the
     arrival ones) with their latest arrival; partial aggregation does this
     before the shuffle, so a child-year with a huge number of copies or
-    resubmissions shrinks to its few versions. The latest value of a column is
-    the one on the versions that arrived last; if those disagree it is NULL.
+    resubmissions shrinks to its few versions. Each version is then compared
+    with one that arrived last, and only the columns that differ from it become
+    rows. The latest value of a column is the one on the versions that arrived
+    last; if those disagree it is NULL.
     """
     key = [rules.entity, rules.period]
     columns = _value_columns(panel, rules)
@@ -73,26 +75,31 @@ def resubmission_changes(panel: DataFrame, rules: StudyRules = DEFAULT_RULES) ->
     versions = _resubmitted(panel, rules).groupBy(*key, *columns).agg(F.max("received_at").alias("_arrived"))
     keyed = (
         versions.groupBy(*key)
-        .agg(F.count("*").alias("_versions"), F.max("_arrived").alias("_latest"))
+        .agg(F.count("*").alias("_versions"), F.max(F.struct("_arrived", *columns)).alias("_last"))
         .filter(F.col("_versions") >= 2)
         .drop("_versions")
     )
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("_value")) for c in columns]
-    )
-    longed = versions.join(keyed, key, "inner").select(
-        *key, (F.col("_arrived") == F.col("_latest")).alias("_is_latest"), F.inline(pairs)
-    )
-    values = longed.groupBy(*key, "column_name", "_value").agg(F.bool_or("_is_latest").alias("_in_latest"))
-    per_column = values.groupBy(*key, "column_name").agg(
-        F.count("*").alias("n_values"),
-        F.count_if("_in_latest").alias("_n_latest"),
-        F.max(F.when(F.col("_in_latest"), F.col("_value"))).alias("_latest_value"),
-    )
-    return per_column.filter(F.col("n_values") > 1).select(
-        *key, "column_name", "n_values",
-        F.when(F.col("_n_latest") == 1, F.col("_latest_value")).alias("latest_value"),
+    differing = F.array_compact(
+        F.array(
+            *[
+                F.when(
+                    ~F.col(c).eqNullSafe(F.col(f"_last.{c}")),
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.col(c).cast("string").alias("_value"),
+                        F.col(f"_last.{c}").cast("string").alias("_last_value"),
+                    ),
+                )
+                for c in columns
+            ]
+        )
     )
+    is_latest = F.col("_arrived").eqNullSafe(F.col("_last._arrived"))
+    longed = versions.join(keyed, key, "inner").select(*key, is_latest.alias("_is_latest"), F.inline(differing))
+    values = longed.groupBy(*key, "column_name", "_last_value", "_value").agg(F.bool_or("_is_latest").alias("_in_latest"))
+    return values.groupBy(*key, "column_name", "_last_value").agg(
+        (F.count("*") + 1).alias("n_values"), F.bool_or("_in_latest").alias("_disputed")
+    ).select(*key, "column_name", "n_values", F.when(~F.col("_disputed"), F.col("_last_value")).alias("latest_value"))
 
 
 def coded_columns(records: DataFrame, code_book: DataFrame) -> list[str]:

@@ -1,5 +1,7 @@
 """Steps that concern the records of few keys leave all other records where they are."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from carewise.functions.key_marks import key_hashes, marked_rows, repeated_keys
@@ -48,3 +50,27 @@ def test_resubmission_reports_compare_repeated_child_years_only(spark):
     assert quality._resubmitted(panel, DEFAULT_RULES).count() <= 4
     assert [(r.StFCID, r.FY, r.n_rows, r.n_versions) for r in quality.duplicate_child_years(panel).collect()] == [("TX01", 2012, 2, 2)]
     assert [(r.column_name, r.n_values) for r in quality.resubmission_changes(panel).collect()] == [("DISREASN", 2)]
+
+
+def test_keys_are_compared_in_many_parts(spark):
+    rows = spark.range(3000).selectExpr("id % 1500 AS a")
+    places = repeated_keys(rows, ["a"]).select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()
+    assert sum(r["count"] for r in places) == 1500
+    assert max(r["count"] for r in places) < 50
+
+
+def test_changes_with_missing_and_disputed_latest_values(spark):
+    def resubmitted(place, second, **codes):
+        made_up = {"StFCID": "TX01", "FY": 2012, "received_at": datetime(2013, 1, 1, 0, 0, second), "source_file": place}
+        return tuple((made_up | codes).get(c) for c in CARE_RECORDS_SCHEMA.names)
+
+    rows = [
+        resubmitted("a", 1, SEX=1, MR=1, HOUSING=0, NEGLECT=1),
+        resubmitted("b", 2, SEX=2, MR=None, HOUSING=1, NEGLECT=1),
+        resubmitted("c", 2, SEX=3, MR=None, HOUSING=1, NEGLECT=1),
+        resubmitted("d", 2, SEX=3, MR=None, HOUSING=1, NEGLECT=1),
+    ]
+    changes = quality.resubmission_changes(spark.createDataFrame(rows, CARE_RECORDS_SCHEMA))
+    assert {(r.column_name, r.n_values, r.latest_value) for r in changes.collect()} == {
+        ("SEX", 3, None), ("MR", 2, None), ("HOUSING", 2, "1"),
+    }
