@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carewise.functions.key_marks import PARTS
 from carewise.operators.rules import DEFAULT_RULES, StudyRules
 
 
@@ -17,17 +18,19 @@ def adopted_flag_changes(child_years: DataFrame, rules: StudyRules = DEFAULT_RUL
 
     ``child_years`` holds one row per child and year. A missing code is a value
     of its own. ``n_after_adoption`` counts steps that follow an adoption exit;
-    ``share`` is the part of the state's steps from the same code.
+    ``share`` is the part of the state's steps from the same code. Children are
+    dealt into many parts, as each task sorts the reports of all its children.
     """
     by_year = Window.partitionBy(rules.entity).orderBy(rules.period)
     earlier = by_year.rowsBetween(Window.unboundedPreceding, -1)
-    adopted = F.coalesce(rules.adoption_exit(), F.lit(False))
-    steps = child_years.select(
+    adopted = F.coalesce(rules.adoption_exit(), F.lit(False)).alias("_adoption")
+    reports = child_years.select(rules.entity, rules.period, rules.state, rules.ever_adopted, adopted)
+    steps = reports.repartition(PARTS, rules.entity).select(
         rules.state,
         F.lag(rules.ever_adopted).over(by_year).alias("from_code"),
         F.col(rules.ever_adopted).alias("to_code"),
         F.row_number().over(by_year).alias("_report"),
-        F.bool_or(adopted).over(earlier).alias("_adopted"),
+        F.bool_or("_adoption").over(earlier).alias("_adopted"),
     ).filter("_report > 1")
     counted = steps.groupBy(rules.state, "from_code", "to_code").agg(
         F.count("*").alias("n_steps"), F.count_if("_adopted").alias("n_after_adoption")

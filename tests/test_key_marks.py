@@ -1,11 +1,12 @@
 """Steps that concern the records of few keys leave all other records where they are."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from carewise.functions.key_marks import key_hashes, marked_rows, repeated_keys
-from carewise.operators import history, quality
+from carewise.functions.key_marks import PARTS, key_hashes, marked_rows, repeated_keys
+from carewise.operators import history, quality, tracing
 from carewise.operators.rules import DEFAULT_RULES
 from carewise.sources import tables
 from carewise.sources.panel import CARE_RECORDS_SCHEMA
@@ -74,3 +75,9 @@ def test_changes_with_missing_and_disputed_latest_values(spark):
     assert {(r.column_name, r.n_values, r.latest_value) for r in changes.collect()} == {
         ("SEX", 3, None), ("MR", 2, None), ("HOUSING", 2, "1"),
     }
+
+
+def test_flag_changes_sort_the_reports_of_few_children_at_a_time(spark, capsys):
+    changes = tracing.adopted_flag_changes(children(spark))
+    changes.explain()
+    assert re.search(rf"hashpartitioning\(StFCID#\d+, {PARTS}\)", capsys.readouterr().out)
