@@ -44,7 +44,11 @@ def prevalence(df: DataFrame, variables: list[str] | None = None, by: list[str]
     """
     variables = variables or PROFILE_VARIABLES
     by = by or []
-    counts = _long_codes(df, variables, by).groupBy(*by, "variable", "number").agg(F.count("*").alias("n"))
+    # Codes are counted by the place of their variable in the list, which is faster to compare than its name.
+    codes = F.posexplode(F.array(*[F.col(v).cast("int") for v in variables])).alias("_place", "number")
+    counted = df.select(*by, codes).groupBy(*by, "_place", "number").agg(F.count("*").alias("n"))
+    names = F.array(*[F.lit(v) for v in variables])
+    counts = counted.select(*by, F.get(names, "_place").alias("variable"), "number", "n")
     per_variable = Window.partitionBy(*by, "variable")
     with_total = counts.withColumn("total", F.sum("n").over(per_variable))
     return with_total.select(

@@ -1,8 +1,9 @@
 """The whole study in one run: cohort, comparison, spells, model and curves, every table written.
 
-The per-child summary and the spell table are each computed once and saved
-under the shared folder (cutting the lineage), and the model is fitted once;
-every output is derived from those and written as Parquet under ``target``.
+The per-child summary, the prevalence profile and the spell table are each
+computed once and written as tables under the shared folder, and the model is
+fitted once; every output is derived from those and written as Parquet under
+``target``.
 """
 
 from __future__ import annotations
@@ -11,21 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carewise.operators import cohorts, history, prevalence, spells
 from carewise.plans import reentry_model
-from carewise.session import materialize
+from carewise.session import written
 from carewise.sources.panel import read_code_book, read_curve_profiles, read_panel, table_path
 from carewise.survival import concordance, curves, diagnostics, product_limit, report
+from carewise.survival.cox import CoxFit
 
 
-def study_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], list]:
+def study_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], CoxFit]:
     """Every output of the study, keyed by table name, sharing one summary, one spell table and one fit.
 
-    Also returns the cached intermediates, to be released once the outputs are written.
+    Also returns the fit, to be released once the outputs are written.
     """
     panel = read_panel(spark, table_path(folder, "care_records"))
-    summary = materialize(cohorts.child_summary(panel))
-    baseline = history.baseline_snapshot(panel, summary)
-    profile = materialize(prevalence.compare_populations(baseline))
-    spell_table = materialize(spells.reentry_spells(history.index_child_records(panel), summary))
+    summary = written(cohorts.child_summary(panel), "summary")
+    # The summary has few bytes per child, so its part of a task is held in memory instead of sorting all records.
+    baseline = history.baseline_snapshot(panel, summary.hint("shuffle_hash"))
+    profile = written(prevalence.compare_populations(baseline), "profile")
+    spell_table = written(spells.reentry_spells(history.index_child_records(panel), summary), "spells")
     rows, fit = reentry_model.fit_reentry_model(spell_table)
     profiles = read_curve_profiles(spark, table_path(folder, "curve_profiles"))
     at_times = curves.curves_at_times(fit, profiles, keep=["profile_id", "scenario", "profile_no"])
@@ -62,19 +65,16 @@ def study_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame]
     }
     for scenario in sorted(scenarios):
         out[f"curve_relative_risk_{scenario}"] = curves.relative_risk(at_times, scenario)
-    return out, [summary, profile, spell_table, fit]
+    return out, fit
 
 
 def run_study(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Write every study table under ``target`` and return (table, path, n_rows) per table."""
     written = []
-    outputs, cached = study_tables(spark, folder)
+    outputs, fit = study_tables(spark, folder)
     for name, df in outputs.items():
         path = f"{target.rstrip('/')}/{name}"
         df.write.mode("errorifexists").parquet(path)
         written.append((name, path, spark.read.parquet(path).count()))
-    summary, profile, spell_table, fit = cached
     fit.release()
-    for df in (summary, profile, spell_table):
-        df.unpersist()
     return spark.createDataFrame(written, "table string, path string, n_rows long")

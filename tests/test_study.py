@@ -19,3 +19,10 @@ def test_study_writes_every_table_like_the_queries(spark, data_dir):
         expected = getattr(catalog, name)(spark, folder)
         assert listed[name]["n_rows"] == expected.count(), name
         assert normalized_rows(written.collect()) == normalized_rows(expected.collect()), name
+
+
+def test_study_tables_share_stored_intermediates(spark, data_dir):
+    outputs, fit = study.study_tables(spark, f"{data_dir}/sf0.001")
+    fit.release()
+    for name in ("cohort_membership_flags", "population_prevalence", "reentry_spells"):
+        assert outputs[name].inputFiles(), name
