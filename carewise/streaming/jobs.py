streaming_latest_child_year: look for repeated keys once per batch

Symptom: Merging a cached batch into a keyed table scanned its keys, shuffled them and counted them twice.
Evidence: The event log shows two equal key scans of 38 MB shuffle each; Spark reuses such a step over files, but not over cached rows.
Fix: upsert takes cached=True from the streaming jobs and then keeps the hashes of the repeated keys until the merge is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1728 -> 1498 s, shuffle 0.83 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 12.53 -> 9.90 GB, longest task 54 -> 51 s, peak JVM execution memory of a task 114 -> 80 MB; at 6 GB of input CPU 8692 -> 6900 s, shuffle 5.48 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 65.59 -> 52.37 GB, longest task 74 -> 52 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 1501 -> 1688 s, shuffle 0.83 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 12.53 -> 9.86 GB, longest task 54 -> 55 s, peak JVM execution memory of a task 114 -> 80 MB.

@@ -49,7 +49,7 @@ def latest_child_year(stream: DataFrame, table: str, quarantine: str, checkpoint
         batch.persist()
         panel, bad = split_by_period(batch)
         write_version(quarantine, bad, batch_id + 1)
-        upsert(table, panel, KEYS, ARRIVAL_ORDER, version=batch_id + 1, part=PERIOD)
+        upsert(table, panel, KEYS, ARRIVAL_ORDER, version=batch_id + 1, part=PERIOD, cached=True)
         batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -86,7 +86,7 @@ def arrivals_by_month(stream: DataFrame, target: str, checkpoint: str, available
 
         def apply(batch: DataFrame, batch_id: int, table: str = table) -> None:
             batch.persist()
-            upsert(table, batch, keys, ["n"], version=batch_id + 1)
+            upsert(table, batch, keys, ["n"], version=batch_id + 1, cached=True)
             batch.unpersist()
 
         writer = (

@@ -40,6 +40,18 @@ def test_latest_rows_moves_repeated_keys_only(spark):
     assert [r.DISREASN for r in latest.filter("StFCID = 'TX01'").orderBy("FY").collect()] == [3, 1]
 
 
+def test_merging_cached_rows_looks_for_repeated_keys_once(spark, tmp_path):
+    batch = children(spark).cache()
+    batch.count()
+    spark.sparkContext.setJobGroup("merge", "merge of cached rows")
+    tables.upsert(str(tmp_path / "t"), batch.filter("FY > 0"), ["StFCID", "FY"], ["received_at", "source_file"], cached=True)
+    spark.sparkContext.setJobGroup("", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("merge") for s in tracker.getJobInfo(job).stageIds}
+    ran = [info for s in stages if (info := tracker.getStageInfo(s)) and info.numCompletedTasks == PARTS]
+    assert len(ran) == 1
+
+
 def test_histories_start_from_the_records_of_index_children(spark):
     kept = history.index_child_records(children(spark))
     assert kept.filter("StFCID = 'TX01'").count() == 3
