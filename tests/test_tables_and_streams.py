@@ -249,6 +249,33 @@ def test_streams_read_a_table_of_one_file_or_many(spark, tmp_path, query):
     assert many == one and len(one) > 0
 
 
+def test_resubmissions_are_picked_out_of_the_records_once(spark, tmp_path, monkeypatch):
+    """Merging reads its rows several times, so the few resubmissions are kept meanwhile, and let go afterwards."""
+    arrivals(spark).write.parquet(f"{tmp_path}/care_records.parquet")
+    kept, batches, upsert = [], [], tables.upsert
+
+    def watched(table, updates, *more, **options):
+        batches.append(updates)
+        kept.append(updates.storageLevel.useDisk)
+        return upsert(table, updates, *more, **options)
+
+    monkeypatch.setattr(tables, "upsert", watched)
+    catalog.latest_child_year_upsert(spark, str(tmp_path))
+    assert kept == [False, True]
+    assert not any(batch.storageLevel.useDisk for batch in batches)
+
+
+@pytest.mark.parametrize("rows", ["true", "source_file LIKE 'resub%'", "false"])
+def test_merged_records_equal_the_latest_rows_of_all(spark, tmp_path, rows):
+    """Also with children without an id, records that come twice, and deliveries without a record."""
+    odd = arrivals(spark).withColumn("StFCID", F.expr("nullif(StFCID, 'TX01')"))
+    data = odd.unionByName(odd).filter(rows)
+    data.write.parquet(f"{tmp_path}/care_records.parquet")
+    got = catalog.latest_child_year_upsert(spark, str(tmp_path)).collect()
+    want = tables.latest_rows(panel_of(data), jobs.KEYS, jobs.ARRIVAL_ORDER).collect()
+    assert normalized_rows(got) == normalized_rows(want)
+
+
 def test_unfinished_write_is_ignored_and_retried(spark, tmp_path):
     panel = panel_of(arrivals(spark))
     table = str(tmp_path / "t")
